@@ -173,10 +173,3 @@ def build_recall_events_all_sources(spark: SparkSession, root: str, out_dir: str
     events_path, _ = write_build(all_sources_build(spark, root), out_dir)
     write_table(unparseable_bodies(feed.read_page_bodies(spark, root)), f"{out_dir.rstrip('/')}/quarantine")
     return read_table(spark, events_path)
-
-
-def reason_share_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Events per start year and general reason, with each reason's share of its year."""
-    from recallkit.operators.frequency import share_within_period
-
-    return share_within_period(event_table(spark, root), "date1year", "general_reason", count_col="n", share_col="share")

@@ -1,0 +1,40 @@
+"""Reference SQL (DuckDB dialect) stating what the queries return.
+
+Each query with an exact result has a .sql file in `recallkit/plans/sql/`,
+named after the query. Queries over the event table start from the shared
+event table SQL, spliced in as a common table expression named `e`.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+SQL_PACKAGE = "recallkit.plans.sql"
+EVENT_TABLE = "event_table"
+
+
+def _read(name: str) -> str:
+    return resources.files(SQL_PACKAGE).joinpath(f"{name}.sql").read_text()
+
+
+def query_names() -> list[str]:
+    return sorted(
+        p.name[:-4]
+        for p in resources.files(SQL_PACKAGE).iterdir()
+        if p.name.endswith(".sql") and not p.name.startswith("_") and p.name[:-4] != EVENT_TABLE
+    )
+
+
+def sql_for(name: str) -> str:
+    """The complete SQL of one query, with the event table spliced in where
+    the query refers to `{event_table}`."""
+    body = _read(name)
+    if "{event_table}" in body:
+        body = body.replace("{event_table}", "(\n" + _read(EVENT_TABLE).strip().rstrip(";") + "\n)")
+    if "{selected}" in body:
+        body = body.replace("{selected}", "(\n" + _read("_selected").strip().rstrip(";") + "\n)")
+    return body
+
+
+def oracle_queries() -> dict[str, str]:
+    return {name: sql_for(name) for name in query_names()}

@@ -1,0 +1,144 @@
+"""A stored event table that can be updated in place.
+
+Layout under one folder:
+
+    events/bucket=<b>/   the event rows plus their survivor keys (ds, page_id,
+                         ordinal_results), hash-bucketed by event_id
+    rejects/             rejected product rows, appended once per source unit
+    merged/              ledger of the source units (pages, stream epochs)
+                         already merged
+
+A merge takes candidate survivor rows, reads only the buckets they touch,
+keeps per event the first row by the survivor order among the stored row and
+the candidates, and rewrites just those buckets with dynamic partition
+overwrite. The result is the same as a build over all inputs at once, and
+merging the same rows again changes nothing, because "first by a total
+order" is idempotent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from recallkit import presets
+from recallkit.operators.clean import derive_event_columns, first_per_key
+from recallkit.plans.events import SELECTED_ORDER, EventBuild, survivors
+from recallkit.session import scratch_path
+from recallkit.sources.tables import label_columns, path_exists, read_table
+
+# Number of hash buckets of the stored table: a merge rewrites only the
+# buckets its events fall in.
+DEFAULT_BUCKETS = 64
+
+KEY_COLUMNS = ["ds", "page_id", "ordinal_results"]
+STORE_COLUMNS = presets.EVENT_COLUMNS + KEY_COLUMNS
+
+
+def bucket_of(col: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def events_path(store: str) -> str:
+    return f"{store.rstrip('/')}/events"
+
+
+def rejects_path(store: str) -> str:
+    return f"{store.rstrip('/')}/rejects"
+
+
+def ledger_path(store: str) -> str:
+    return f"{store.rstrip('/')}/merged"
+
+
+def derived_with_keys(survivor_rows: DataFrame) -> DataFrame:
+    """Event columns derived from survivor rows, with the survivor keys kept."""
+    keys = survivor_rows.select("event_id", *KEY_COLUMNS)
+    derived = derive_event_columns(survivor_rows)
+    return derived.join(keys, "event_id", "inner").select(*STORE_COLUMNS)
+
+
+def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
+    """All stored rows with keys and bucket."""
+    return spark.read.parquet(events_path(store))
+
+
+def read_events(spark: SparkSession, store: str) -> DataFrame:
+    """The stored event table: the 23 labelled columns."""
+    rows = read_store_rows(spark, store).select(*presets.EVENT_COLUMNS)
+    return label_columns(rows, presets.EVENT_LABELS, presets.EVENT_FORMATS)
+
+
+def _write_buckets(spark: SparkSession, rows: DataFrame, store: str, buckets: int) -> None:
+    """Stage rows in the shared folder (cutting lineage to the old buckets),
+    then replace exactly the buckets present in them."""
+    staged_path = scratch_path(spark, "store-stage")
+    rows.withColumn("bucket", bucket_of("event_id", buckets)).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    labelled = label_columns(staged, presets.EVENT_LABELS, presets.EVENT_FORMATS)
+    (
+        labelled.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(events_path(store))
+    )
+
+
+def initialize(spark: SparkSession, build: EventBuild, store: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Write a store from a complete build: all events and all rejects."""
+    rows = derived_with_keys(survivors(build.complete))
+    staged_path = scratch_path(spark, "store-init")
+    rows.withColumn("bucket", bucket_of("event_id", buckets)).write.mode("overwrite").parquet(staged_path)
+    staged = label_columns(spark.read.parquet(staged_path), presets.EVENT_LABELS, presets.EVENT_FORMATS)
+    staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(events_path(store))
+    build.rejected.withColumn("unit", F.lit("initial")).write.mode("overwrite").partitionBy("unit").parquet(
+        rejects_path(store)
+    )
+
+
+def merge_survivor_rows(
+    spark: SparkSession, store: str, candidate_rows: DataFrame, buckets: int = DEFAULT_BUCKETS
+) -> list[int]:
+    """Upsert candidate survivor rows (one or more per event, with the survivor
+    order columns) into the store, touching only their buckets. Returns the
+    bucket numbers rewritten."""
+    cands = first_per_key(candidate_rows, "event_id", SELECTED_ORDER, keep=presets.EVENT_SOURCE_FIELDS + SELECTED_ORDER)
+    cands = derived_with_keys(cands).withColumn("bucket", bucket_of("event_id", buckets))
+    staged_path = scratch_path(spark, "store-cands")
+    cands.write.mode("overwrite").parquet(staged_path)
+    cands = spark.read.parquet(staged_path)
+    # The touched bucket numbers are at most `buckets` small integers; read on
+    # the driver, they prune the stored table to those partitions.
+    touched = [r.bucket for r in cands.select("bucket").distinct().collect()]
+    if not touched:
+        return []
+    both = cands.select(*STORE_COLUMNS)
+    if path_exists(spark, events_path(store)):
+        current = read_store_rows(spark, store).where(F.col("bucket").isin(touched))
+        both = current.select(*STORE_COLUMNS).unionByName(both)
+    merged = first_per_key(both, "event_id", SELECTED_ORDER, keep=STORE_COLUMNS)
+    _write_buckets(spark, merged.select(*STORE_COLUMNS), store, buckets)
+    return sorted(touched)
+
+
+def merged_units(spark: SparkSession, store: str) -> DataFrame | None:
+    if not path_exists(spark, ledger_path(store)):
+        return None
+    return read_table(spark, ledger_path(store))
+
+
+def append_rejects_once(spark: SparkSession, store: str, rejected: DataFrame, unit: str) -> None:
+    """Write the rejects of one source unit into its own partition: a repeat
+    of the same unit replaces, never doubles, them."""
+    (
+        rejected.withColumn("unit", F.lit(unit))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("unit")
+        .parquet(rejects_path(store))
+    )
+
+
+def read_rejects(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.parquet(rejects_path(store)).drop("unit")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,6 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
         if d:
             spark.sparkContext.setCheckpointDir(d)
             d = spark.sparkContext.getCheckpointDir() or d
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a fresh
+        # folder of this run serves.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set: name a folder that every executor can reach")
     return d.rstrip("/")

@@ -97,10 +97,14 @@ def run_record_stream(
     buckets: int = st.DEFAULT_BUCKETS,
     keep_counts: bool = False,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> None:
-    """Consume every record file now in `source` into the store, then stop.
-    Run again with the same store to pick up new files (or to resume)."""
+    """Consume every record file now in the folder `source` (those matching
+    `file_glob`, if given) into the store, then stop. Run again with the same
+    store to pick up new files, or to resume after a failure."""
     reader = spark.readStream.schema(RECORD_STREAM_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source)
@@ -120,9 +124,13 @@ def run_body_stream(
     store: str,
     buckets: int = st.DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
+    file_glob: str | None = None,
 ) -> None:
-    """Consume every JSON page-body file now in `source` into the store."""
+    """Consume every JSON page-body file now in the folder `source` (those
+    matching `file_glob`, if given) into the store."""
     reader = spark.readStream.schema(BODY_STREAM_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source)
@@ -143,14 +151,18 @@ def stream_recall_events(spark: SparkSession, root: str, store: str | None = Non
     """Maintain the event table from the product records read as a stream;
     returns the stored table once every record has arrived."""
     store = store or scratch_path(spark, "stream-store")
-    run_record_stream(spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store)
+    run_record_stream(
+        spark, root, feed.read_windows(spark, root), store, file_glob=f"{feed.RECORDS}.parquet"
+    )
     return st.read_events(spark, store)
 
 
 def stream_yearly_reason_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Events by start year and general reason, kept while records stream in."""
     store = store or scratch_path(spark, "stream-counts")
-    run_record_stream(spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store, keep_counts=True)
+    run_record_stream(
+        spark, root, feed.read_windows(spark, root), store, keep_counts=True, file_glob=f"{feed.RECORDS}.parquet"
+    )
     return read_year_reason_counts(spark, store)
 
 
@@ -164,5 +176,7 @@ def stream_page_bodies_into_events(spark: SparkSession, root: str, store: str |
     current while JSON page bodies stream in."""
     store = store or scratch_path(spark, "stream-pages")
     st.initialize(spark, event_build(spark, root), store)
-    run_body_stream(spark, feed.table_path(root, feed.PAGE_BODIES), feed.read_windows(spark, root), store)
+    run_body_stream(
+        spark, root, feed.read_windows(spark, root), store, file_glob=f"{feed.PAGE_BODIES}.parquet"
+    )
     return st.read_events(spark, store)

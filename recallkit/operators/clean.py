@@ -58,10 +58,10 @@ def with_date_parts(df: DataFrame, start: str = "recall_initiation_date", end: s
     )
 
 
-def derive_event_columns(df: DataFrame) -> DataFrame:
-    """From survivor rows, the event table's 23 columns: proper-cased
-    voluntary status, shortened notification, date parts, region, duration
-    in days and general reason."""
+def derive_event_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """From survivor rows, the event table's 23 columns (then any `keep`
+    columns): proper-cased voluntary status, shortened notification, date
+    parts, region, duration in days and general reason."""
     fixed = df.withColumns(
         {
             "voluntary_mandated": proper_case("voluntary_mandated"),
@@ -76,4 +76,4 @@ def derive_event_columns(df: DataFrame) -> DataFrame:
             "general_reason": classify_text("reason_for_recall"),
         }
     )
-    return derived.select(*presets.EVENT_COLUMNS)
+    return derived.select(*presets.EVENT_COLUMNS, *keep)

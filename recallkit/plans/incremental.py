@@ -28,9 +28,7 @@ def _rejects_by_page(rejected: DataFrame) -> DataFrame:
     return with_date_parts(rejected).select(*REJECT_COLUMNS, F.col("page_id").cast("string").alias("unit"))
 
 
-def merge_pages(
-    spark: SparkSession, store: str, bodies: DataFrame, windows: DataFrame, buckets: int = st.DEFAULT_BUCKETS
-) -> None:
+def merge_pages(spark: SparkSession, store: str, bodies: DataFrame, windows: DataFrame) -> None:
     """Merge JSON page bodies into a stored event table.
 
     Pages already in the store's ledger are skipped, so merging the same
@@ -47,7 +45,7 @@ def merge_pages(
     new_bodies = spark.read.parquet(staged_path)
     selected = select_window_records(flatten_page_bodies(new_bodies), windows)
     complete, rejected = split_complete(selected)
-    st.merge_survivor_rows(spark, store, complete, buckets)
+    st.merge_survivor_rows(spark, store, complete)
     (
         _rejects_by_page(rejected)
         .write.mode("overwrite")

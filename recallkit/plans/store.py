@@ -27,14 +27,64 @@ from recallkit.plans.events import SELECTED_ORDER, EventBuild, survivors
 from recallkit.session import scratch_path
 from recallkit.sources.tables import label_columns, path_exists, read_table
 
-# Number of hash buckets of the stored table: a merge rewrites only the
-# buckets its events fall in.
-DEFAULT_BUCKETS = 64
+# Target bytes of input per bucket when a store is created; a merge rewrites
+# only the buckets its events fall in, so finer buckets mean smaller rewrites.
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+MIN_BUCKETS = 4
+MAX_BUCKETS = 1 << 16
+BUCKETS_FILE = "_BUCKETS"
 
 KEY_COLUMNS = ["ds", "page_id", "ordinal_results"]
 STORE_COLUMNS = presets.EVENT_COLUMNS + KEY_COLUMNS
 
 
+def buckets_for_bytes(input_bytes: int) -> int:
+    """A power-of-two bucket count giving about BYTES_PER_BUCKET of input each."""
+    b = MIN_BUCKETS
+    while b < MAX_BUCKETS and b * BYTES_PER_BUCKET < input_bytes:
+        b *= 2
+    return b
+
+
+def input_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Bytes of the files a DataFrame scans (0 when it reads no files)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        p = jvm.org.apache.hadoop.fs.Path(f)
+        total += int(p.getFileSystem(conf).getFileStatus(p).getLen())
+    return total
+
+
+def store_buckets(spark: SparkSession, store: str) -> int:
+    """The bucket count a store was created with."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{BUCKETS_FILE}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.open(p)
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return int(str(text).strip())
+
+
+def _record_buckets(spark: SparkSession, store: str, buckets: int) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{BUCKETS_FILE}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(p, True)
+    out.write(bytearray(str(buckets).encode("utf-8")))
+    out.close()
+
+
+def ensure_store(spark: SparkSession, store: str, buckets: int) -> int:
+    """The store's bucket count, recording `buckets` for a new store."""
+    if path_exists(spark, f"{store.rstrip('/')}/{BUCKETS_FILE}"):
+        return store_buckets(spark, store)
+    _record_buckets(spark, store, buckets)
+    return buckets
+
+
 def bucket_of(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -53,9 +103,7 @@ def ledger_path(store: str) -> str:
 
 def derived_with_keys(survivor_rows: DataFrame) -> DataFrame:
     """Event columns derived from survivor rows, with the survivor keys kept."""
-    keys = survivor_rows.select("event_id", *KEY_COLUMNS)
-    derived = derive_event_columns(survivor_rows)
-    return derived.join(keys, "event_id", "inner").select(*STORE_COLUMNS)
+    return derive_event_columns(survivor_rows, keep=KEY_COLUMNS)
 
 
 def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
@@ -85,8 +133,12 @@ def _write_buckets(spark: SparkSession, rows: DataFrame, store: str, buckets: in
     )
 
 
-def initialize(spark: SparkSession, build: EventBuild, store: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write a store from a complete build: all events and all rejects."""
+def initialize(spark: SparkSession, build: EventBuild, store: str, buckets: int | None = None) -> None:
+    """Write a store from a complete build: all events and all rejects. The
+    bucket count defaults to one per BYTES_PER_BUCKET of scanned input."""
+    if buckets is None:
+        buckets = buckets_for_bytes(input_bytes(spark, build.selected))
+    _record_buckets(spark, store, buckets)
     rows = derived_with_keys(survivors(build.complete))
     staged_path = scratch_path(spark, "store-init")
     rows.withColumn("bucket", bucket_of("event_id", buckets)).write.mode("overwrite").parquet(staged_path)
@@ -97,12 +149,11 @@ def initialize(spark: SparkSession, build: EventBuild, store: str, buckets: int
     )
 
 
-def merge_survivor_rows(
-    spark: SparkSession, store: str, candidate_rows: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> list[int]:
+def merge_survivor_rows(spark: SparkSession, store: str, candidate_rows: DataFrame) -> list[int]:
     """Upsert candidate survivor rows (one or more per event, with the survivor
     order columns) into the store, touching only their buckets. Returns the
     bucket numbers rewritten."""
+    buckets = store_buckets(spark, store)
     cands = first_per_key(candidate_rows, "event_id", SELECTED_ORDER, keep=presets.EVENT_SOURCE_FIELDS + SELECTED_ORDER)
     cands = derived_with_keys(cands).withColumn("bucket", bucket_of("event_id", buckets))
     staged_path = scratch_path(spark, "store-cands")

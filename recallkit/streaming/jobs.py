@@ -1,6 +1,7 @@
 """Streaming maintenance of the event table.
 
-Records (or JSON page bodies) arrive as files in a folder; a Structured
+Records (or JSON page bodies) arrive as Parquet files anywhere under a
+folder (nested folders included); a Structured
 Streaming file source picks them up in micro-batches and `foreachBatch`
 upserts each batch into the stored event table (see `plans.store`). Every
 step of a batch is idempotent: survivors are "first by a total order",
@@ -44,6 +45,15 @@ BODY_STREAM_SCHEMA = T.StructType(
 )
 
 
+def _folder_bytes(spark: SparkSession, folder: str, file_glob: str | None) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob or '*'}")
+    statuses = fs.globStatus(pattern) or []
+    return sum(int(s.getLen()) for s in statuses)
+
+
 def counts_path(store: str) -> str:
     return f"{store.rstrip('/')}/year_reason_counts"
 
@@ -63,7 +73,7 @@ def _refresh_counts(spark: SparkSession, store: str, touched: list[int]) -> None
     )
 
 
-def record_batch_writer(store: str, windows: DataFrame, buckets: int, keep_counts: bool = False):
+def record_batch_writer(store: str, windows: DataFrame, keep_counts: bool = False):
     """The foreachBatch function for a stream of product records."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -80,7 +90,7 @@ def record_batch_writer(store: str, windows: DataFrame, buckets: int, keep_count
                 .partitionBy("unit")
                 .parquet(st.rejects_path(store))
             )
-            touched = st.merge_survivor_rows(spark, store, complete, buckets)
+            touched = st.merge_survivor_rows(spark, store, complete)
             if keep_counts:
                 _refresh_counts(spark, store, touched)
         finally:
@@ -94,22 +104,26 @@ def run_record_stream(
     source: str,
     windows: DataFrame,
     store: str,
-    buckets: int = st.DEFAULT_BUCKETS,
+    buckets: int | None = None,
     keep_counts: bool = False,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
     """Consume every record file now in the folder `source` (those matching
     `file_glob`, if given) into the store, then stop. Run again with the same
-    store to pick up new files, or to resume after a failure."""
-    reader = spark.readStream.schema(RECORD_STREAM_SCHEMA)
+    store to pick up new files, or to resume after a failure. A new store
+    gets `buckets` buckets, by default sized from the files now in `source`."""
+    if buckets is None:
+        buckets = st.buckets_for_bytes(_folder_bytes(spark, source, file_glob))
+    st.ensure_store(spark, store, buckets)
+    reader = spark.readStream.schema(RECORD_STREAM_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(source)
     query = (
-        stream.writeStream.foreachBatch(record_batch_writer(store, windows, buckets, keep_counts))
+        stream.writeStream.foreachBatch(record_batch_writer(store, windows, keep_counts))
         .option("checkpointLocation", f"{store.rstrip('/')}/_checkpoint_records")
         .trigger(availableNow=True)
         .start()
@@ -122,13 +136,12 @@ def run_body_stream(
     source: str,
     windows: DataFrame,
     store: str,
-    buckets: int = st.DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
 ) -> None:
     """Consume every JSON page-body file now in the folder `source` (those
-    matching `file_glob`, if given) into the store."""
-    reader = spark.readStream.schema(BODY_STREAM_SCHEMA)
+    matching `file_glob`, if given) into an existing store."""
+    reader = spark.readStream.schema(BODY_STREAM_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -136,7 +149,7 @@ def run_body_stream(
     stream = reader.parquet(source)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        merge_pages(batch.sparkSession, store, batch, windows, buckets)
+        merge_pages(batch.sparkSession, store, batch, windows)
 
     query = (
         stream.writeStream.foreachBatch(write)

@@ -241,3 +241,29 @@ def date_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.date_from_unix_date(F.floor(F.col(qcol(50))).cast("int")).alias("median_date"),
         (F.col("max") - F.col("min")).cast("bigint").alias("range_days"),
     )
+
+
+def with_group_median(df: DataFrame, value: str, by: Sequence[str], out: str = "group_median") -> DataFrame:
+    """Every row with the median of `value` over its group (null keys form a
+    group of their own). The medians come from value counts and are joined
+    back null-safely; the per-group table is as small as the number of
+    groups, so adaptive execution broadcasts it and detail rows never shuffle."""
+    by = list(by)
+    med = group_medians(df, value, by).select(*[F.col(b).alias(f"_g_{b}") for b in by], F.col("median").alias(out))
+    cond = None
+    for b in by:
+        term = df[b].eqNullSafe(med[f"_g_{b}"])
+        cond = term if cond is None else cond & term
+    return df.join(med, cond, "left").drop(*[f"_g_{b}" for b in by])
+
+
+def order_groups_by_median(df: DataFrame, value: str, level: str, by: Sequence[str] = ()) -> DataFrame:
+    """Levels (null level and null values dropped) with n and median,
+    numbered by decreasing median within `by`, ties by level ascending."""
+    by = list(by)
+    kept = df.where(F.col(level).isNotNull() & F.col(value).isNotNull())
+    med = group_medians(kept, value, by + [level])
+    w = Window.partitionBy(*by).orderBy(F.col("median").desc(), F.col(level).asc()) if by else Window.orderBy(
+        F.col("median").desc(), F.col(level).asc()
+    )
+    return med.select(*by, level, "n", "median", F.row_number().over(w).cast("int").alias("position"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recallkit import presets
 from recallkit.functions import format_date
-from recallkit.operators import approx, codebook as cb, distribution as dist, frequency as freq, geo, inference
+from recallkit.operators import approx, codebook as cb, distribution as dist, frequency as freq, geo, inference, rows
 from recallkit.plans.events import event_table
 from recallkit.sources import feed
 
@@ -171,23 +171,15 @@ def days_box_outliers(spark: SparkSession, root: str) -> DataFrame:
 def events_with_group_median(spark: SparkSession, root: str) -> DataFrame:
     """Every event with the median duration of its level, for six factors."""
     rows = _factor_rows(event_table(spark, root), FACTORS, ["event_id", "days"])
-    med = dist.group_medians(rows, "days", ["factor", "level"]).select(
-        F.col("factor").alias("_f"), F.col("level").alias("_l"), F.col("median").alias("group_median")
+    return dist.with_group_median(rows, "days", ["factor", "level"]).select(
+        "factor", "event_id", "level", "days", "group_median"
     )
-    cond = (rows["factor"] == med["_f"]) & rows["level"].eqNullSafe(med["_l"])
-    return rows.join(med, cond, "left").select("factor", "event_id", "level", "days", "group_median")
 
 
 def factor_levels_by_median(spark: SparkSession, root: str) -> DataFrame:
     """Levels of six factors ordered by decreasing median duration."""
-    from pyspark.sql import Window
-
-    rows = _factor_rows(event_table(spark, root), FACTORS, ["days"]).where(
-        F.col("level").isNotNull() & F.col("days").isNotNull()
-    )
-    med = dist.group_medians(rows, "days", ["factor", "level"])
-    w = Window.partitionBy("factor").orderBy(F.col("median").desc(), F.col("level").asc())
-    return med.select("factor", "level", "n", "median", F.row_number().over(w).cast("int").alias("position"))
+    rows = _factor_rows(event_table(spark, root), FACTORS, ["days"])
+    return dist.order_groups_by_median(rows, "days", "level", ["factor"])
 
 
 def median_days_by_year_each_factor(spark: SparkSession, root: str) -> DataFrame:
@@ -289,11 +281,7 @@ def codebook_raw_records(spark: SparkSession, root: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, root: str) -> DataFrame:
     """The five events with the smallest event_id (as text), numbered 1 to 5."""
-    from pyspark.sql import Window
-
-    e = event_table(spark, root)
-    first5 = e.orderBy("event_id").limit(5)
-    return first5.select(F.row_number().over(Window.orderBy("event_id")).cast("int").alias("position"), *presets.EVENT_COLUMNS)
+    return rows.preview(event_table(spark, root).select(*presets.EVENT_COLUMNS), ["event_id"], 5)
 
 
 # Map tables.

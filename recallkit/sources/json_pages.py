@@ -97,3 +97,30 @@ def page_field_drift(bodies: DataFrame, known: list[str] = presets.RECORD_FIELDS
         F.array_sort(F.array_except(F.coalesce("keys", F.array().cast("array<string>")), known_arr)).alias("unknown"),
     )
     return out.where((F.size("absent") > 0) | (F.size("unknown") > 0))
+
+
+def read_json_pages(spark, path: str) -> DataFrame:
+    """Scan a folder of JSON page documents (one document per file, pretty
+    printed or not) with the declared page schema; one row per file with its
+    path as `source`, the parsed `results` and the corrupt-record text."""
+    pages = spark.read.schema(PAGE_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").option(
+        "columnNameOfCorruptRecord", CORRUPT
+    ).json(path)
+    return pages.select(F.col("_metadata.file_path").alias("source"), "results", CORRUPT)
+
+
+def flatten_results(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One row per element of `results`, with its 1-based position as
+    ordinal_results and the page columns in `keep`."""
+    keep = keep or []
+    exploded = pages.select(*keep, F.posexplode("results").alias("_pos", "_rec"))
+    return exploded.select(
+        *keep,
+        *[F.col("_rec")[f].alias(f) for f in presets.RECORD_FIELDS],
+        (F.col("_pos") + 1).cast("int").alias("ordinal_results"),
+    )
+
+
+def tag_source(df: DataFrame, name: str, col: str = "ds") -> DataFrame:
+    """Add the name of the batch the rows came from."""
+    return df.withColumn(col, F.lit(name))

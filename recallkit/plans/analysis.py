@@ -233,8 +233,10 @@ def recall_codebook(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _codebook_kind(spark: SparkSession, root: str, kind: str, level_rows: bool | None) -> DataFrame:
-    book = cb.codebook(event_table(spark, root))
-    sel = book.where(F.col("kind") == kind)
+    """Codebook rows of one kind: only the columns of that kind are profiled."""
+    e = event_table(spark, root)
+    cols = [f.name for f in e.schema.fields if cb.column_kind(f) == kind]
+    sel = cb.codebook(e.select(*cols)).where(F.col("kind") == kind)
     if level_rows is True:
         sel = sel.where(F.col("summary").isNull())
     elif level_rows is False:
@@ -264,7 +266,9 @@ def profile_string_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_numeric_levels(spark: SparkSession, root: str) -> DataFrame:
     """Codebook level rows of the numeric columns of the page list with few values."""
-    book = cb.codebook(feed.read_pages(spark, root))
+    pages = feed.read_pages(spark, root)
+    numeric = [f.name for f in pages.schema.fields if cb.column_kind(f) == "Numeric"]
+    book = cb.codebook(pages.select(*numeric))
     return book.where((F.col("kind") == "Numeric") & F.col("summary").isNull()).drop("position")
 
 

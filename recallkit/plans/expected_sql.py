@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""Expected-result SQL (DuckDB dialect): an independent statement of what each query returns.
 
 Each query with an exactly stated result has a .sql file in
 `recallkit/plans/sql/`, named after the query, written over the feed tables
@@ -59,5 +59,5 @@ def sql_for(name: str) -> str:
     return _expand(_read(name), "recall_records")
 
 
-def oracle_queries() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {name: sql_for(name) for name in query_names()}

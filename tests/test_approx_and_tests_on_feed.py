@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL, checked on the feed tables against
+"""Queries without exact expected-result SQL, checked on the feed tables against
 brute-force computations in plain Python: approximate quantiles and distinct
 counts meet their error bounds, and the location tests match direct formulas."""
 

@@ -1,10 +1,10 @@
-"""Every query that has reference SQL returns the same rows as DuckDB running
-that SQL over the same feed tables, on the clean and the odd test folders."""
+"""Every query that has expected-result SQL returns the same rows as DuckDB
+running that SQL over the same feed tables, on the clean and the odd test folders."""
 
 import pytest
 
 from recallkit.plans import analysis, events, feed_audit, incremental
-from recallkit.plans.oracle import oracle_queries
+from recallkit.plans.expected_sql import expected_sql
 from recallkit.streaming import jobs as streaming_jobs
 
 from compare import duck_connection, duck_rows, first_difference, normalize, spark_rows
@@ -27,18 +27,18 @@ def query_function(name):
     raise KeyError(name)
 
 
-ORACLE = oracle_queries()
+EXPECTED = expected_sql()
 FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(ORACLE))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_query_matches_expected_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     got_df = query_function(name)(spark, root)
     columns = got_df.columns
     con = duck_connection(root)
-    want = normalize(duck_rows(con, ORACLE[name], columns), PLACES)
+    want = normalize(duck_rows(con, EXPECTED[name], columns), PLACES)
     got = normalize(spark_rows(got_df, columns), PLACES)
-    assert len(got) == len(want), f"{name}: {len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{name}: {len(got)} rows, the SQL gives {len(want)}"
     assert got == want, f"{name}: first difference {first_difference(got, want)}"

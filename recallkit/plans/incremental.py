@@ -8,6 +8,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,7 +76,7 @@ def merge_page_updates_into_events(spark: SparkSession, root: str, store: str |
 
 # Resumable build.
 
-MANIFEST = "_MANIFEST.json"
+MANIFEST = "_MANIFEST"
 COMMITTED = "_COMMITTED"
 
 
@@ -85,25 +86,30 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file atomically: write beside it, then rename into place."""
+def _publish_text(spark: SparkSession, folder: str, prefix: str, text: str) -> None:
+    """Publish a small file as a new version `<prefix>.<sequence>`: written
+    beside it first, then renamed into place, so a reader sees it whole or
+    not at all. Earlier versions stay; the newest name wins."""
     jvm = spark.sparkContext._jvm
-    fs, target = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    name = f"{prefix}.{time.time_ns():020d}"
+    fs, target = _fs(spark, f"{folder}/{name}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    if not fs.rename(tmp, target):
+        raise RuntimeError(f"could not publish {folder}/{name}")
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
+def _latest_text(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The content of the newest published version of `prefix`, or None."""
     jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, folder)
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}.*")) or []
+    names = sorted(str(s.getPath().getName()) for s in statuses)
+    if not names:
+        return None
+    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}"))
     text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     stream.close()
     return str(text)
@@ -127,15 +133,16 @@ def resumable_build(spark: SparkSession, root: str, out_dir: str) -> dict:
     written with Spark's commit protocol and counts as done only with its
     `_SUCCESS` marker; a rerun on the same inputs resumes the latest attempt
     and writes only the tables still missing. Readers see a table only after
-    the `_COMMITTED` pointer names the finished attempt; it is replaced by an
-    atomic rename. Returns the committed paths."""
+    a new `_COMMITTED` pointer version names the finished attempt; pointers
+    are published by an atomic rename and never deleted. Returns the
+    committed paths."""
     out_dir = out_dir.rstrip("/")
     inputs = _inputs(spark, root)
-    manifest = _read_text(spark, f"{out_dir}/{MANIFEST}")
+    manifest = _latest_text(spark, out_dir, MANIFEST)
     state = json.loads(manifest) if manifest else None
     if not state or state.get("inputs") != inputs:
         state = {"inputs": inputs, "attempt": uuid.uuid4().hex}
-        _write_text(spark, f"{out_dir}/{MANIFEST}", json.dumps(state, sort_keys=True))
+        _publish_text(spark, out_dir, MANIFEST, json.dumps(state, sort_keys=True))
     attempt = f"{out_dir}/attempts/{state['attempt']}"
     build = event_build(spark, root)
     paths = {"events": f"{attempt}/events", "rejects": f"{attempt}/rejects"}
@@ -143,13 +150,13 @@ def resumable_build(spark: SparkSession, root: str, out_dir: str) -> dict:
         write_table(build.events, paths["events"])
     if not is_committed(spark, paths["rejects"]):
         write_table(build.rejected, paths["rejects"])
-    _write_text(spark, f"{out_dir}/{COMMITTED}", json.dumps(paths, sort_keys=True))
+    _publish_text(spark, out_dir, COMMITTED, json.dumps(paths, sort_keys=True))
     return paths
 
 
 def committed_tables(spark: SparkSession, out_dir: str) -> dict | None:
     """Paths of the last committed build under `out_dir`, or None."""
-    text = _read_text(spark, f"{out_dir.rstrip('/')}/{COMMITTED}")
+    text = _latest_text(spark, out_dir.rstrip("/"), COMMITTED)
     return json.loads(text) if text else None
 
 

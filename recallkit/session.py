@@ -26,11 +26,30 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
+def cluster_conf(input_bytes: int, bytes_per_partition: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings for a cluster run over `input_bytes` of feed data: adaptive
+    execution (coalescing small partitions, splitting skewed join partitions,
+    broadcasting small sides measured at run time) and enough shuffle
+    partitions for about `bytes_per_partition` of input each."""
+    partitions = max(200, -(-input_bytes // bytes_per_partition))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.ansi.enabled": "true",
+        "spark.sql.session.timeZone": "UTC",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder shared by the whole cluster, as named by spark.checkpoint.dir.
 
     Written intermediate tables go there so that they survive the loss of any
-    executor. The setting is read from the session, never invented here."""
+    executor. The setting is read from the session; only a local session
+    without one gets a fresh folder of its own."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)

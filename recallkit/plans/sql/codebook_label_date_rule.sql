@@ -75,5 +75,5 @@ rows AS (
     FROM pv p
     WHERE NOT list_contains(CAST([] AS VARCHAR[]), p.variable) AND p.distinct_n > 15
 )
-SELECT CAST(m.position AS INTEGER) AS position, r.variable, m.label, m.kind, r.n, r.value, r.percent, r.summary
+SELECT CAST(m.position AS INTEGER) AS position, r.variable, CAST(m.label AS VARCHAR) AS label, m.kind, r.n, r.value, r.percent, r.summary
 FROM rows r JOIN meta m ON m.variable = r.variable

@@ -139,11 +139,9 @@ def initialize(spark: SparkSession, build: EventBuild, store: str, buckets: int
     if buckets is None:
         buckets = buckets_for_bytes(input_bytes(spark, build.selected))
     _record_buckets(spark, store, buckets)
-    rows = derived_with_keys(survivors(build.complete))
-    staged_path = scratch_path(spark, "store-init")
-    rows.withColumn("bucket", bucket_of("event_id", buckets)).write.mode("overwrite").parquet(staged_path)
-    staged = label_columns(spark.read.parquet(staged_path), presets.EVENT_LABELS, presets.EVENT_FORMATS)
-    staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(events_path(store))
+    rows = derived_with_keys(survivors(build.complete)).withColumn("bucket", bucket_of("event_id", buckets))
+    labelled = label_columns(rows, presets.EVENT_LABELS, presets.EVENT_FORMATS)
+    labelled.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(events_path(store))
     build.rejected.withColumn("unit", F.lit("initial")).write.mode("overwrite").partitionBy("unit").parquet(
         rejects_path(store)
     )

@@ -100,3 +100,18 @@ def test_midranks_sum(spark, data_dir):
     n = m.count()
     total = m.agg(F.sum("midrank")).first()[0]
     assert total == pytest.approx(n * (n + 1) / 2)
+
+
+def test_first_per_key_with_one_key_holding_a_third_of_rows(spark):
+    # Built rows: key 0 holds a third of all rows, spread over every partition.
+    rows = []
+    for i in range(3000):
+        key = 0 if i % 3 == 0 else i
+        rows.append((key, f"b{(i * 7919) % 97:03d}", i, f"payload-{i}"))
+    df = spark.createDataFrame(rows, "k long, batch string, pos long, payload string").repartition(12)
+    got = {r.k: (r.batch, r.pos, r.payload) for r in first_per_key(df, "k", ["batch", "pos"]).collect()}
+    want = {}
+    for k, batch, pos, payload in rows:
+        if k not in want or (batch, pos) < want[k][:2]:
+            want[k] = (batch, pos, payload)
+    assert got == want

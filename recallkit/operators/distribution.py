@@ -74,8 +74,8 @@ def summarize_values(
     n = F.col("_n")
     cum = F.col("_cum")
     aggs = [
-        F.max("_n").cast("bigint").alias("n"),
-        F.sum(F.when(v.isNull(), c).otherwise(F.lit(0))).cast("bigint").alias("nmiss"),
+        F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce(F.sum(F.when(v.isNull(), c).otherwise(F.lit(0))), F.lit(0)).cast("bigint").alias("nmiss"),
         F.max("_mean").alias("mean"),
         F.sum(F.when(v.isNotNull(), c * (v.cast("double") - F.col("_mean")) ** 2)).alias("_ss"),
         F.min(v).alias("min"),

@@ -94,7 +94,18 @@ def kruskal_wallis_many(df: DataFrame, value: str, factors: Sequence[str], alpha
         [value], list(factors), "factor", "level"
     )
     kw = kruskal_wallis(stacked, value, "level", ["factor"])
-    return kw.select("factor", "n", "groups", "h", "df", "p_value", (F.col("p_value") < F.lit(alpha)).alias("reject"))
+    # Every factor gets a row, also one without a single usable value.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in factors])).alias("factor"))
+    out = names.join(kw, "factor", "left")
+    return out.select(
+        "factor",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"),
+        "h",
+        F.when(F.col("groups") >= 1, F.col("df")).alias("df"),
+        "p_value",
+        (F.col("p_value") < F.lit(alpha)).alias("reject"),
+    )
 
 
 def location_tests(df: DataFrame, value: str, mu0: float = 0.0) -> DataFrame:

@@ -36,4 +36,6 @@ p AS (
                lambda j: exp(-(h / 2) + (df / 2.0 + j) * ln(h / 2) - lgamma(df / 2.0 + j + 1))))) END AS p_value
     FROM h
 )
-SELECT factor, n, groups, h, df, p_value, p_value < 0.05 AS reject FROM p
+SELECT f.factor, CAST(coalesce(p.n, 0) AS BIGINT) AS n, CAST(coalesce(p.groups, 0) AS BIGINT) AS groups, p.h, p.df,
+       p.p_value, p.p_value < 0.05 AS reject
+FROM (VALUES ('voluntary_mandated'), ('usda_region'), ('general_reason'), ('initial_firm_notification'), ('classification'), ('date1year')) f(factor) LEFT JOIN p ON p.factor = f.factor

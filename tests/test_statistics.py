@@ -8,7 +8,7 @@ import random
 import pytest
 
 from recallkit.operators.distribution import basic_measures, box_stats, quantile_table, midranks_of_values, value_counts
-from recallkit.operators.inference import kruskal_wallis, location_tests, midranks
+from recallkit.operators.inference import kruskal_wallis, kruskal_wallis_many, location_tests, midranks
 
 
 def _type2(xs, p):
@@ -147,3 +147,17 @@ def test_value_count_midranks_sum(spark):
     df = _df(spark, [4, 4, 1, 7, 7, 7])
     r = midranks_of_values(value_counts(df, "x"), "x").collect()
     assert sum(row.t * row.midrank for row in r) == 6 * 7 / 2
+
+
+def test_kruskal_many_keeps_a_factor_without_values(spark):
+    df = spark.createDataFrame(
+        [(1, "a", None), (2, "a", None), (5, "b", None), (6, "b", None)], "x bigint, f1 string, f2 string"
+    )
+    rows = {r.factor: r for r in kruskal_wallis_many(df, "x", ["f1", "f2"]).collect()}
+    assert rows["f1"].groups == 2 and rows["f1"].h is not None
+    assert rows["f2"].n == 0 and rows["f2"].groups == 0 and rows["f2"].h is None and rows["f2"].p_value is None
+
+
+def test_basic_measures_of_nothing(spark):
+    m = basic_measures(_df(spark, [None, None]), "x").collect()[0]
+    assert (m.n, m.nmiss, m.mean, m.median, m.mode, m.std) == (0, 2, None, None, None, None)

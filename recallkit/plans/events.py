@@ -111,15 +111,15 @@ def _input_signature(spark: SparkSession, root: str, names: tuple[str, ...]) ->
     return tuple(sig)
 
 
-def _written_events(spark: SparkSession, root: str, sources: str) -> DataFrame:
-    names = (feed.RECORDS, feed.WINDOWS) + ((feed.PAGE_BODIES,) if sources == "all" else ())
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), sources, _input_signature(spark, root, names))
+def _written_once(spark: SparkSession, root: str, kind: str, names: tuple[str, ...], build) -> DataFrame:
+    """A table derived from the feed folder, written once per application to
+    the shared folder and read back from Parquet."""
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), kind, _input_signature(spark, root, names))
     with _LOCK:
         path = _WRITTEN.get(key)
         if path is None:
-            build = all_sources_build(spark, root) if sources == "all" else event_build(spark, root)
-            path = scratch_path(spark, "events")
-            write_table(build.events, path)
+            path = scratch_path(spark, kind)
+            write_table(build(), path)
             _WRITTEN[key] = path
     return read_table(spark, path)
 
@@ -127,12 +127,34 @@ def _written_events(spark: SparkSession, root: str, sources: str) -> DataFrame:
 def event_table(spark: SparkSession, root: str) -> DataFrame:
     """The event table of the feed folder, written once per application to the
     shared folder and read back from Parquet."""
-    return _written_events(spark, root, "records")
+    return _written_once(
+        spark, root, "events", (feed.RECORDS, feed.WINDOWS), lambda: event_build(spark, root).events
+    )
 
 
 def event_table_all_sources(spark: SparkSession, root: str) -> DataFrame:
     """As `event_table`, with JSON page records included."""
-    return _written_events(spark, root, "all")
+    return _written_once(
+        spark,
+        root,
+        "events-all",
+        (feed.RECORDS, feed.WINDOWS, feed.PAGE_BODIES),
+        lambda: all_sources_build(spark, root).events,
+    )
+
+
+def selected_table(spark: SparkSession, root: str) -> DataFrame:
+    """The selected, trimmed product records (with page, position and window),
+    written once per application so that audits of the selection read them
+    instead of re-running it over the raw records."""
+    return _written_once(
+        spark, root, "selected", (feed.RECORDS, feed.WINDOWS), lambda: event_build(spark, root).selected
+    )
+
+
+def complete_rows(selected: DataFrame) -> DataFrame:
+    """Selected rows with every required field present."""
+    return split_complete(selected)[0]
 
 
 # Jobs of the build, each taking the feed folder.
@@ -148,7 +170,7 @@ def build_recall_events(spark: SparkSession, root: str, out_dir: str | None = No
 
 def reject_incomplete_records(spark: SparkSession, root: str) -> DataFrame:
     """Selected records lacking a required field, every copy with its window."""
-    return event_build(spark, root).rejected
+    return reject_table(split_complete(selected_table(spark, root))[1])
 
 
 def select_records(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallkit.functions import blank_to_null, classify_text, map_region, proper_case
 from recallkit.operators import audit
-from recallkit.plans.events import event_build, event_table, survivors
+from recallkit.plans.events import complete_rows, event_table, selected_table, survivors
 from recallkit.sources import feed
 from recallkit.sources.json_pages import flatten_page_bodies, page_field_drift as field_drift
 
@@ -23,33 +23,35 @@ def status_by_window(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_field_counts(spark: SparkSession, root: str) -> DataFrame:
     """Selected records per window by how many required fields they lack."""
-    return audit.missing_field_counts(event_build(spark, root).selected)
+    return audit.missing_field_counts(selected_table(spark, root))
 
 
 def window_completeness_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per active window: selected, complete, rejected rows and surviving events."""
-    b = event_build(spark, root)
-    return audit.window_completeness(feed.read_windows(spark, root), b.selected, survivors(b.complete).select("ds"))
+    selected = selected_table(spark, root)
+    return audit.window_completeness(
+        feed.read_windows(spark, root), selected, survivors(complete_rows(selected)).select("ds")
+    )
 
 
 def earliest_records_per_window(spark: SparkSession, root: str) -> DataFrame:
     """The earliest 1,000 selected records of each window, as the feed's sort and limit return them."""
-    return audit.first_n_per_window(event_build(spark, root).selected, 1000)
+    return audit.first_n_per_window(selected_table(spark, root), 1000)
 
 
 def window_overlap_copies(spark: SparkSession, root: str) -> DataFrame:
     """Records selected in more than one fetch window."""
-    return audit.window_overlap_copies(event_build(spark, root).selected)
+    return audit.window_overlap_copies(selected_table(spark, root))
 
 
 def event_product_counts(spark: SparkSession, root: str) -> DataFrame:
     """Complete rows, distinct products and windows behind each event."""
-    return audit.event_product_counts(event_build(spark, root).complete)
+    return audit.event_product_counts(complete_rows(selected_table(spark, root)))
 
 
 def events_with_conflicting_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Events whose complete records disagree in reason text, with the survivor's reason."""
-    return audit.conflicting_reasons(event_build(spark, root).complete, event_table(spark, root)).select(
+    return audit.conflicting_reasons(complete_rows(selected_table(spark, root)), event_table(spark, root)).select(
         "event_id", "products", "reasons", "general_reasons", "survivor_reason", "survivor_general_reason"
     )
 

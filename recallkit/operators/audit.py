@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallkit import presets
-from recallkit.functions import blank_to_null, classify_text, count_missing
+from recallkit.functions import blank_to_null, classify_text, count_missing, days_between, parse_date
 
 
 def share_within(df: DataFrame, by: Sequence[str], level: str, count_col: str = "rows", share_col: str = "share") -> DataFrame:
@@ -162,3 +162,80 @@ def case_collisions(records: DataFrame, col: str, normalize) -> DataFrame:
     return spellings.groupBy(normalize(F.col("_raw")).alias("proper")).agg(
         F.array_sort(F.collect_list("_raw")).alias("variants"), F.sum("_n").cast("bigint").alias("rows")
     )
+
+
+def window_date_coverage(windows: DataFrame, records: DataFrame, selected: DataFrame) -> DataFrame:
+    """Per fetch window: its raw records split by where their start date falls
+    (undated, before, inside, after the window), the first and last raw start
+    dates, and the selected rows with their first and last start dates and the
+    days left uncovered at each end of the window.
+
+    Records sitting in a window that does not hold their start date show up
+    as before or after counts. Both inputs reduce to one row per window by
+    partial aggregation before any shuffle; the window table has one row per
+    fetch request and does not grow with the records."""
+    w = F.broadcast(windows.select("batch", "window_start", "window_end", "active"))
+    dated = records.select("batch", parse_date(blank_to_null("recall_initiation_date")).alias("_d"))
+    dated = dated.join(w, "batch", "left")
+    d, lo, hi = F.col("_d"), F.col("window_start"), F.col("window_end")
+    raw = dated.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(d.isNull()).alias("undated"),
+        F.count_if(d < lo).alias("before_window"),
+        F.count_if(d.between(lo, hi)).alias("inside_window"),
+        F.count_if(d > hi).alias("after_window"),
+        F.min(d).alias("first_start"),
+        F.max(d).alias("last_start"),
+    )
+    sel = (
+        selected.select("ds", parse_date("recall_initiation_date").alias("_d"))
+        .groupBy("ds")
+        .agg(F.count(F.lit(1)).alias("selected"), F.min("_d").alias("first_selected"), F.max("_d").alias("last_selected"))
+    )
+    out = w.join(raw, "batch", "left").join(sel, F.col("batch") == sel["ds"], "left").drop("ds")
+    counts = ["records", "undated", "before_window", "inside_window", "after_window", "selected"]
+    return out.select(
+        "batch",
+        "window_start",
+        "window_end",
+        "active",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts[:5]],
+        "first_start",
+        "last_start",
+        F.coalesce(F.col("selected"), F.lit(0)).cast("bigint").alias("selected"),
+        "first_selected",
+        "last_selected",
+        days_between("window_start", "first_selected").alias("days_before_first"),
+        days_between("last_selected", "window_end").alias("days_after_last"),
+    )
+
+
+def version_changes(
+    before: DataFrame,
+    after: DataFrame,
+    key: str,
+    watched: Sequence[tuple[str, str]],
+    shown: Sequence[str] = (),
+) -> DataFrame:
+    """Rows of two versions of a keyed table (one row per key in each) that
+    were added, removed or changed in any watched column.
+
+    `watched` pairs a column with the word naming it in `change`; a changed row
+    lists the words of its changed columns joined by ' and ', in the given
+    order, and null equals null. `shown` columns are reported from both sides
+    without being compared. Output: key, change, then <col>_before and
+    <col>_after for each watched and shown column. The versions meet in one
+    full outer join on the key, which shuffles each side once (or reads them
+    co-partitioned when both are stored bucketed by the key)."""
+    cols = [c for c, _ in watched] + [c for c in shown if c not in {c for c, _ in watched}]
+    b = before.select(F.col(key), *[F.col(c).alias(f"{c}_before") for c in cols], F.lit(True).alias("_in_before"))
+    a = after.select(F.col(key), *[F.col(c).alias(f"{c}_after") for c in cols], F.lit(True).alias("_in_after"))
+    both = b.join(a, key, "full_outer")
+    changed = [F.when(~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")), F.lit(word)) for c, word in watched]
+    change = (
+        F.when(F.col("_in_before").isNull(), F.lit("added"))
+        .when(F.col("_in_after").isNull(), F.lit("removed"))
+        .otherwise(F.nullif(F.concat_ws(" and ", *changed), F.lit("")))
+    )
+    pairs = [F.col(f"{c}_{side}") for c in cols for side in ("before", "after")]
+    return both.select(key, change.alias("change"), *pairs).where(F.col("change").isNotNull())

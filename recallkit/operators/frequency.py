@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallkit.operators.distribution import group_medians
+
 
 def _pct(num: Column, den: Column) -> Column:
     return F.when(den > 0, F.lit(100.0) * num / den)
@@ -152,3 +154,47 @@ def trend_series(df: DataFrame, period: str, groupings: Sequence[str], count_col
     return counts.select(
         "grouping", "level", period, count_col, F.row_number().over(w).cast("int").alias("position")
     )
+
+
+def entity_history(
+    events: DataFrame,
+    entity: str,
+    period: str,
+    value: str,
+    level: str,
+    flagged_level: str,
+) -> DataFrame:
+    """Per (entity, period): events, events at `flagged_level` of `level`, the
+    sorted distinct levels as text, and the count and exact median of `value`;
+    beside them the entity's totals over all periods (events, periods, first
+    and last period) to pick out repeat entities.
+
+    The median comes from (entity, period, value) counts, so an entity that
+    holds a large share of the events is reduced before its one shuffle and
+    never gathered whole; the per-entity window runs over the aggregated
+    periods only."""
+    counts = events.groupBy(entity, period).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col(level) == F.lit(flagged_level)).alias("flagged_events"),
+        F.array_sort(F.collect_set(level)).alias("_levels"),
+    )
+    med = group_medians(events.select(entity, period, value), value, [entity, period]).select(
+        entity, period, F.col("n").alias("n_values"), F.col("median").alias("median_value")
+    )
+    # A null entity is a group of its own, so the keys match null-safe.
+    keys = [counts[entity].eqNullSafe(med[entity]), counts[period].eqNullSafe(med[period])]
+    joined = counts.join(med, keys, "inner").drop(med[entity]).drop(med[period])
+    whole = Window.partitionBy(entity)
+    return joined.select(
+        entity,
+        period,
+        F.col("events").cast("bigint").alias("events"),
+        F.col("flagged_events").cast("bigint").alias("flagged_events"),
+        F.when(F.size("_levels") > 0, F.array_join("_levels", ", ")).alias("levels"),
+        F.col("n_values").cast("bigint").alias("n_values"),
+        F.col("median_value"),
+        F.sum("events").over(whole).cast("bigint").alias("entity_events"),
+        F.count(F.lit(1)).over(whole).cast("bigint").alias("entity_periods"),
+        F.min(period).over(whole).alias("first_period"),
+        F.max(period).over(whole).alias("last_period"),
+    )

@@ -376,3 +376,25 @@ def recall_analysis_report(spark: SparkSession, root: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def firm_recall_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per recalling firm (as stored) and start year: events, Class I events,
+    the classes seen, and the exact median duration, beside the firm's totals
+    over all years, to follow repeat recallers."""
+    hist = freq.entity_history(
+        event_table(spark, root), "recalling_firm", "date1year", "days", "classification", presets.MOST_HAZARDOUS_CLASS
+    )
+    return hist.select(
+        "recalling_firm",
+        "date1year",
+        "events",
+        F.col("flagged_events").alias("class_i_events"),
+        F.col("levels").alias("classes"),
+        F.col("n_values").alias("n_days"),
+        F.col("median_value").alias("median_days"),
+        F.col("entity_events").alias("firm_events"),
+        F.col("entity_periods").alias("firm_years"),
+        F.col("first_period").alias("first_year"),
+        F.col("last_period").alias("last_year"),
+    )

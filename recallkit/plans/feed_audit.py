@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recallkit.functions import blank_to_null, classify_text, map_region, proper_case
 from recallkit.operators import audit
-from recallkit.plans.events import complete_rows, event_table, selected_table, survivors
+from recallkit.plans.events import complete_rows, event_table, event_table_all_sources, selected_table, survivors
 from recallkit.sources import feed
 from recallkit.sources.json_pages import flatten_page_bodies, page_field_drift as field_drift
 
@@ -92,3 +92,24 @@ def voluntary_case_collisions(spark: SparkSession, root: str) -> DataFrame:
     return audit.case_collisions(feed.read_records(spark, root), "voluntary_mandated", proper_case).select(
         "proper", "variants", "rows"
     )
+
+
+def window_date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per fetch window: raw records by where their start date falls against
+    the window, and the first and last selected start dates with the days left
+    uncovered at each end, to spot records filed in the wrong window."""
+    return audit.window_date_coverage(feed.read_windows(spark, root), feed.read_records(spark, root), selected_table(spark, root))
+
+
+def event_reason_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Events whose surviving reason or duration differs between the event
+    table built from the flattened records and the one built from the records
+    together with the JSON page bodies, to review the effect of late pages;
+    events only the pages bring are listed as added."""
+    return audit.version_changes(
+        event_table(spark, root),
+        event_table_all_sources(spark, root),
+        "event_id",
+        [("reason_for_recall", "reason"), ("days", "days")],
+        shown=["recall_number", "general_reason"],
+    )

@@ -13,6 +13,7 @@ from recallkit.functions.columns import (
     parse_date,
     proper_case,
     recode_values,
+    spelling_key,
     year_prefix,
 )
 from recallkit.functions.stats import binomial_two_sided_half, chi2_upper_tail, t_two_sided
@@ -32,6 +33,7 @@ __all__ = [
     "parse_date",
     "proper_case",
     "recode_values",
+    "spelling_key",
     "t_two_sided",
     "year_prefix",
 ]

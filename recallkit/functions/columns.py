@@ -57,6 +57,12 @@ def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.datediff(_col(end), _col(start)).cast("bigint")
 
 
+def spelling_key(c: ColumnOrName) -> Column:
+    """A name reduced for comparing spellings: lower case, runs of blanks made
+    one blank, blanks at both ends removed."""
+    return F.lower(F.trim(F.regexp_replace(_col(c), " {2,}", " ")))
+
+
 def proper_case(c: ColumnOrName, delimiters: str = presets.PROPER_CASE_DELIMITERS) -> Column:
     """Lower-case the text, then capitalise the first letter and every letter
     following one of `delimiters`. Unlike initcap, 'N/A' stays 'N/A'."""

@@ -154,14 +154,22 @@ def page_fetch_audit(pages: DataFrame, flat_records: DataFrame, json_records: Da
     )
 
 
-def case_collisions(records: DataFrame, col: str, normalize) -> DataFrame:
+def case_collisions(records: DataFrame, col: str, normalize, min_spellings: int = 1) -> DataFrame:
     """Per normalised value of a trimmed text column: the distinct raw
-    spellings that map to it (sorted) and their row count."""
+    spellings that map to it (sorted), their number and their row count;
+    only values with at least `min_spellings` spellings.
+
+    Rows are first reduced to one per raw spelling (partially aggregated
+    before the shuffle), so a value held by a large share of the rows costs
+    one row per spelling, and the list per value holds spellings only."""
     trimmed = records.select(blank_to_null(col).alias("_raw")).where(F.col("_raw").isNotNull())
     spellings = trimmed.groupBy("_raw").agg(F.count(F.lit(1)).alias("_n"))
-    return spellings.groupBy(normalize(F.col("_raw")).alias("proper")).agg(
-        F.array_sort(F.collect_list("_raw")).alias("variants"), F.sum("_n").cast("bigint").alias("rows")
+    out = spellings.groupBy(normalize(F.col("_raw")).alias("proper")).agg(
+        F.array_sort(F.collect_list("_raw")).alias("variants"),
+        F.count(F.lit(1)).cast("bigint").alias("spellings"),
+        F.sum("_n").cast("bigint").alias("rows"),
     )
+    return out.where(F.col("spellings") >= min_spellings) if min_spellings > 1 else out
 
 
 def window_date_coverage(windows: DataFrame, records: DataFrame, selected: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ the cleaning rules act on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recallkit.functions import blank_to_null, classify_text, map_region, proper_case
+from recallkit.functions import blank_to_null, classify_text, map_region, proper_case, spelling_key
 from recallkit.operators import audit
 from recallkit.plans.events import complete_rows, event_table, event_table_all_sources, selected_table, survivors
 from recallkit.sources import feed
@@ -94,6 +95,15 @@ def voluntary_case_collisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def firm_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Recalling firm names written in two or more ways that differ only in
+    case or blanks: the shared key, the raw spellings, and their rows, to
+    judge whether firm histories should merge them."""
+    return audit.case_collisions(feed.read_records(spark, root), "recalling_firm", spelling_key, min_spellings=2).select(
+        F.col("proper").alias("firm_key"), "variants", "spellings", "rows"
+    )
+
+
 def window_date_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per fetch window: raw records by where their start date falls against
     the window, and the first and last selected start dates with the days left

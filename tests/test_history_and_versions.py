@@ -6,7 +6,8 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from recallkit.operators.audit import version_changes, window_date_coverage
+from recallkit.functions import spelling_key
+from recallkit.operators.audit import case_collisions, version_changes, window_date_coverage
 from recallkit.operators.frequency import entity_history
 
 
@@ -80,3 +81,15 @@ def test_version_changes_lists_added_removed_and_changed_rows(spark):
     ]
     row4 = out.where(F.col("event_id") == "4").first()
     assert (row4.reason_before, row4.reason_after, row4.days_before, row4.days_after) == ("d", "d2", 8, 80)
+
+
+def test_firm_name_variants_merge_case_and_blank_variants_only(spark):
+    # Made-up firm names with case, blank and accent variants.
+    names = ["Acme Foods", "ACME  FOODS", " acme foods  ", "Acme Foods", "Café Uno", "Cafe Uno", None, "   ", "Solo Inc"]
+    df = spark.createDataFrame([(n,) for n in names], "recalling_firm string")
+    got = {r.proper: r for r in case_collisions(df, "recalling_firm", spelling_key, min_spellings=2).collect()}
+    assert set(got) == {"acme foods"}
+    acme = got["acme foods"]
+    # Trailing blanks are trimmed before comparing spellings; leading ones stay.
+    assert acme.variants == sorted([" acme foods", "ACME  FOODS", "Acme Foods"])
+    assert (acme.spellings, acme.rows) == (3, 4)

@@ -29,6 +29,10 @@ def plan_text(df):
         feed_audit.refetched_record_changes,
         feed_audit.page_field_drift,
         events.reject_incomplete_records,
+        analysis.firm_recall_history,
+        feed_audit.window_date_coverage,
+        feed_audit.event_reason_changes,
+        feed_audit.firm_name_variants,
     ],
 )
 def test_no_python_in_plans(spark, data_dir, job):
@@ -44,6 +48,12 @@ def test_build_plan_aggregates_partially_before_one_shuffle(spark, data_dir):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_firm_history_median_holds_no_group_whole(spark, data_dir):
+    text = plan_text(analysis.firm_recall_history(spark, f"{data_dir}/sf0.001"))
+    assert "percentile" not in text and "collect_list" not in text
+    assert "partial_count" in text
+
+
 def rows_of(df, cols=presets.EVENT_COLUMNS):
     return normalize([tuple(r) for r in df.select(*cols).collect()])
 

@@ -109,11 +109,19 @@ def record_versions(records: DataFrame, fields: Sequence[str] = presets.RECORD_F
     (compared raw, null equal to null): the number of distinct versions and
     the sorted names of the fields that vary.
 
-    Distinct rows are found with one shuffle on the whole row; a field varies
-    when its min and max differ or when it is null in some versions only, so
-    no per-field distinct count is needed."""
+    Only a key with two or more rows can have versions, so rows are first
+    counted per key (a shuffle of the keys alone, combined map-side), and a
+    semi join keeps the whole rows of those keys only; distinct rows are then
+    found among them. The semi join partitions by the key, which already
+    serves the distinct, so the long text fields of single-row keys are never
+    shuffled. A field varies when its min and max differ or when it is null
+    in some versions only, so no per-field distinct count is needed."""
     keys = ["recall_number", "batch"]
-    versions = records.select(*keys, *[f for f in fields if f not in keys]).distinct()
+    repeated = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2).select(*keys)
+    # The feed never leaves recall_number or batch null, so a plain key join
+    # loses no rows and keeps the partitioning on the keys themselves.
+    candidates = records.join(repeated, keys, "left_semi")
+    versions = candidates.select(*keys, *[f for f in fields if f not in keys]).distinct()
     payload = [f for f in fields if f not in keys]
     aggs = [F.count(F.lit(1)).cast("bigint").alias("versions")]
     for f in payload:

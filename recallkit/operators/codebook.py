@@ -12,7 +12,10 @@ values:
 The work is two passes whatever the number of columns: one aggregate of the
 typed columns (min, max, sum for ranges) and one level count over all
 columns stacked as (variable, value) text. The level count is partially
-aggregated before its shuffle, so a frequent value is reduced in place.
+aggregated before its shuffle, so a frequent value is reduced in place, and
+is written once to the folder in spark.checkpoint.dir, so building the
+codebook runs that shuffle when it is called and every branch reads the
+written counts.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from pyspark.sql import types as T
 
 from recallkit import presets
 from recallkit.functions import format_date
+from recallkit.session import scratch_path
+from recallkit.sources.tables import read_table, write_table
 
 OUTPUT_COLUMNS = ["position", "variable", "label", "kind", "n", "value", "percent", "summary"]
 
@@ -162,12 +167,21 @@ def codebook(
             ).alias("_s")
         ).select("_s.variable", "_s.value")
         counts = stacked.groupBy("variable", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+        # The value counts hold every distinct value of every column, so they
+        # are the one large shuffle of the codebook. They feed the level rows,
+        # the ID rows and the range filter; written once to the shared folder
+        # and read back, they are computed once and cut the lineage.
+        spark = df.sparkSession
+        counts_path = scratch_path(spark, "codebook-counts")
+        write_table(counts, counts_path)
+        counts = read_table(spark, counts_path)
         per_var = counts.groupBy("variable").agg(
             F.count("value").cast("bigint").alias("distinct"),
             F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("nonnull"),
             F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("nulls"),
         )
-        levels = counts.join(per_var, "variable", "inner")
+        # One row per profiled column: its size is bounded by the schema.
+        levels = counts.join(F.broadcast(per_var), "variable", "inner")
 
     meta = F.create_map(
         *[x for f in fields for x in (F.lit(f.name), F.struct(F.lit(position[f.name]).alias("position"),

@@ -7,6 +7,8 @@ DataFrame; column pruning and filters reach the Parquet scan through Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RECORDS = "recall_records"
 PAGES = "recall_pages"
@@ -34,14 +36,22 @@ def read_windows(spark: SparkSession, root: str) -> DataFrame:
     return read_feed_table(spark, root, WINDOWS)
 
 
+def fetch_time_as_timestamp(df: DataFrame, col: str = "fetched_at") -> DataFrame:
+    """The fetch time as a session-zone timestamp. Parquet files that store it
+    without a zone are read as TIMESTAMP_NTZ; the wall-clock value is kept."""
+    if isinstance(df.schema[col].dataType, T.TimestampNTZType):
+        return df.withColumn(col, F.col(col).cast("timestamp"))
+    return df
+
+
 def read_pages(spark: SparkSession, root: str) -> DataFrame:
     """One row per page the feed delivered."""
-    return read_feed_table(spark, root, PAGES)
+    return fetch_time_as_timestamp(read_feed_table(spark, root, PAGES))
 
 
 def read_page_bodies(spark: SparkSession, root: str) -> DataFrame:
     """Pages delivered later as raw JSON text."""
-    return read_feed_table(spark, root, PAGE_BODIES)
+    return fetch_time_as_timestamp(read_feed_table(spark, root, PAGE_BODIES))
 
 
 def read_outlines(spark: SparkSession, root: str) -> DataFrame:

@@ -69,3 +69,12 @@ def test_page_bodies_flatten_quarantine_and_drift(spark):
     assert [r.page_id for r in unparseable_bodies(bodies).collect()] == [4]
     drift = {r.page_id: (r.records, r.absent, r.unknown) for r in page_field_drift(bodies).collect()}
     assert drift == {5: (2, [], ["event_date_posted", "openfda"]), 6: (2, ["state"], [])}
+
+
+def test_fetch_times_are_session_timestamps(spark, data_dir):
+    from recallkit.plans import events, feed_audit
+
+    root = f"{data_dir}/sf0.001"
+    audit_types = dict(feed_audit.page_fetch_audit(spark, root).dtypes)
+    assert (audit_types["first_fetch"], audit_types["last_fetch"]) == ("timestamp", "timestamp")
+    assert dict(events.unparseable_pages(spark, root).dtypes)["fetched_at"] == "timestamp"

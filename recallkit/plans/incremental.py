@@ -20,7 +20,7 @@ from recallkit.plans import store as st
 from recallkit.plans.events import REJECT_COLUMNS, event_build
 from recallkit.session import scratch_path
 from recallkit.sources import feed
-from recallkit.sources.json_pages import flatten_page_bodies, unparseable_bodies
+from recallkit.sources.json_pages import flatten_parsed_pages, parse_pages, unparseable_parsed_pages
 from recallkit.sources.tables import append_table, is_committed, read_table, write_table
 
 
@@ -41,10 +41,12 @@ def merge_pages(spark: SparkSession, store: str, bodies: DataFrame, windows: Dat
     done = st.merged_units(spark, store)
     if done is not None:
         bodies = bodies.join(done.select(F.col("unit").cast("bigint").alias("page_id")), "page_id", "left_anti")
+    # Each body is parsed once and the parsed pages are staged; records,
+    # quarantine and ledger all read the staged pages.
     staged_path = scratch_path(spark, "merge-pages")
-    bodies.write.mode("overwrite").parquet(staged_path)
-    new_bodies = spark.read.parquet(staged_path)
-    selected = select_window_records(flatten_page_bodies(new_bodies), windows)
+    parse_pages(bodies).write.mode("overwrite").parquet(staged_path)
+    new_pages = spark.read.parquet(staged_path)
+    selected = select_window_records(flatten_parsed_pages(new_pages), windows)
     complete, rejected = split_complete(selected)
     st.merge_survivor_rows(spark, store, complete)
     (
@@ -55,14 +57,14 @@ def merge_pages(spark: SparkSession, store: str, bodies: DataFrame, windows: Dat
         .parquet(st.rejects_path(store))
     )
     (
-        unparseable_bodies(new_bodies)
+        unparseable_parsed_pages(new_pages)
         .withColumn("unit", F.col("page_id").cast("string"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("unit")
         .parquet(f"{store.rstrip('/')}/quarantine")
     )
-    append_table(new_bodies.select(F.col("page_id").cast("string").alias("unit")), st.ledger_path(store))
+    append_table(new_pages.select(F.col("page_id").cast("string").alias("unit")), st.ledger_path(store))
 
 
 def merge_page_updates_into_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -54,7 +54,24 @@ def flatten_page_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     Columns: the 24 record fields as given (absent keys are null, unknown keys
     ignored, no trimming), the body's page_id and batch, and ordinal_results,
     the element's 1-based position in its page."""
-    parsed = bodies.select("page_id", "batch", parse_body(F.col(body_col)).alias("p"))
+    return flatten_parsed_pages(bodies.select("page_id", "batch", parse_body(F.col(body_col)).alias("p")))
+
+
+def parse_pages(bodies: DataFrame, body_col: str = "body") -> DataFrame:
+    """Each body parsed once: page_id, batch, fetched_at, length (of the body
+    text) and p, the parsed page. Written out, it lets the records, the
+    quarantine and the ledger of a merge share one parse."""
+    return bodies.select(
+        "page_id",
+        "batch",
+        "fetched_at",
+        F.length(body_col).cast("int").alias("length"),
+        parse_body(F.col(body_col)).alias("p"),
+    )
+
+
+def flatten_parsed_pages(parsed: DataFrame) -> DataFrame:
+    """As `flatten_page_bodies`, from pages already parsed into column `p`."""
     ok = parsed.where(is_parseable(F.col("p")))
     exploded = ok.select("page_id", "batch", F.posexplode("p.results").alias("pos", "rec"))
     return exploded.select(
@@ -67,10 +84,12 @@ def flatten_page_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
 
 def unparseable_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
     """Bodies that are not valid JSON, with their length, for quarantine and re-fetch."""
-    parsed = bodies.select("page_id", "batch", "fetched_at", body_col, parse_body(F.col(body_col)).alias("p"))
-    return parsed.where(~is_parseable(F.col("p"))).select(
-        "page_id", "batch", "fetched_at", F.length(body_col).cast("int").alias("length")
-    )
+    return unparseable_parsed_pages(parse_pages(bodies, body_col))
+
+
+def unparseable_parsed_pages(parsed: DataFrame) -> DataFrame:
+    """As `unparseable_bodies`, from the output of `parse_pages`."""
+    return parsed.where(~is_parseable(F.col("p"))).select("page_id", "batch", "fetched_at", "length")
 
 
 def page_field_drift(bodies: DataFrame, known: list[str] = presets.RECORD_FIELDS, body_col: str = "body") -> DataFrame:

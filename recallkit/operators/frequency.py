@@ -172,7 +172,8 @@ def entity_history(
     The median comes from (entity, period, value) counts, so an entity that
     holds a large share of the events is reduced before its one shuffle and
     never gathered whole; the per-entity window runs over the aggregated
-    periods only."""
+    periods only. `level` should have few values (such as a hazard class):
+    its distinct values are listed per (entity, period)."""
     counts = events.groupBy(entity, period).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col(level) == F.lit(flagged_level)).alias("flagged_events"),

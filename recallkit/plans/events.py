@@ -24,7 +24,13 @@ from recallkit.operators.clean import derive_event_columns, first_per_key, split
 from recallkit.operators.select import select_window_records
 from recallkit.session import scratch_path
 from recallkit.sources import feed
-from recallkit.sources.json_pages import flatten_page_bodies, unparseable_bodies
+from recallkit.sources.json_pages import (
+    flatten_page_bodies,
+    flatten_parsed_pages,
+    parse_pages,
+    unparseable_bodies,
+    unparseable_parsed_pages,
+)
 from recallkit.sources.tables import label_columns, read_table, write_table
 
 # Survivor order over selected rows, where the batch is carried as `ds`.
@@ -68,11 +74,15 @@ def record_columns(df: DataFrame) -> DataFrame:
     return df.select(*presets.RECORD_FIELDS, "page_id", "ordinal_results", "batch")
 
 
-def records_all_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened records together with the records of parseable JSON pages."""
+def records_all_sources(spark: SparkSession, root: str, parsed_pages: DataFrame | None = None) -> DataFrame:
+    """Flattened records together with the records of parseable JSON pages
+    (taken from `parsed_pages`, the output of `parse_pages`, when given)."""
     flat = record_columns(feed.read_records(spark, root))
-    pages = record_columns(flatten_page_bodies(feed.read_page_bodies(spark, root)))
-    return flat.unionByName(pages)
+    if parsed_pages is None:
+        pages = flatten_page_bodies(feed.read_page_bodies(spark, root))
+    else:
+        pages = flatten_parsed_pages(parsed_pages)
+    return flat.unionByName(record_columns(pages))
 
 
 def event_build(spark: SparkSession, root: str) -> EventBuild:
@@ -80,9 +90,9 @@ def event_build(spark: SparkSession, root: str) -> EventBuild:
     return build_from_records(feed.read_records(spark, root), feed.read_windows(spark, root))
 
 
-def all_sources_build(spark: SparkSession, root: str) -> EventBuild:
+def all_sources_build(spark: SparkSession, root: str, parsed_pages: DataFrame | None = None) -> EventBuild:
     """The build over flattened records and parsed JSON pages together."""
-    return build_from_records(records_all_sources(spark, root), feed.read_windows(spark, root))
+    return build_from_records(records_all_sources(spark, root, parsed_pages), feed.read_windows(spark, root))
 
 
 def write_build(build: EventBuild, out_dir: str) -> tuple[str, str]:
@@ -192,6 +202,11 @@ def build_recall_events_all_sources(spark: SparkSession, root: str, out_dir: str
     """Build the analysis table from flattened records and JSON pages together;
     write it, its reject table and the quarantine of unparseable bodies."""
     out_dir = out_dir or scratch_path(spark, "build-all")
-    events_path, _ = write_build(all_sources_build(spark, root), out_dir)
-    write_table(unparseable_bodies(feed.read_page_bodies(spark, root)), f"{out_dir.rstrip('/')}/quarantine")
+    # The event table, the reject table and the quarantine are three jobs;
+    # parsing each body once and staging the parsed pages spares two parses.
+    staged = scratch_path(spark, "parsed-pages")
+    write_table(parse_pages(feed.read_page_bodies(spark, root)), staged)
+    parsed = read_table(spark, staged)
+    events_path, _ = write_build(all_sources_build(spark, root, parsed), out_dir)
+    write_table(unparseable_parsed_pages(parsed), f"{out_dir.rstrip('/')}/quarantine")
     return read_table(spark, events_path)

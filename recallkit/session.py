@@ -26,12 +26,23 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def cluster_conf(input_bytes: int, bytes_per_partition: int = 256 * 1024 * 1024) -> dict[str, str]:
+def cluster_conf(
+    input_bytes: int,
+    input_bytes_per_partition: int = 1024 * 1024 * 1024,
+    max_partitions: int = 32768,
+) -> dict[str, str]:
     """Settings for a cluster run over `input_bytes` of feed data: adaptive
     execution (coalescing small partitions, splitting skewed join partitions,
-    broadcasting small sides measured at run time) and enough shuffle
-    partitions for about `bytes_per_partition` of input each."""
-    partitions = max(200, -(-input_bytes // bytes_per_partition))
+    broadcasting small sides measured at run time) and shuffle partitions for
+    about `input_bytes_per_partition` of input each, between 200 and
+    `max_partitions`.
+
+    The shuffles of these jobs carry partially aggregated or filtered rows, a
+    small fraction of the input, so a partition per gigabyte of input leaves
+    adaptive execution room to coalesce toward its advisory size; the cap
+    keeps map outputs times reducers (the shuffle blocks to track) bounded
+    when the input reaches hundreds of terabytes."""
+    partitions = min(max_partitions, max(200, -(-input_bytes // input_bytes_per_partition)))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -125,3 +125,11 @@ def test_first_per_key_with_one_key_holding_a_third_of_rows(spark):
         if k not in want or (batch, pos) < want[k][:2]:
             want[k] = (batch, pos, payload)
     assert got == want
+
+
+def test_cluster_shuffle_partitions_grow_with_input_within_bounds():
+    from recallkit.session import cluster_conf
+
+    parts = [int(cluster_conf(b)["spark.sql.shuffle.partitions"]) for b in (0, 10**9, 10**12, 10**14, 10**16)]
+    assert parts == sorted(parts)
+    assert parts[0] == 200 and parts[-1] == 32768

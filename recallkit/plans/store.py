@@ -47,13 +47,14 @@ def buckets_for_bytes(input_bytes: int) -> int:
 
 
 def input_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Bytes of the files a DataFrame scans (0 when it reads no files)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    """Bytes of the tables a DataFrame scans, summed over the leaf relations of
+    its plan. Spark's file index lists and sizes the files of each table in
+    parallel when the scan is planned, so this is one figure per table, with
+    no call per file; a leaf that reads no files counts its own small size."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
     total = 0
-    for f in df.inputFiles():
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += int(p.getFileSystem(conf).getFileStatus(p).getLen())
+    while leaves.hasNext():
+        total += int(str(leaves.next().stats().sizeInBytes()))
     return total
 
 

@@ -46,12 +46,15 @@ BODY_STREAM_SCHEMA = T.StructType(
 
 
 def _folder_bytes(spark: SparkSession, folder: str, file_glob: str | None) -> int:
+    """Bytes under the entries of `folder` matching `file_glob` (all entries
+    when None), files or folders, from the file system's content summary:
+    one call per matching entry rather than one per file."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(folder)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob or '*'}")
     statuses = fs.globStatus(pattern) or []
-    return sum(int(s.getLen()) for s in statuses)
+    return sum(int(fs.getContentSummary(s.getPath()).getLength()) for s in statuses)
 
 
 def counts_path(store: str) -> str:

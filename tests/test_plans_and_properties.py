@@ -133,3 +133,46 @@ def test_cluster_shuffle_partitions_grow_with_input_within_bounds():
     parts = [int(cluster_conf(b)["spark.sql.shuffle.partitions"]) for b in (0, 10**9, 10**12, 10**14, 10**16)]
     assert parts == sorted(parts)
     assert parts[0] == 200 and parts[-1] == 32768
+
+
+def _section(report, name, key_cols):
+    rows = report.where(F.col("section") == name).collect()
+    return {tuple(r[c] for c in key_cols) + (r.metric,): r.value for r in rows}
+
+
+def _long_form(df, key_cols, metrics):
+    out = {}
+    for r in df.collect():
+        for m in metrics:
+            v = r[m]
+            out[tuple(None if r[c] is None else str(r[c]) for c in key_cols) + (m,)] = None if v is None else float(v)
+    return out
+
+
+def _close(a, b):
+    assert a.keys() == b.keys()
+    for k in a:
+        if a[k] is None or b[k] is None:
+            assert a[k] is None and b[k] is None, k
+        else:
+            assert a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-12), k
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_report_sections_equal_their_standalone_queries(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    report = analysis.recall_analysis_report(spark, root)
+    _close(
+        _section(report, "events_per_year", ["date1year"]),
+        _long_form(analysis.events_per_year(spark, root), ["date1year"], ["n", "percent"]),
+    )
+    box_metrics = ["n", "mean", "min", "q1", "median", "q3", "max", "lower_fence", "upper_fence",
+                   "lower_whisker", "upper_whisker", "outliers"]
+    _close(
+        _section(report, "days_box_by_factor", ["grouping", "level"]),
+        _long_form(analysis.days_box_by_factor(spark, root), ["factor", "level"], box_metrics),
+    )
+    _close(
+        _section(report, "days_kruskal_wallis", ["grouping"]),
+        _long_form(analysis.days_kruskal_wallis_by_factor(spark, root), ["factor"], ["n", "groups", "h", "df", "p_value"]),
+    )

@@ -112,9 +112,9 @@ def record_versions(records: DataFrame, fields: Sequence[str] = presets.RECORD_F
     Only a key with two or more rows can have versions, so rows are first
     counted per key (a shuffle of the keys alone, combined map-side), and a
     semi join keeps the whole rows of those keys only; distinct rows are then
-    found among them. The semi join partitions by the key, which already
-    serves the distinct, so the long text fields of single-row keys are never
-    shuffled. A field varies when its min and max differ or when it is null
+    found among them. A small key set is broadcast, so only rows of repeated
+    keys are shuffled; a large one is joined by shuffling on the key, which
+    partitioning then also serves the distinct. A field varies when its min and max differ or when it is null
     in some versions only, so no per-field distinct count is needed."""
     keys = ["recall_number", "batch"]
     repeated = records.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= 2).select(*keys)
@@ -209,13 +209,13 @@ def window_date_coverage(windows: DataFrame, records: DataFrame, selected: DataF
         .agg(F.count(F.lit(1)).alias("selected"), F.min("_d").alias("first_selected"), F.max("_d").alias("last_selected"))
     )
     out = w.join(raw, "batch", "left").join(sel, F.col("batch") == sel["ds"], "left").drop("ds")
-    counts = ["records", "undated", "before_window", "inside_window", "after_window", "selected"]
+    raw_counts = ["records", "undated", "before_window", "inside_window", "after_window"]
     return out.select(
         "batch",
         "window_start",
         "window_end",
         "active",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts[:5]],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in raw_counts],
         "first_start",
         "last_start",
         F.coalesce(F.col("selected"), F.lit(0)).cast("bigint").alias("selected"),
@@ -241,9 +241,10 @@ def version_changes(
     order, and null equals null. `shown` columns are reported from both sides
     without being compared. Output: key, change, then <col>_before and
     <col>_after for each watched and shown column. The versions meet in one
-    full outer join on the key, which shuffles each side once (or reads them
-    co-partitioned when both are stored bucketed by the key)."""
-    cols = [c for c, _ in watched] + [c for c in shown if c not in {c for c, _ in watched}]
+    full outer join on the key; with one row per key on each side no key is
+    hot."""
+    watched_cols = [c for c, _ in watched]
+    cols = watched_cols + [c for c in shown if c not in watched_cols]
     b = before.select(F.col(key), *[F.col(c).alias(f"{c}_before") for c in cols], F.lit(True).alias("_in_before"))
     a = after.select(F.col(key), *[F.col(c).alias(f"{c}_after") for c in cols], F.lit(True).alias("_in_after"))
     both = b.join(a, key, "full_outer")

@@ -176,3 +176,12 @@ def test_report_sections_equal_their_standalone_queries(spark, data_dir, folder)
         _section(report, "days_kruskal_wallis", ["grouping"]),
         _long_form(analysis.days_kruskal_wallis_by_factor(spark, root), ["factor"], ["n", "groups", "h", "df", "p_value"]),
     )
+
+
+def test_record_versions_keep_whole_rows_of_repeated_keys_only(spark, data_dir):
+    df = feed_audit.refetched_record_changes(spark, f"{data_dir}/sf0.01")
+    df.write.format("noop").mode("overwrite").save()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in text
+    # The keys-only count aggregates partially before its shuffle.
+    assert "partial_count" in text

@@ -1,5 +1,7 @@
 """Plan checks and properties of the event build and its analyses."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,3 +187,14 @@ def test_record_versions_keep_whole_rows_of_repeated_keys_only(spark, data_dir):
     assert "LeftSemi" in text
     # The keys-only count aggregates partially before its shuffle.
     assert "partial_count" in text
+
+
+def test_codebook_branches_read_the_written_value_counts(spark, data_dir):
+    df = analysis.recall_codebook(spark, f"{data_dir}/sf0.001")
+    text = df._jdf.queryExecution().optimizedPlan().toString()
+    scans = re.findall(r"Relation \[([^\]]*)\]", text)
+    counts = [s for s in scans if re.fullmatch(r"variable#\d+,value#\d+,n#\d+L", s)]
+    # Level rows, ID rows and the range filter all scan the written counts;
+    # only the typed aggregate reads the profiled table itself.
+    assert len(counts) >= 3
+    assert len(scans) - len(counts) == 1

@@ -198,3 +198,17 @@ def test_codebook_branches_read_the_written_value_counts(spark, data_dir):
     # only the typed aggregate reads the profiled table itself.
     assert len(counts) >= 3
     assert len(scans) - len(counts) == 1
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_firm_history_accounts_for_every_event_once(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    hist = analysis.firm_recall_history(spark, root).collect()
+    assert sum(r.events for r in hist) == events.event_table(spark, root).count()
+    by_firm = {}
+    for r in hist:
+        by_firm.setdefault(r.recalling_firm, []).append(r)
+    for rows in by_firm.values():
+        assert {r.firm_events for r in rows} == {sum(r.events for r in rows)}
+        assert {r.firm_years for r in rows} == {len(rows)}
+        assert all(r.class_i_events <= r.events and r.n_days <= r.events for r in rows)

@@ -212,3 +212,16 @@ def test_firm_history_accounts_for_every_event_once(spark, data_dir, folder):
         assert {r.firm_events for r in rows} == {sum(r.events for r in rows)}
         assert {r.firm_years for r in rows} == {len(rows)}
         assert all(r.class_i_events <= r.events and r.n_days <= r.events for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_window_date_coverage_laws(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    rows = feed_audit.window_date_coverage(spark, root).collect()
+    for r in rows:
+        assert r.records == r.undated + r.before_window + r.inside_window + r.after_window
+        assert r.selected <= r.inside_window
+        if r.selected:
+            assert r.active and r.window_start <= r.first_selected <= r.last_selected <= r.window_end
+        else:
+            assert r.first_selected is None and r.days_before_first is None

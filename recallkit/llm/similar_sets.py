@@ -5,8 +5,9 @@ at least T of the inverted lists of a document's shingles.
 
 1. Documents with equal sets become one node, so copies cost nothing later.
 2. Two similar sets share a shingle among the few rarest of either, so only
-   those are shuffled. Nodes that share one, directly or over others, form a
-   group of candidates; very frequent shingles come last and link almost nobody.
+   those are shuffled. Nodes that share one are compared by their profiles, which
+   give an upper bound of the overlap. Those that may be similar, directly or over
+   others, form a group of candidates.
 3. Inside a group, each set is searched in the inverted lists of the others:
    short lists are merged, long ones are only probed (DivideSkip), and a link is
    kept if the exact overlap suffices. A large group is dealt out in blocks to
@@ -30,6 +31,9 @@ from recallkit.llm.words import mixed, shingle_sets
 
 #: Shingles are counted by the first bits of their hash: a table of fixed size for any corpus.
 COUNT_BITS = 18
+#: A profile counts a set's shingles by the last bits of their hash. Two sets share no
+#: more than the sum of the smaller counts.
+PROFILE = 256
 #: Sets that one task compares with each other.
 BLOCK = 1024
 #: Relative cost of probing a long list against merging it, in the choice of the long lists.
@@ -41,6 +45,12 @@ def _node(shingles: np.ndarray) -> int:
     return int(mixed(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def _profile(shingles: np.ndarray) -> bytes:
+    """PROFILE counts of a byte each; 255 stands for that many or more."""
+    counts = np.bincount((shingles % np.uint64(PROFILE)).astype(np.int64), minlength=PROFILE)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _columns(rows: list[tuple], names_types: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
     columns = list(zip(*rows)) if rows else [()] * len(names_types)
     return pa.record_batch([pa.array(c, t) for c, (_, t) in zip(columns, names_types)], [n for n, _ in names_types])
@@ -48,21 +58,21 @@ def _columns(rows: list[tuple], names_types: list[tuple[str, pa.DataType]]) -> p
 
 def _measure(width: int):
     """Per document its set size and node; per task the number of shingles by first bits of the hash."""
-    kinds = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("bucket", pa.int32()), ("n", pa.int64())]
+    kinds = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.int64()), ("profile", pa.binary()), ("bucket", pa.int32()), ("n", pa.int64())]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             ids, rows = batch.column(0).to_pylist(), []
             for k, shingles in shingle_sets(batch.column(1), width):
-                rows.append((ids[k], len(shingles), _node(shingles), None, None))
+                rows.append((ids[k], len(shingles), _node(shingles), _profile(shingles), None, None))
                 np.add.at(counts, (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
             yield _columns(rows, kinds)
         used = np.flatnonzero(counts)
         for at in range(0, len(used), 50_000):
             part = used[at : at + 50_000]
             nothing = pa.nulls(len(part), pa.int64())
-            yield pa.record_batch([nothing, nothing, nothing, pa.array(part, pa.int32()), pa.array(counts[part])], [n for n, _ in kinds])
+            yield pa.record_batch([nothing, nothing, nothing, pa.nulls(len(part), pa.binary()), pa.array(part, pa.int32()), pa.array(counts[part])], [n for n, _ in kinds])
 
     return run
 
@@ -85,6 +95,55 @@ def _rarest(width: int, percent: int, level: np.ndarray):
     return run
 
 
+def _may_be_similar(percent: int):
+    """Links between nodes that stand in the same list, as far as their sizes and
+    profiles allow; of links that close a circle, none is needed. Rows come in order of the list."""
+
+    def links(lists: np.ndarray, nodes: np.ndarray, sizes: np.ndarray, profiles: np.ndarray) -> Iterator[tuple[int, int]]:
+        names, own = np.unique(nodes, return_inverse=True)
+        root = np.arange(len(names))
+        rows, ahead = np.arange(len(lists)), 0
+        while len(rows):
+            ahead += 1
+            rows = rows[rows + ahead < len(lists)]
+            rows = rows[lists[rows] == lists[rows + ahead]]
+            apart = rows[root[own[rows]] != root[own[rows + ahead]]]
+            n, m = sizes[apart], sizes[apart + ahead]
+            apart = apart[100 * np.minimum(n, m) >= percent * np.maximum(n, m)]
+            for some in np.array_split(apart, len(apart) // 10_000 + 1):
+                a, b = profiles[some], profiles[some + ahead]
+                most = np.minimum(a, b).sum(axis=1, dtype=np.int64)
+                open_end = ((a == 255) & (b == 255)).any(axis=1)
+                close = open_end | ((100 + percent) * most >= percent * (sizes[some] + sizes[some + ahead]))
+                for x, y in zip(own[some[close]], own[some[close] + ahead]):
+                    while root[x] != x:
+                        x = root[x]
+                    while root[y] != y:
+                        y = root[y]
+                    if x != y:
+                        root[max(x, y)] = min(x, y)
+                        yield int(names[x]), int(names[y])
+            while (root != root[root]).any():
+                root = root[root]
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in (*batches, None):
+            table = [x for x in (held, batch) if x is not None and x.num_rows]
+            if not table:
+                continue
+            rows = pa.Table.from_batches(table).combine_chunks()
+            lists = rows["shingle"].to_numpy()
+            cut = len(lists) if batch is None else int(np.searchsorted(lists, lists[-1]))  # the last list may go on
+            held = rows.slice(cut).to_batches()[0] if cut < len(lists) else None
+            part = rows.slice(0, cut)
+            profiles = np.frombuffer(b"".join(part["profile"].to_pylist()), np.uint8).reshape(-1, PROFILE)
+            found = list(links(lists[:cut], part["node"].to_numpy(), part["n_shingles"].to_numpy(), profiles))
+            yield _columns(found, [("a", pa.int64()), ("b", pa.int64())])
+
+    return run
+
+
 def _deal(width: int):
     """The sets of candidate nodes, sent to every cell in which their block meets another."""
 
@@ -198,7 +257,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     of one document. Other columns are ignored.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    kinds = "doc_id long, n_shingles long, node long, bucket int, n long"
+    kinds = "doc_id long, n_shingles long, node long, profile binary, bucket int, n long"
     measured = written(docs.mapInArrow(_measure(width), kinds), "set-sizes")
     sized = measured.where("bucket is null").select("doc_id", "n_shingles", "node")
     counts = measured.where("bucket is not null").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
@@ -207,8 +266,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
 
     known = docs.where("doc_id is not null")
     lists = written(known.select("text").mapInArrow(_rarest(width, percent, level), "shingle long, node long"), "lists")
-    hubs = lists.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub < other").drop("other")
-    candidates = connected_components(lists.join(hubs, "shingle").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    shared = lists.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    entries = written(lists.join(shared.select("shingle"), "shingle").distinct(), "shared")
+    profiles = measured.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"))
+    entries = entries.join(profiles, "node").repartition("shingle").sortWithinPartitions("shingle")
+    candidates = connected_components(entries.select("shingle", "node", "n_shingles", "profile").mapInArrow(_may_be_similar(percent), "a long, b long"))
 
     blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     one_each = sized.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))

@@ -87,7 +87,7 @@ def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     kinds = "doc_id long, text_key long, unit long, start int, end int"
     units = written(docs.where("doc_id is not null and text is not null").mapInArrow(_units(min_words), kinds), "units")
     place = F.struct("doc_id", "start", "text_key")
-    repeated = units.groupBy("unit").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where("kept <> last").drop("last")
+    repeated = units.groupBy("unit").agg(F.min(place).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
     later = units.join(repeated, "unit").where(place != F.col("kept"))
     span = F.struct("start", "end", F.col("kept.doc_id").alias("kept_in"))
     spans = written(later.groupBy("doc_id", "text_key").agg(F.array_sort(F.collect_set(span)).alias("removed")), "spans")

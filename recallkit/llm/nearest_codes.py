@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from recallkit.llm.tables import written
 
 BITS = 64
+#: Codes that a task indexes at a time, and distinct queries that are searched at a time.
+INDEXED_CODES = 1 << 20
+QUERIES = 1 << 20
 
 
 def _encode(dimensions: int, seed: int):
@@ -47,57 +50,98 @@ def binary_codes(vectors: DataFrame, seed: int = 5) -> DataFrame:
     return usable.where(F.size("embedding") == dimensions).mapInArrow(_encode(dimensions, seed), "vec_id long, code long")
 
 
-def _first(rows: DataFrame, group: str, order: list[str], n: int) -> DataFrame:
-    """The first `n` rows of each group; each task cuts its own rows down before the shuffle."""
-    return rows.withColumn("_n", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(f"_n <= {n}").drop("_n")
+class CodeIndex:
+    """Segment tables over some codes, each with its rows in order of their id."""
+
+    def __init__(self, ids: np.ndarray, codes: np.ndarray, wanted: int):
+        order = np.lexsort((ids, codes))
+        ids, codes = ids[order], codes[order]
+        first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+        self.ids, self.first, self.codes = ids, first, codes[first]
+        self.counts = np.minimum(np.diff(np.r_[first, len(codes)]), wanted)  # more rows of a code are never needed
+        self.segments = max(4, round(BITS / max(4.0, log2(1 + len(self.codes)))))
+        self.bounds = [BITS * s // self.segments for s in range(self.segments + 1)]
+        self.tables = []
+        for s in range(self.segments):
+            values = self.segment(self.codes, s)
+            by_value = np.argsort(values, kind="stable")
+            width = self.bounds[s + 1] - self.bounds[s]
+            self.tables.append((by_value, np.searchsorted(values[by_value], np.arange((1 << width) + 1))))
+
+    def segment(self, codes: np.ndarray, s: int) -> np.ndarray:
+        width = self.bounds[s + 1] - self.bounds[s]
+        return ((codes >> np.uint64(self.bounds[s])) & np.uint64((1 << width) - 1)).astype(np.int64)
+
+    def nearest(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(number of the query, id, distance) of the rows nearest to each query: the
+        first `wanted` by (distance, id), and maybe more."""
+        n = len(self.codes)
+        pairs, active = np.zeros(0, np.int64), np.arange(len(queries))
+        for radius in range(max(np.diff(self.bounds)) + 1):
+            met = [pairs]
+            for s, (by_value, starts) in enumerate(self.tables):
+                flips = np.array([sum(1 << x for x in bits) for bits in combinations(range(self.bounds[s + 1] - self.bounds[s]), radius)], np.int64)
+                probes = (self.segment(queries[active], s)[:, None] ^ flips).ravel()
+                sizes = starts[probes + 1] - starts[probes]
+                inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                met.append(np.repeat(np.repeat(active, len(flips)), sizes) * n + by_value[np.repeat(starts[probes], sizes) + inside])
+            pairs = np.unique(np.concatenate(met))
+            query, code = np.divmod(pairs, n)
+            distance = np.bitwise_count(queries[query] ^ self.codes[code]).astype(np.int64)
+            # A code not yet found differs by more than `radius` bits in every segment.
+            known = distance < self.segments * (radius + 1)
+            rows = np.bincount(query[known], weights=self.counts[code[known]], minlength=len(queries))
+            active = np.flatnonzero(rows < wanted)
+            if not len(active):
+                break
+        order = np.lexsort((self.ids[self.first[code]], distance, query))
+        query, code, distance = query[order], code[order], distance[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        query, code, distance = (x[place < wanted] for x in (query, code, distance))
+        sizes = self.counts[code]
+        inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return np.repeat(query, sizes), self.ids[np.repeat(self.first[code], sizes) + inside], np.repeat(distance, sizes)
+
+
+def _search(queries: np.ndarray, wanted: int):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in (*batches, None):
+            if batch is not None and batch.num_rows:
+                held.append(batch)
+                n += batch.num_rows
+            if held and (batch is None or n >= INDEXED_CODES):
+                rows = pa.Table.from_batches(held)
+                index = CodeIndex(rows["vec_id"].to_numpy(), rows["code"].to_numpy().view(np.uint64), wanted)
+                for at in range(0, len(queries), 32):
+                    some = queries[at : at + 32]
+                    query, ids, distance = index.nearest(some.view(np.uint64), wanted)
+                    yield pa.record_batch([pa.array(some[query]), pa.array(ids), pa.array(distance.astype(np.int32))], ["query", "vec_id", "distance"])
+                held, n = [], 0
+
+    return run
 
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, distance): the `k` rows of `codes` nearest to each row
     of `queries` (both vec_id and code), the smaller id first at equal distance.
 
-    A row isn't its own neighbour. If there are fewer than `k` others, all are
-    returned. Equal codes are searched and stored once. Rows that repeat an id with
-    the same code count once.
+    Each task indexes its own codes and searches them for all queries, in blocks
+    of a fixed number of queries; the best of all tasks are the result. A row isn't its
+    own neighbour. If there are fewer than `k` others, all are returned. Rows that
+    repeat an id with the same code count once.
     """
     wanted = k + 1  # the query itself may be among them
     codes = written(codes.select("vec_id", "code").distinct(), "codes")
-    kept = _first(codes, "code", ["vec_id"], wanted)
-    groups = written(kept.groupBy("code").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "groups")
-    segments = max(1, round(BITS / max(8.0, log2(1 + groups.count()))))
-    bounds = [BITS * s // segments for s in range(segments + 1)]
-
-    def value(code: str, s: int):
-        width = bounds[s + 1] - bounds[s]
-        shifted = F.shiftrightunsigned(F.col(code), bounds[s])
-        return shifted.bitwiseAND((1 << width) - 1) if width < 64 else shifted
-
-    def by_segment(rows: DataFrame, code: str, radius: int) -> DataFrame:
-        """A row for each segment and each value `radius` bits away from the code's own."""
-        parts = []
-        for s in range(segments):
-            flips = [sum(1 << b for b in bits) for bits in combinations(range(bounds[s + 1] - bounds[s]), radius)]
-            if flips:
-                around = F.transform(F.array(*map(F.lit, flips)).cast("array<long>"), lambda x: x.bitwiseXOR(value(code, s)))
-                parts.append(rows.select("*", F.lit(s).alias("segment"), F.explode(around).alias("value")))
-        return reduce(DataFrame.unionByName, parts)
-
-    index = written(by_segment(groups, "code", 0), "index")
     searches = written(queries.select(F.col("code").alias("query")).distinct(), "searches")
-    active, found = searches, None
-    for radius in range(max(b - a for a, b in zip(bounds, bounds[1:])) + 1):
-        met = by_segment(active, "query", radius).join(index, ["segment", "value"])
-        met = met.select("query", "code", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "ids")
-        every = met if found is None else met.unionByName(found)
-        every = every.dropDuplicates(["query", "code"]).withColumn("least", F.col("ids")[0])
-        found = written(_first(every, "query", ["distance", "least"], wanted).drop("least"), "found")
-        # A code not yet found differs by more than `radius` bits in every segment.
-        near = found.where(F.col("distance") < segments * (radius + 1)).groupBy("query").agg(F.sum(F.size("ids")).alias("n"))
-        active = written(searches.join(near.where(F.col("n") >= wanted), "query", "left_anti"), "active")
-        if active.isEmpty():
-            break
-    ids = found.select("query", "distance", F.explode("ids").alias("vec_id"))
-    pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).distinct().join(_first(ids, "query", ["distance", "vec_id"], wanted), "query")
+    blocks = max(1, -(-searches.count() // QUERIES))
+    found = []
+    for block in range(blocks):
+        some = searches.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toPandas()["query"].to_numpy(np.int64)
+        found.append(codes.mapInArrow(_search(some, wanted), "query long, vec_id long, distance int"))
+    nearest = Window.partitionBy("query").orderBy("distance", "vec_id")
+    best = reduce(DataFrame.unionByName, found).withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= wanted).drop("n")
+    pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).distinct().join(best, "query")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return pairs.where("query_id <> vec_id").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 

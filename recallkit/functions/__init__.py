@@ -3,7 +3,6 @@
 from recallkit.functions.columns import (
     blank_to_null,
     classify_text,
-    conform_string,
     count_missing,
     days_between,
     format_date,
@@ -23,7 +22,6 @@ __all__ = [
     "blank_to_null",
     "chi2_upper_tail",
     "classify_text",
-    "conform_string",
     "count_missing",
     "days_between",
     "format_date",

@@ -27,15 +27,6 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.when(trimmed != F.lit(""), trimmed)
 
 
-def conform_string(c: ColumnOrName, width: int | None = None) -> Column:
-    """Give a string column its declared width: cut to `width` characters when
-    given, right-trim, and turn empty into null."""
-    col = _col(c)
-    if width is not None:
-        col = F.substring(col, 1, width)
-    return blank_to_null(col)
-
-
 def year_prefix(c: ColumnOrName) -> Column:
     """The first four characters of a raw yyyyMMdd date, as text."""
     return F.substring(_col(c), 1, 4)
@@ -96,11 +87,11 @@ def classify_text(
     """Label text by the first case-insensitive regular expression found in it.
 
     One blank is appended before matching, so a pattern ending in whitespace
-    matches at the end of the text. Null text stays null."""
+    matches at the end of the text. A dot also matches a line break. Null text stays null."""
     padded = F.concat(_col(c), F.lit(" "))
     expr = None
     for label, pattern in rules:
-        cond = padded.rlike(f"(?i){pattern}")
+        cond = padded.rlike(f"(?is){pattern}")
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     expr = F.lit(default) if expr is None else expr.otherwise(F.lit(default))
     return F.when(_col(c).isNotNull(), expr)

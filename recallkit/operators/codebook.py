@@ -156,32 +156,24 @@ def codebook(
     level_cols = [f for f in fields if kinds[f.name] != "Date"]
     levels = None
     if level_cols:
-        stacked = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(f.name).alias("variable"), F.col(f.name).cast("string").alias("value"))
-                        for f in level_cols
-                    ]
-                )
-            ).alias("_s")
-        ).select("_s.variable", "_s.value")
-        counts = stacked.groupBy("variable", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-        # The value counts hold every distinct value of every column, so they
-        # are the one large shuffle of the codebook. They feed the level rows,
-        # the ID rows and the range filter; written once to the shared folder
-        # and read back, they are computed once and cut the lineage.
-        spark = df.sparkSession
-        counts_path = scratch_path(spark, "codebook-counts")
-        write_table(counts, counts_path)
-        counts = read_table(spark, counts_path)
+        # Long values are counted by their digest, so no long text is shuffled. What
+        # comes back is one row per column.
+        stacked = _stacked(df, [f.name for f in level_cols])
+        digest = F.when(F.length("value") > 32, F.sha2("value", 256)).otherwise(F.col("value"))
+        counts = stacked.groupBy("variable", digest.alias("value")).agg(F.count("*").alias("n"))
         per_var = counts.groupBy("variable").agg(
             F.count("value").cast("bigint").alias("distinct"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("nonnull"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("nulls"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nonnull"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         )
-        # One row per profiled column: its size is bounded by the schema.
-        levels = counts.join(F.broadcast(per_var), "variable", "inner")
+        counts_path = scratch_path(df.sparkSession, "codebook-counts")
+        write_table(per_var, counts_path)
+        per_var = read_table(df.sparkSession, counts_path)
+        few = [
+            r.variable for r in per_var.collect() if r.distinct < max_levels or (r.distinct == max_levels and kinds[r.variable] != "Numeric")
+        ]
+        listed = _stacked(df, few).groupBy("variable", "value").agg(F.count("*").cast("bigint").alias("n"))
+        levels = listed.join(F.broadcast(per_var), "variable", "inner")
 
     meta = F.create_map(
         *[x for f in fields for x in (F.lit(f.name), F.struct(F.lit(position[f.name]).alias("position"),
@@ -206,8 +198,7 @@ def codebook(
         parts.append(ranges)
     if levels is not None:
         is_num = F.col("variable").isin(numeric_names) if numeric_names else F.lit(False)
-        listed = F.when(is_num, F.col("distinct") < max_levels).otherwise(F.col("distinct") <= max_levels)
-        level_rows = levels.where(listed).select(
+        level_rows = levels.select(
             "variable",
             "n",
             "value",
@@ -215,9 +206,7 @@ def codebook(
             F.lit(None).cast("string").alias("summary"),
         )
         id_rows = (
-            levels.where(~is_num & (F.col("distinct") > max_levels))
-            .select("variable", "distinct", "nonnull", "nulls")
-            .distinct()
+            per_var.where(~is_num & (F.col("distinct") > max_levels))
             .select(
                 "variable",
                 F.col("nonnull").alias("n"),
@@ -236,6 +225,8 @@ def codebook(
     for p in parts[1:]:
         out = out.unionByName(p)
     info = meta[F.col("variable")]
+    number = F.when(info["kind"] == "Numeric", F.col("value").try_cast("double"))
+    out = out.orderBy(info["position"], F.col("value").isNotNull(), number.asc_nulls_first(), "value")
     return out.select(
         info["position"].cast("int").alias("position"),
         "variable",
@@ -248,6 +239,14 @@ def codebook(
     )
 
 
+def _stacked(df: DataFrame, names: list[str]) -> DataFrame:
+    """(variable, value) for each of the columns `names` of each row, as text."""
+    if not names:
+        return df.sparkSession.createDataFrame([], "variable string, value string")
+    pairs = [F.struct(F.lit(name).alias("variable"), F.col(name).cast("string").alias("value")) for name in names]
+    return df.select(F.inline(F.array(*pairs)))
+
+
 def table_contents(df: DataFrame) -> DataFrame:
     """One row per column in name order: position, variable, Spark type name,
     kind, label and the table's row count."""

@@ -1,49 +1,13 @@
-"""Small row operators: projection helpers, stacking, sorting and previews."""
+"""The first rows of a table in a given order."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop columns (unused fields, helper columns)."""
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns; labels in the field metadata are kept."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def filter_not_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows where every one of `cols` is present (not null)."""
-    return df.dropna(how="any", subset=list(cols))
-
-
-def union_batches(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Stack batches by column name, keeping duplicates; a column absent from
-    a batch is null there."""
-    if not dfs:
-        raise ValueError("union_batches needs at least one DataFrame")
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct combinations of `cols`; nulls equal nulls."""
-    return df.select(*cols).distinct()
-
-
-def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ascending sort, nulls first (a range-partitioned global sort)."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-
-
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first n rows by `order_by`, numbered from 1 as `position`
     (a top-n per partition, then one merge)."""

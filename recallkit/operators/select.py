@@ -8,28 +8,20 @@ pushes toward the Parquet scan where it can.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recallkit import presets
-from recallkit.functions import conform_string, matches_any_like, parse_date
+from recallkit.functions import blank_to_null, matches_any_like, parse_date
 
 
-def conform_strings(
-    df: DataFrame, cols: Sequence[str], widths: Mapping[str, int] | None = None
-) -> DataFrame:
-    """Right-trim the string columns (cut to their width when given); empty
-    and all-blank values become null. Other columns pass unchanged."""
-    widths = widths or {}
+def conform_strings(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Right-trim the string columns; empty and all-blank values become null.
+    Other columns pass unchanged."""
     targets = set(cols)
-    return df.select(
-        *[
-            conform_string(F.col(c), widths.get(c)).alias(c) if c in targets else F.col(c)
-            for c in df.columns
-        ]
-    )
+    return df.select(*[blank_to_null(F.col(c)).alias(c) if c in targets else F.col(c) for c in df.columns])
 
 
 def filter_status(df: DataFrame, status: str = presets.TARGET_STATUS, col: str = "status") -> DataFrame:

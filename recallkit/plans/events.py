@@ -31,7 +31,7 @@ from recallkit.sources.json_pages import (
     unparseable_bodies,
     unparseable_parsed_pages,
 )
-from recallkit.sources.tables import label_columns, read_table, write_table
+from recallkit.sources.tables import label_columns, read_table, table_version, write_table
 
 # Survivor order over selected rows, where the batch is carried as `ds`.
 SELECTED_ORDER = ["ds"] + presets.SURVIVOR_ORDER[1:]
@@ -111,14 +111,7 @@ _LOCK = threading.Lock()
 
 
 def _input_signature(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sig = []
-    for name in names:
-        p = jvm.org.apache.hadoop.fs.Path(feed.table_path(root, name))
-        st = p.getFileSystem(conf).getFileStatus(p)
-        sig.append((name, int(st.getModificationTime()), int(st.getLen())))
-    return tuple(sig)
+    return tuple((name, *table_version(spark, feed.table_path(root, name))) for name in names)
 
 
 def _written_once(spark: SparkSession, root: str, kind: str, names: tuple[str, ...], build) -> DataFrame:
@@ -154,12 +147,9 @@ def event_table_all_sources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def selected_table(spark: SparkSession, root: str) -> DataFrame:
-    """The selected, trimmed product records (with page, position and window),
-    written once per application so that audits of the selection read them
-    instead of re-running it over the raw records."""
-    return _written_once(
-        spark, root, "selected", (feed.RECORDS, feed.WINDOWS), lambda: event_build(spark, root).selected
-    )
+    """The selected, trimmed product records (with page, position and window). Each
+    audit reads from the stored records only the columns that it uses."""
+    return event_build(spark, root).selected
 
 
 def complete_rows(selected: DataFrame) -> DataFrame:
@@ -188,8 +178,11 @@ def select_records(spark: SparkSession, root: str) -> DataFrame:
     return select_window_records(feed.read_records(spark, root), feed.read_windows(spark, root))
 
 
-def parse_page_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """Flat product records from the JSON page bodies, with page and position."""
+def parse_page_bodies(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Flat product records from the JSON page bodies, with page and position.
+    Bodies that are not valid JSON are written to the quarantine under `out_dir`."""
+    out_dir = out_dir or scratch_path(spark, "parsed-bodies")
+    write_table(unparseable_pages(spark, root), f"{out_dir.rstrip('/')}/quarantine")
     return flatten_page_bodies(feed.read_page_bodies(spark, root))
 
 

@@ -11,7 +11,7 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallkit.operators.clean import split_complete, with_date_parts
@@ -20,51 +20,45 @@ from recallkit.plans import store as st
 from recallkit.plans.events import REJECT_COLUMNS, event_build
 from recallkit.session import scratch_path
 from recallkit.sources import feed
-from recallkit.sources.json_pages import flatten_parsed_pages, parse_pages, unparseable_parsed_pages
-from recallkit.sources.tables import append_table, is_committed, read_table, write_table
+from recallkit.sources.json_pages import flatten_parsed_pages, is_parseable, parse_pages, unparseable_parsed_pages
+from recallkit.sources.tables import append_table, is_committed, read_table, table_version, write_table
 
 
-def _rejects_by_page(rejected: DataFrame) -> DataFrame:
-    """Reject rows tagged with the page that carried them."""
-    return with_date_parts(rejected).select(*REJECT_COLUMNS, F.col("page_id").cast("string").alias("unit"))
+def _one_delivery_per_page(pages: DataFrame) -> DataFrame:
+    """Of several deliveries of a page, a valid one if there is any, then the latest."""
+    order = [F.col("p.valid").desc(), F.col("fetched_at").desc_nulls_last(), F.col("length").desc_nulls_last(), F.xxhash64("p")]
+    first = F.row_number().over(Window.partitionBy("page_id").orderBy(*order))
+    return pages.withColumn("_n", first).where("_n = 1").drop("_n")
 
 
 def merge_pages(spark: SparkSession, store: str, bodies: DataFrame, windows: DataFrame) -> None:
     """Merge JSON page bodies into a stored event table.
 
-    Pages already in the store's ledger are skipped, so merging the same
-    pages twice changes nothing. Page records are selected and split exactly
-    as in a full build; complete rows compete with each event's stored
-    survivor by the survivor order; rejects land in one partition per page
-    (a repeat replaces, never doubles, them); unparseable bodies go to the
-    quarantine; the merged pages are then added to the ledger."""
+    Pages in the store's ledger are skipped, and of several deliveries of a page
+    one is taken, so a page that comes twice changes nothing. Page records
+    are selected and split exactly as in a full build; complete rows compete
+    with each event's stored survivor by the survivor order. Rejects and the
+    quarantine get one partition per merge, named after its pages, so that the
+    same merge run again replaces them. Only valid pages enter the ledger: a
+    damaged one is merged when it comes again whole."""
     done = st.merged_units(spark, store)
     if done is not None:
         bodies = bodies.join(done.select(F.col("unit").cast("bigint").alias("page_id")), "page_id", "left_anti")
     # Each body is parsed once and the parsed pages are staged; records,
     # quarantine and ledger all read the staged pages.
     staged_path = scratch_path(spark, "merge-pages")
-    parse_pages(bodies).write.mode("overwrite").parquet(staged_path)
+    _one_delivery_per_page(parse_pages(bodies)).write.parquet(staged_path)
     new_pages = spark.read.parquet(staged_path)
-    selected = select_window_records(flatten_parsed_pages(new_pages), windows)
-    complete, rejected = split_complete(selected)
+    count, mark = new_pages.agg(F.count("*"), F.bit_xor(F.xxhash64("page_id", "p.valid"))).first()
+    if not count:
+        return
+    unit = f"pages-{count}-{mark & (2**64 - 1):016x}"
+    complete, rejected = split_complete(select_window_records(flatten_parsed_pages(new_pages), windows))
     st.merge_survivor_rows(spark, store, complete)
-    (
-        _rejects_by_page(rejected)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("unit")
-        .parquet(st.rejects_path(store))
-    )
-    (
-        unparseable_parsed_pages(new_pages)
-        .withColumn("unit", F.col("page_id").cast("string"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("unit")
-        .parquet(f"{store.rstrip('/')}/quarantine")
-    )
-    append_table(new_pages.select(F.col("page_id").cast("string").alias("unit")), st.ledger_path(store))
+    st.replace_unit(with_date_parts(rejected).select(*REJECT_COLUMNS), unit, st.rejects_path(store))
+    st.replace_unit(unparseable_parsed_pages(new_pages), unit, f"{store.rstrip('/')}/quarantine")
+    valid = new_pages.where(is_parseable(F.col("p")))
+    append_table(valid.select(F.col("page_id").cast("string").alias("unit")), st.ledger_path(store))
 
 
 def merge_page_updates_into_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -118,13 +112,8 @@ def _latest_text(spark: SparkSession, folder: str, prefix: str) -> str | None:
 
 
 def _inputs(spark: SparkSession, root: str) -> dict:
-    names = [feed.RECORDS, feed.WINDOWS]
-    sig = {}
-    for name in names:
-        fs, p = _fs(spark, feed.table_path(root, name))
-        stat = fs.getFileStatus(p)
-        sig[name] = [str(p), int(stat.getModificationTime()), int(stat.getLen())]
-    return sig
+    paths = {name: feed.table_path(root, name) for name in (feed.RECORDS, feed.WINDOWS)}
+    return {name: [path, *table_version(spark, path)] for name, path in paths.items()}
 
 
 def resumable_build(spark: SparkSession, root: str, out_dir: str) -> dict:

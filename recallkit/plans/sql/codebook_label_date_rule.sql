@@ -31,29 +31,29 @@ pv AS (
 ),
 meta AS (
     SELECT * FROM (VALUES
-        (1, 'center_classification_date', 'date when recalled food product was classified', 'Character'),
-        (2, 'classification', 'relative degree of health hazard assigned by FDA: I (adverse), II (less adverse), III (unlikely adverse)', 'Character'),
-        (3, 'country', 'country of firm location', 'Character'),
+        (1, 'center_classification_date', 'date of the hazard classification', 'Character'),
+        (2, 'classification', 'hazard class, from I (most serious) to III', 'Character'),
+        (3, 'country', 'country of the firm', 'Character'),
         (4, 'date1', 'recall_initiation_date', 'Date'),
-        (5, 'date1year', 'year of recall initation date', 'Character'),
+        (5, 'date1year', 'year in which the recall began', 'Character'),
         (6, 'date4', 'recall_termination_date', 'Date'),
-        (7, 'days', 'number of days between initiation to termination dates', 'Date'),
-        (8, 'distribution_pattern', 'places in the U.S. where distributed', 'Character'),
-        (9, 'event_id', 'numerical tracking number assigned by FDA to a specific recall event', 'Character'),
-        (10, 'general_reason', 'general reason for recall', 'Character'),
-        (11, 'initial_firm_notification', 'method by which public were initially notified of recall', 'Character'),
-        (12, 'product_description', 'description of food product', 'Character'),
-        (13, 'product_quantity', 'amount of food product', 'Character'),
-        (14, 'product_type', 'type of recalled product', 'Character'),
-        (15, 'reason_for_recall', 'original reason', 'Character'),
-        (16, 'recall_initiation_date', 'date when recalled food product is first notified to public or consignees of a recall', 'Character'),
-        (17, 'recall_number', 'alphanumeric tracking number assigned by FDA  to a specific recalled product', 'Character'),
-        (18, 'recalling_firm', 'name of food firm', 'Character'),
-        (19, 'state', 'state of firm location', 'Character'),
-        (20, 'status', 'progress of recall', 'Character'),
-        (21, 'termination_date', 'date when recalled food product is terminated', 'Character'),
-        (22, 'usda_region', 'food business center region of firm', 'Character'),
-        (23, 'voluntary_mandated', 'status of whether recall was initated voluntarily by a firm or after being mandated by statutory recall authority, court order, or FDA', 'Character')
+        (7, 'days', 'days from start date to end date of the recall', 'Date'),
+        (8, 'distribution_pattern', 'where the product was sold', 'Character'),
+        (9, 'event_id', 'number of the recall event', 'Character'),
+        (10, 'general_reason', 'reason group, by keywords', 'Character'),
+        (11, 'initial_firm_notification', 'how the firm first told its customers', 'Character'),
+        (12, 'product_description', 'what the product is', 'Character'),
+        (13, 'product_quantity', 'how much of the product was recalled', 'Character'),
+        (14, 'product_type', 'kind of product', 'Character'),
+        (15, 'reason_for_recall', 'why the product was recalled, in the firm''s words', 'Character'),
+        (16, 'recall_initiation_date', 'date on which the recall began, as delivered', 'Character'),
+        (17, 'recall_number', 'number of the product record', 'Character'),
+        (18, 'recalling_firm', 'firm that recalls the product', 'Character'),
+        (19, 'state', 'state or province of the firm', 'Character'),
+        (20, 'status', 'state of the recall', 'Character'),
+        (21, 'termination_date', 'date on which the recall ended, as delivered', 'Character'),
+        (22, 'usda_region', 'USDA region of the firm''s state', 'Character'),
+        (23, 'voluntary_mandated', 'who started the recall', 'Character')
     ) t(position, variable, label, kind)
 ),
 rows AS (

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recallkit import presets
 from recallkit.operators.clean import derive_event_columns, first_per_key
@@ -107,9 +108,21 @@ def derived_with_keys(survivor_rows: DataFrame) -> DataFrame:
     return derive_event_columns(survivor_rows, keep=KEY_COLUMNS)
 
 
+def stored_schema(spark: SparkSession) -> T.StructType:
+    """The schema of stored events, from the rules that derive them, so that an
+    empty store can be read too."""
+    text = [f"{c} string" for c in presets.RECORD_FIELDS]
+    records = spark.createDataFrame([], ", ".join([*text, "ds string", "page_id bigint", "ordinal_results int"]))
+    rows = derived_with_keys(records).withColumn("bucket", F.lit(0))
+    return label_columns(rows, presets.EVENT_LABELS, presets.EVENT_FORMATS).schema
+
+
 def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
-    """All stored rows with keys and bucket."""
-    return spark.read.parquet(events_path(store))
+    """All stored rows with keys and bucket; none if nothing was stored yet."""
+    schema = stored_schema(spark)
+    if not path_exists(spark, events_path(store)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(events_path(store))
 
 
 def read_events(spark: SparkSession, store: str) -> DataFrame:
@@ -178,15 +191,15 @@ def merged_units(spark: SparkSession, store: str) -> DataFrame | None:
     return read_table(spark, ledger_path(store))
 
 
-def append_rejects_once(spark: SparkSession, store: str, rejected: DataFrame, unit: str) -> None:
-    """Write the rejects of one source unit into its own partition: a repeat
-    of the same unit replaces, never doubles, them."""
+def replace_unit(rows: DataFrame, unit: str, path: str) -> None:
+    """Write the rows of one merge into its own partition of the table at `path`:
+    the same merge run again replaces, never doubles, them."""
     (
-        rejected.withColumn("unit", F.lit(unit))
+        rows.withColumn("unit", F.lit(unit))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("unit")
-        .parquet(rejects_path(store))
+        .parquet(path)
     )
 
 

@@ -38,14 +38,24 @@ PAGE_KEYS_SCHEMA = T.StructType(
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
+def is_json(body: Column) -> Column:
+    """Whether the text is one JSON document and nothing else: as the only element
+    of an array, it must parse into an array of one element."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    return F.coalesce(F.size(parsed) == 1, F.lit(False))
+
+
 def parse_body(body: Column, schema: T.StructType = PAGE_SCHEMA) -> Column:
-    """Parse a body column into `schema`; pretty printing does not matter."""
-    return F.from_json(body, schema, _JSON_OPTIONS)
+    """(valid, results) of a body: whether it is a JSON document, and its records.
+    A valid document without a list of results, such as an error object, has none."""
+    results = F.when(is_json(body) & body.rlike(r"^\s*\{"), F.from_json(body, schema, _JSON_OPTIONS)["results"])
+    return F.struct(is_json(body).alias("valid"), results.alias("results"))
 
 
 def is_parseable(parsed: Column) -> Column:
-    """True when the parsed body was a valid JSON document."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """Whether the parsed body was a valid JSON document."""
+    return parsed["valid"]
 
 
 def flatten_page_bodies(bodies: DataFrame, body_col: str = "body") -> DataFrame:
@@ -139,7 +149,3 @@ def flatten_results(pages: DataFrame, keep: list[str] | None = None) -> DataFram
         (F.col("_pos") + 1).cast("int").alias("ordinal_results"),
     )
 
-
-def tag_source(df: DataFrame, name: str, col: str = "ds") -> DataFrame:
-    """Add the name of the batch the rows came from."""
-    return df.withColumn(col, F.lit(name))

@@ -33,10 +33,6 @@ def label_columns(
     return df.select(*cols)
 
 
-def column_label(df: DataFrame, name: str) -> str | None:
-    return df.schema[name].metadata.get(LABEL)
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a table as Parquet, replacing any earlier version at `path`.
 
@@ -68,6 +64,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def table_version(spark: SparkSession, path: str) -> list[int]:
+    """Number of files of a table, their bytes, and a hash over each file's path, size
+    and time, so that a change in any of them shows. Spark lists the files in parallel."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    row = files.agg(
+        F.count("*"), F.coalesce(F.sum("length"), F.lit(0)), F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0))
+    ).first()
+    return [int(x) for x in row]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a persisted table; labels come back in the schema metadata."""
     return spark.read.parquet(path)

@@ -45,16 +45,23 @@ BODY_STREAM_SCHEMA = T.StructType(
 )
 
 
-def _folder_bytes(spark: SparkSession, folder: str, file_glob: str | None) -> int:
-    """Bytes under the entries of `folder` matching `file_glob` (all entries
-    when None), files or folders, from the file system's content summary:
-    one call per matching entry rather than one per file."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_glob or '*'}")
-    statuses = fs.globStatus(pattern) or []
-    return sum(int(fs.getContentSummary(s.getPath()).getLength()) for s in statuses)
+#: Bytes of files that one micro-batch takes at most, so that a long backlog comes in parts.
+BYTES_PER_TRIGGER = 64 * 1024**3
+
+YEAR_REASON_SCHEMA = "date1year string, general_reason string, n bigint, bucket int"
+
+
+def _bytes_under(spark: SparkSession, path: str) -> int:
+    """Bytes of a file, or of all files in a folder, from the file system's summary."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
+
+
+def _file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
+    """The Parquet files of `source`, a file or a folder with any folders inside."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    limit = ("maxFilesPerTrigger", str(max_files)) if max_files else ("maxBytesPerTrigger", str(BYTES_PER_TRIGGER))
+    return reader.option(*limit).parquet(source)
 
 
 def counts_path(store: str) -> str:
@@ -85,14 +92,7 @@ def record_batch_writer(store: str, windows: DataFrame, keep_counts: bool = Fals
         try:
             selected = select_window_records(batch, windows)
             complete, rejected = split_complete(selected)
-            (
-                with_date_parts(rejected)
-                .select(*REJECT_COLUMNS, F.lit(f"epoch-{epoch_id}").alias("unit"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("unit")
-                .parquet(st.rejects_path(store))
-            )
+            st.replace_unit(with_date_parts(rejected).select(*REJECT_COLUMNS), f"epoch-{epoch_id}", st.rejects_path(store))
             touched = st.merge_survivor_rows(spark, store, complete)
             if keep_counts:
                 _refresh_counts(spark, store, touched)
@@ -110,21 +110,14 @@ def run_record_stream(
     buckets: int | None = None,
     keep_counts: bool = False,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
-    """Consume every record file now in the folder `source` (those matching
-    `file_glob`, if given) into the store, then stop. Run again with the same
+    """Consume every record file now at `source` into the store, then stop. Run again with the same
     store to pick up new files, or to resume after a failure. A new store
     gets `buckets` buckets, by default sized from the files now in `source`."""
     if buckets is None:
-        buckets = st.buckets_for_bytes(_folder_bytes(spark, source, file_glob))
+        buckets = st.buckets_for_bytes(_bytes_under(spark, source))
     st.ensure_store(spark, store, buckets)
-    reader = spark.readStream.schema(RECORD_STREAM_SCHEMA).option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = _file_stream(spark, source, RECORD_STREAM_SCHEMA, max_files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(record_batch_writer(store, windows, keep_counts))
         .option("checkpointLocation", f"{store.rstrip('/')}/_checkpoint_records")
@@ -140,16 +133,9 @@ def run_body_stream(
     windows: DataFrame,
     store: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
-    """Consume every JSON page-body file now in the folder `source` (those
-    matching `file_glob`, if given) into an existing store."""
-    reader = spark.readStream.schema(BODY_STREAM_SCHEMA).option("recursiveFileLookup", "true")
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
+    """Consume every JSON page-body file now at `source` into an existing store."""
+    stream = _file_stream(spark, source, BODY_STREAM_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         merge_pages(batch.sparkSession, store, batch, windows)
@@ -168,7 +154,7 @@ def stream_recall_events(spark: SparkSession, root: str, store: str | None = Non
     returns the stored table once every record has arrived."""
     store = store or scratch_path(spark, "stream-store")
     run_record_stream(
-        spark, root, feed.read_windows(spark, root), store, file_glob=f"{feed.RECORDS}.parquet"
+        spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store
     )
     return st.read_events(spark, store)
 
@@ -177,13 +163,15 @@ def stream_yearly_reason_counts(spark: SparkSession, root: str, store: str | Non
     """Events by start year and general reason, kept while records stream in."""
     store = store or scratch_path(spark, "stream-counts")
     run_record_stream(
-        spark, root, feed.read_windows(spark, root), store, keep_counts=True, file_glob=f"{feed.RECORDS}.parquet"
+        spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store, keep_counts=True
     )
     return read_year_reason_counts(spark, store)
 
 
 def read_year_reason_counts(spark: SparkSession, store: str) -> DataFrame:
-    counts = spark.read.parquet(counts_path(store))
+    if not st.path_exists(spark, counts_path(store)):
+        return spark.createDataFrame([], YEAR_REASON_SCHEMA).drop("bucket")
+    counts = spark.read.schema(YEAR_REASON_SCHEMA).parquet(counts_path(store))
     return counts.groupBy("date1year", "general_reason").agg(F.sum("n").cast("bigint").alias("n"))
 
 
@@ -193,6 +181,6 @@ def stream_page_bodies_into_events(spark: SparkSession, root: str, store: str |
     store = store or scratch_path(spark, "stream-pages")
     st.initialize(spark, event_build(spark, root), store)
     run_body_stream(
-        spark, root, feed.read_windows(spark, root), store, file_glob=f"{feed.PAGE_BODIES}.parquet"
+        spark, feed.table_path(root, feed.PAGE_BODIES), feed.read_windows(spark, root), store
     )
     return st.read_events(spark, store)

@@ -7,11 +7,11 @@ Parquet, so an analysis scans only the columns it uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallkit import presets
-from recallkit.functions import format_date
+from recallkit.functions import classify_text, format_date
 from recallkit.operators import approx, codebook as cb, distribution as dist, frequency as freq, geo, inference, rows
 from recallkit.plans.events import event_table
 from recallkit.sources import feed
@@ -398,3 +398,35 @@ def firm_recall_history(spark: SparkSession, root: str) -> DataFrame:
         F.col("first_period").alias("first_year"),
         F.col("last_period").alias("last_year"),
     )
+
+
+def country_map_response(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (country total, region, state, country, days) rows."""
+    e = event_table(spark, root).select("event_id", "usda_region", "state", "country", "days")
+    counted = geo.with_group_count(e, "event_id", "country")
+    return counted.select("count_event", "usda_region", "state", "country", "days").distinct()
+
+
+def firm_recall_history_merged(spark: SparkSession, root: str) -> DataFrame:
+    """The recalls of each firm by start year beside its totals, with firm names
+    merged that differ only in case or white space."""
+    name = F.trim(F.regexp_replace(F.lower("recalling_firm"), r"[ \t\r\n]+", " "))
+    events = event_table(spark, root).withColumn("firm", F.when(name != "", name))
+    hazardous = F.count_if(F.col("classification") == presets.MOST_HAZARDOUS_CLASS)
+    years = events.groupBy("firm", "date1year").agg(
+        F.count("*").alias("events"),
+        hazardous.alias("class_1_events"),
+        F.array_sort(F.collect_set("classification")).alias("classes"),
+        F.median("days").alias("median_days"),
+    )
+    firm = Window.partitionBy("firm")
+    return years.withColumn("total_events", F.sum("events").over(firm)).withColumn("total_class_1_events", F.sum("class_1_events").over(firm))
+
+
+def reason_rule_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Events by all the keyword rules that their reason meets, to see how far the
+    order of the rules decides the general reason."""
+    met = [F.when(classify_text("reason_for_recall", [rule]) == rule[0], rule[0]) for rule in presets.REASON_RULES]
+    rules = F.filter(F.array(*met), lambda label: label.isNotNull())
+    counts = event_table(spark, root).groupBy(rules.alias("rules")).agg(F.count("*").alias("events"))
+    return counts.select("rules", F.coalesce(F.get("rules", F.lit(0)), F.lit(presets.REASON_DEFAULT)).alias("general_reason"), "events")

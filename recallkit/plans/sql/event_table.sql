@@ -27,11 +27,11 @@ SELECT event_id, recall_number, status, recall_initiation_date, termination_date
             ELSE 'International' END AS usda_region,
        CAST(date_diff('day', d1, d4) AS BIGINT) AS days,
        CASE WHEN reason_for_recall IS NULL THEN NULL
-            WHEN regexp_matches(reason_for_recall || ' ', 'may|potential|...caution|risk|possible', 'i') THEN 'Precaution'
-            WHEN regexp_matches(reason_for_recall || ' ', 'sanita|wash|uncook|raw|gmp|pasteur|process|prepared', 'i') THEN 'Unprepared'
-            WHEN regexp_matches(reason_for_recall || ' ', 'lister|mon(ella|o)|hep\s|bacter|coli|spora|mold|yeast|bacillu|staph|pseudom|botu|pathog', 'i') THEN 'Microbe'
-            WHEN regexp_matches(reason_for_recall || ' ', 'declare|allerg|gluten|label|content|statement|list(ed|s|ing)', 'i') THEN 'Mislabelled'
-            WHEN regexp_matches(reason_for_recall || ' ', 'foreign|material|rock|object|metal|glass|plastic|fragment|icide|lead|arsenic|nsect', 'i') THEN 'Contaminant'
+            WHEN regexp_matches(reason_for_recall || ' ', 'may|potential|...caution|risk|possible', 'is') THEN 'Precaution'
+            WHEN regexp_matches(reason_for_recall || ' ', 'sanita|wash|uncook|raw|gmp|pasteur|process|prepared', 'is') THEN 'Unprepared'
+            WHEN regexp_matches(reason_for_recall || ' ', 'lister|mon(ella|o)|hep\s|bacter|coli|spora|mold|yeast|bacillu|staph|pseudom|botu|pathog', 'is') THEN 'Microbe'
+            WHEN regexp_matches(reason_for_recall || ' ', 'declare|allerg|gluten|label|content|statement|list(ed|s|ing)', 'is') THEN 'Mislabelled'
+            WHEN regexp_matches(reason_for_recall || ' ', 'foreign|material|rock|object|metal|glass|plastic|fragment|icide|lead|arsenic|nsect', 'is') THEN 'Contaminant'
             ELSE 'Other' END AS general_reason
 FROM (
     SELECT *, lower(voluntary_mandated) AS vm,

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recallkit.sources.tables import stored
+
 CNT = "_cnt"
 
 
@@ -180,7 +182,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
 def box_outliers(df: DataFrame, value: str, by: Sequence[str], fences: DataFrame) -> DataFrame:
     """Rows whose value lies strictly outside their group's fences."""
-    f = fences.select(*by, "lower_fence", "upper_fence")
+    f = stored(fences.select(*by, "lower_fence", "upper_fence"))
     kept = df.where(F.col(value).isNotNull())
     for b in by:
         kept = kept.where(F.col(b).isNotNull())
@@ -246,10 +248,10 @@ def date_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def with_group_median(df: DataFrame, value: str, by: Sequence[str], out: str = "group_median") -> DataFrame:
     """Every row with the median of `value` over its group (null keys form a
     group of their own). The medians come from value counts and are joined
-    back null-safely; the per-group table is as small as the number of
-    groups, so adaptive execution broadcasts it and detail rows never shuffle."""
+    back null-safely; the per-group table is stored first, so that Spark
+    broadcasts it and detail rows aren't shuffled."""
     by = list(by)
-    med = group_medians(df, value, by).select(*[F.col(b).alias(f"_g_{b}") for b in by], F.col("median").alias(out))
+    med = stored(group_medians(df, value, by).select(*[F.col(b).alias(f"_g_{b}") for b in by], F.col("median").alias(out)))
     cond = None
     for b in by:
         term = df[b].eqNullSafe(med[f"_g_{b}"])

@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recallkit.sources.tables import stored
+
 
 def with_group_count(df: DataFrame, count_of: str, by: str, out: str = "count_event") -> DataFrame:
     """Every row with the number of non-null `count_of` values in its group of
     `by` (null is a group of its own). Aggregate, then join back null-safely."""
-    counts = df.groupBy(by).agg(F.count(count_of).cast("bigint").alias(out)).withColumnRenamed(by, "_g")
+    counts = stored(df.groupBy(by).agg(F.count(count_of).cast("bigint").alias(out)).withColumnRenamed(by, "_g"))
     return df.join(counts, df[by].eqNullSafe(counts["_g"]), "left").drop("_g")
 
 

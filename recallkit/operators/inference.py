@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from recallkit.functions import binomial_two_sided_half, chi2_upper_tail, t_two_sided
 from recallkit.operators.distribution import CNT, midranks_of_values, value_counts
+from recallkit.sources.tables import stored
 
 # Largest sample for which the signed-rank p-value is exact; above it a t
 # approximation is used.
@@ -27,7 +28,7 @@ def midranks(df: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
     The rank table has one row per distinct value; it is joined back to the
     rows on the value (Spark's adaptive execution broadcasts it when small
     and splits skewed values when not)."""
-    ranks = midranks_of_values(value_counts(df.where(F.col(value).isNotNull()), value), value)
+    ranks = stored(midranks_of_values(value_counts(df.where(F.col(value).isNotNull()), value), value))
     return df.where(F.col(value).isNotNull()).select(*keep, value).join(ranks.select(value, "midrank"), value, "inner").select(
         *keep, value, "midrank"
     )

@@ -11,6 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recallkit.session import scratch_path
+
 LABEL = "label"
 FORMAT = "format"
 
@@ -45,6 +47,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """A small table written to the shared folder and read back. Spark then knows its
+    size, and broadcasts it in a join without shuffling the other side first."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from recallkit.functions import classify_text
+from recallkit.operators.distribution import with_group_median
+from recallkit.operators.geo import with_group_count
+from recallkit.operators.inference import midranks
 from recallkit.plans import incremental
 from recallkit.plans import store as st
 from recallkit.plans.events import event_build
@@ -65,3 +68,15 @@ def test_only_whole_json_documents_are_valid(spark):
 def test_reason_rules_see_across_line_breaks(spark):
     df = spark.createDataFrame([("ab\ncaution",), ("abc caution",)], "reason string")
     assert len({r[0] for r in df.select(classify_text("reason")).collect()} - {"Other"}) == 1
+
+
+def test_group_joins_do_not_shuffle_detail_rows(spark):
+    df = spark.range(2_000_000).select(F.col("id"), (F.col("id") % 7).cast("string").alias("g"), (F.col("id") % 90).alias("v"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        for joined in (with_group_median(df, "v", ["g"]), with_group_count(df, "id", "g"), midranks(df, "v", ["id"])):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

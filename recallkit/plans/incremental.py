@@ -8,20 +8,19 @@
 from __future__ import annotations
 
 import json
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recallkit.operators.clean import split_complete, with_date_parts
+from recallkit.operators.clean import split_complete
 from recallkit.operators.select import select_window_records
 from recallkit.plans import store as st
-from recallkit.plans.events import REJECT_COLUMNS, event_build
+from recallkit.plans.events import event_build, reject_table
 from recallkit.session import scratch_path
 from recallkit.sources import feed
 from recallkit.sources.json_pages import flatten_parsed_pages, is_parseable, parse_pages, unparseable_parsed_pages
-from recallkit.sources.tables import append_table, is_committed, read_table, table_version, write_table
+from recallkit.sources.tables import is_committed, latest_text, publish_text, read_table, table_version, write_table
 
 
 def _one_delivery_per_page(pages: DataFrame) -> DataFrame:
@@ -31,34 +30,35 @@ def _one_delivery_per_page(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_n", first).where("_n = 1").drop("_n")
 
 
-def merge_pages(spark: SparkSession, store: str, bodies: DataFrame, windows: DataFrame) -> None:
+def merge_pages(spark: SparkSession, store: str, bodies: DataFrame, windows: DataFrame, merge: str | None = None) -> None:
     """Merge JSON page bodies into a stored event table.
 
-    Pages in the store's ledger are skipped, and of several deliveries of a page
-    one is taken, so a page that comes twice changes nothing. Page records
-    are selected and split exactly as in a full build; complete rows compete
-    with each event's stored survivor by the survivor order. Rejects and the
-    quarantine get one partition per merge, named after its pages, so that the
-    same merge run again replaces them. Only valid pages enter the ledger: a
-    damaged one is merged when it comes again whole."""
-    done = st.merged_units(spark, store)
+    Pages merged before are skipped, and of several deliveries of a page one is
+    taken, so a page that comes twice changes nothing. Page records are selected
+    and split exactly as in a full build; complete rows compete with each event's
+    stored survivor by the survivor order. The merge is named `merge`, or after its
+    pages: the same merge run again changes nothing. Only valid pages count as
+    merged: a damaged one is merged when it comes again whole."""
+    if merge and st.is_merged(spark, store, merge):
+        return
+    done = st.read_beside(spark, store, "pages", merges="pages-")
     if done is not None:
-        bodies = bodies.join(done.select(F.col("unit").cast("bigint").alias("page_id")), "page_id", "left_anti")
+        bodies = bodies.join(done.select("page_id"), "page_id", "left_anti")
     # Each body is parsed once and the parsed pages are staged; records,
-    # quarantine and ledger all read the staged pages.
+    # quarantine and the list of merged pages all read the staged pages.
     staged_path = scratch_path(spark, "merge-pages")
     _one_delivery_per_page(parse_pages(bodies)).write.parquet(staged_path)
     new_pages = spark.read.parquet(staged_path)
     count, mark = new_pages.agg(F.count("*"), F.bit_xor(F.xxhash64("page_id", "p.valid"))).first()
     if not count:
         return
-    unit = f"pages-{count}-{mark & (2**64 - 1):016x}"
     complete, rejected = split_complete(select_window_records(flatten_parsed_pages(new_pages), windows))
-    st.merge_survivor_rows(spark, store, complete)
-    st.replace_unit(with_date_parts(rejected).select(*REJECT_COLUMNS), unit, st.rejects_path(store))
-    st.replace_unit(unparseable_parsed_pages(new_pages), unit, f"{store.rstrip('/')}/quarantine")
-    valid = new_pages.where(is_parseable(F.col("p")))
-    append_table(valid.select(F.col("page_id").cast("string").alias("unit")), st.ledger_path(store))
+    beside = {
+        "rejects": reject_table(rejected),
+        "quarantine": unparseable_parsed_pages(new_pages),
+        "pages": new_pages.where(is_parseable(F.col("p"))).select("page_id"),
+    }
+    st.merge_survivor_rows(spark, store, merge or f"pages-{count}-{mark & (2**64 - 1):016x}", complete, beside)
 
 
 def merge_page_updates_into_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -76,41 +76,6 @@ MANIFEST = "_MANIFEST"
 COMMITTED = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _publish_text(spark: SparkSession, folder: str, prefix: str, text: str) -> None:
-    """Publish a small file as a new version `<prefix>.<sequence>`: written
-    beside it first, then renamed into place, so a reader sees it whole or
-    not at all. Earlier versions stay; the newest name wins."""
-    jvm = spark.sparkContext._jvm
-    name = f"{prefix}.{time.time_ns():020d}"
-    fs, target = _fs(spark, f"{folder}/{name}")
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if not fs.rename(tmp, target):
-        raise RuntimeError(f"could not publish {folder}/{name}")
-
-
-def _latest_text(spark: SparkSession, folder: str, prefix: str) -> str | None:
-    """The content of the newest published version of `prefix`, or None."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, folder)
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}.*")) or []
-    names = sorted(str(s.getPath().getName()) for s in statuses)
-    if not names:
-        return None
-    stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}"))
-    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    stream.close()
-    return str(text)
-
-
 def _inputs(spark: SparkSession, root: str) -> dict:
     paths = {name: feed.table_path(root, name) for name in (feed.RECORDS, feed.WINDOWS)}
     return {name: [path, *table_version(spark, path)] for name, path in paths.items()}
@@ -129,11 +94,11 @@ def resumable_build(spark: SparkSession, root: str, out_dir: str) -> dict:
     committed paths."""
     out_dir = out_dir.rstrip("/")
     inputs = _inputs(spark, root)
-    manifest = _latest_text(spark, out_dir, MANIFEST)
+    manifest = latest_text(spark, out_dir, MANIFEST)
     state = json.loads(manifest) if manifest else None
     if not state or state.get("inputs") != inputs:
         state = {"inputs": inputs, "attempt": uuid.uuid4().hex}
-        _publish_text(spark, out_dir, MANIFEST, json.dumps(state, sort_keys=True))
+        publish_text(spark, out_dir, MANIFEST, json.dumps(state, sort_keys=True))
     attempt = f"{out_dir}/attempts/{state['attempt']}"
     build = event_build(spark, root)
     paths = {"events": f"{attempt}/events", "rejects": f"{attempt}/rejects"}
@@ -141,13 +106,13 @@ def resumable_build(spark: SparkSession, root: str, out_dir: str) -> dict:
         write_table(build.events, paths["events"])
     if not is_committed(spark, paths["rejects"]):
         write_table(build.rejected, paths["rejects"])
-    _publish_text(spark, out_dir, COMMITTED, json.dumps(paths, sort_keys=True))
+    publish_text(spark, out_dir, COMMITTED, json.dumps(paths, sort_keys=True))
     return paths
 
 
 def committed_tables(spark: SparkSession, out_dir: str) -> dict | None:
     """Paths of the last committed build under `out_dir`, or None."""
-    text = _latest_text(spark, out_dir.rstrip("/"), COMMITTED)
+    text = latest_text(spark, out_dir.rstrip("/"), COMMITTED)
     return json.loads(text) if text else None
 
 

@@ -1,23 +1,33 @@
-"""A stored event table that can be updated in place.
+"""A stored event table that can be updated while others read it.
 
 Layout under one folder:
 
-    events/bucket=<b>/   the event rows plus their survivor keys (ds, page_id,
-                         ordinal_results), hash-bucketed by event_id
-    rejects/             rejected product rows, appended once per source unit
-    merged/              ledger of the source units (pages, stream epochs)
-                         already merged
-
-A merge takes candidate survivor rows, reads only the buckets they touch,
-keeps per event the first row by the survivor order among the stored row and
-the candidates, and rewrites just those buckets with dynamic partition
-overwrite. The result is the same as a build over all inputs at once, and
-merging the same rows again changes nothing, because "first by a total
-order" is idempotent.
+    events/version=<v>/bucket=<b>/   event rows with their survivor keys (ds, page_id,
+                                     ordinal_results), hash-bucketed by event_id
+    counts/version=<v>/              events per bucket, start year and general reason
+    rejects/version=<v>/             rejected product rows of one merge
+    quarantine/version=<v>/          page bodies of one merge that aren't valid JSON
+    pages/version=<v>/               ids of the pages that one merge took in
+    _CURRENT.<n>                     the state; the highest n counts
+
+A merge takes candidate survivor rows, reads only the buckets they touch, keeps
+per event the first row by the survivor order among the stored row and the
+candidates, and writes those buckets anew under a version of its own. Nothing
+that readers use is replaced. A new state, published by one rename, then names
+the version that holds each bucket and the merges that count, so that events,
+rejects, quarantine and pages change together or not at all. A merge that was
+stopped leaves files that no state names. One writer at a time may merge.
+
+The result is the same as a build over all inputs at once, and merging the same
+rows again changes nothing, because "first by a total order" is idempotent.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+from dataclasses import asdict, dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,17 +36,28 @@ from recallkit import presets
 from recallkit.operators.clean import derive_event_columns, first_per_key
 from recallkit.plans.events import SELECTED_ORDER, EventBuild, survivors
 from recallkit.session import scratch_path
-from recallkit.sources.tables import label_columns, path_exists, read_table
+from recallkit.sources.tables import label_columns, latest_text, publish_text
 
-# Target bytes of input per bucket when a store is created; a merge rewrites
-# only the buckets its events fall in, so finer buckets mean smaller rewrites.
+# Target bytes per bucket; a merge rewrites only the buckets its events fall
+# in, so finer buckets mean smaller rewrites.
 BYTES_PER_BUCKET = 256 * 1024 * 1024
 MIN_BUCKETS = 4
 MAX_BUCKETS = 1 << 16
-BUCKETS_FILE = "_BUCKETS"
+STATE = "_CURRENT"
 
 KEY_COLUMNS = ["ds", "page_id", "ordinal_results"]
 STORE_COLUMNS = presets.EVENT_COLUMNS + KEY_COLUMNS
+COUNTS_SCHEMA = "bucket int, date1year string, general_reason string, n bigint"
+
+
+@dataclass
+class StoreState:
+    """What a store consists of: the number of buckets, the version that holds each
+    bucket with rows, and the version written by each merge, by the merge's name."""
+
+    buckets: int
+    holders: dict[str, list[int]] = field(default_factory=dict)
+    merges: dict[str, str] = field(default_factory=dict)
 
 
 def buckets_for_bytes(input_bytes: int) -> int:
@@ -52,55 +73,35 @@ def input_bytes(spark: SparkSession, df: DataFrame) -> int:
     its plan. Spark's file index lists and sizes the files of each table in
     parallel when the scan is planned, so this is one figure per table, with
     no call per file; a leaf that reads no files counts its own small size."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
     total = 0
     while leaves.hasNext():
         total += int(str(leaves.next().stats().sizeInBytes()))
     return total
 
 
-def store_buckets(spark: SparkSession, store: str) -> int:
-    """The bucket count a store was created with."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{BUCKETS_FILE}")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    stream.close()
-    return int(str(text).strip())
+def read_state(spark: SparkSession, store: str) -> StoreState | None:
+    """The published state, or None for a store that doesn't exist yet."""
+    text = latest_text(spark, store.rstrip("/"), STATE)
+    return StoreState(**json.loads(text)) if text else None
 
 
-def _record_buckets(spark: SparkSession, store: str, buckets: int) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{BUCKETS_FILE}")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
-    out.write(bytearray(str(buckets).encode("utf-8")))
-    out.close()
+def _publish(spark: SparkSession, store: str, state: StoreState) -> None:
+    publish_text(spark, store.rstrip("/"), STATE, json.dumps(asdict(state)))
 
 
-def ensure_store(spark: SparkSession, store: str, buckets: int) -> int:
-    """The store's bucket count, recording `buckets` for a new store."""
-    if path_exists(spark, f"{store.rstrip('/')}/{BUCKETS_FILE}"):
-        return store_buckets(spark, store)
-    _record_buckets(spark, store, buckets)
-    return buckets
+def ensure_store(spark: SparkSession, store: str, buckets: int) -> None:
+    """Create an empty store of `buckets` buckets unless there is one."""
+    if read_state(spark, store) is None:
+        _publish(spark, store, StoreState(buckets))
 
 
 def bucket_of(col: str, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def events_path(store: str) -> str:
-    return f"{store.rstrip('/')}/events"
-
-
-def rejects_path(store: str) -> str:
-    return f"{store.rstrip('/')}/rejects"
-
-
-def ledger_path(store: str) -> str:
-    return f"{store.rstrip('/')}/merged"
+def _table(store: str, name: str, version: str | None = None) -> str:
+    return f"{store.rstrip('/')}/{name}" + (f"/version={version}" if version else "")
 
 
 def derived_with_keys(survivor_rows: DataFrame) -> DataFrame:
@@ -117,12 +118,20 @@ def stored_schema(spark: SparkSession) -> T.StructType:
     return label_columns(rows, presets.EVENT_LABELS, presets.EVENT_FORMATS).schema
 
 
-def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
-    """All stored rows with keys and bucket; none if nothing was stored yet."""
+def _read_buckets(spark: SparkSession, store: str, holders: dict[str, list[int]]) -> DataFrame:
+    """The rows of the given buckets of each version. Only their folders are listed."""
     schema = stored_schema(spark)
-    if not path_exists(spark, events_path(store)):
+    paths = [f"{_table(store, 'events', v)}/bucket={b}" for v, held in holders.items() for b in held]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(events_path(store))
+    rows = spark.read.schema(schema).option("basePath", _table(store, "events")).parquet(*paths)
+    return rows.select(*schema.names)
+
+
+def read_store_rows(spark: SparkSession, store: str) -> DataFrame:
+    """All stored rows with keys and bucket; none if nothing was stored yet."""
+    state = read_state(spark, store)
+    return _read_buckets(spark, store, state.holders if state else {})
 
 
 def read_events(spark: SparkSession, store: str) -> DataFrame:
@@ -131,20 +140,33 @@ def read_events(spark: SparkSession, store: str) -> DataFrame:
     return label_columns(rows, presets.EVENT_LABELS, presets.EVENT_FORMATS)
 
 
-def _write_buckets(spark: SparkSession, rows: DataFrame, store: str, buckets: int) -> None:
-    """Stage rows in the shared folder (cutting lineage to the old buckets),
-    then replace exactly the buckets present in them."""
-    staged_path = scratch_path(spark, "store-stage")
-    rows.withColumn("bucket", bucket_of("event_id", buckets)).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    labelled = label_columns(staged, presets.EVENT_LABELS, presets.EVENT_FORMATS)
-    (
-        labelled.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(events_path(store))
-    )
+def _write_version(spark: SparkSession, store: str, version: str, rows: DataFrame, buckets: int) -> list[int]:
+    """Write events and their counts as a new version; returns the buckets that have rows."""
+    rows = rows.select(*STORE_COLUMNS, bucket_of("event_id", buckets).alias("bucket"))
+    labelled = label_columns(rows, presets.EVENT_LABELS, presets.EVENT_FORMATS)
+    path = _table(store, "events", version)
+    labelled.repartition("bucket").write.partitionBy("bucket").parquet(path)
+    written = spark.read.schema(labelled.schema).parquet(path)
+    counts = written.groupBy("bucket", "date1year", "general_reason").agg(F.count("*").alias("n"))
+    counts.write.parquet(_table(store, "counts", version))
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(_table(store, "counts", version))
+    return sorted(r.bucket for r in counts.select("bucket").distinct().collect())
+
+
+def read_year_reason_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Events per start year and general reason, from the counts kept with each bucket."""
+    state = read_state(spark, store)
+    counts = spark.createDataFrame([], COUNTS_SCHEMA)
+    if state and state.holders:
+        paths = [_table(store, "counts", v) for v in state.holders]
+        held = spark.createDataFrame([(v, b) for v, held in state.holders.items() for b in held], "version string, bucket int")
+        rows = spark.read.schema(f"{COUNTS_SCHEMA}, version string").option("basePath", _table(store, "counts")).parquet(*paths)
+        counts = rows.join(F.broadcast(held), ["version", "bucket"], "left_semi")
+    return counts.groupBy("date1year", "general_reason").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def _new_version() -> str:
+    return f"v-{uuid.uuid4().hex}"
 
 
 def initialize(spark: SparkSession, build: EventBuild, store: str, buckets: int | None = None) -> None:
@@ -152,56 +174,60 @@ def initialize(spark: SparkSession, build: EventBuild, store: str, buckets: int
     bucket count defaults to one per BYTES_PER_BUCKET of scanned input."""
     if buckets is None:
         buckets = buckets_for_bytes(input_bytes(spark, build.selected))
-    _record_buckets(spark, store, buckets)
-    rows = derived_with_keys(survivors(build.complete)).withColumn("bucket", bucket_of("event_id", buckets))
-    labelled = label_columns(rows, presets.EVENT_LABELS, presets.EVENT_FORMATS)
-    labelled.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(events_path(store))
-    build.rejected.withColumn("unit", F.lit("initial")).write.mode("overwrite").partitionBy("unit").parquet(
-        rejects_path(store)
-    )
-
-
-def merge_survivor_rows(spark: SparkSession, store: str, candidate_rows: DataFrame) -> list[int]:
-    """Upsert candidate survivor rows (one or more per event, with the survivor
-    order columns) into the store, touching only their buckets. Returns the
-    bucket numbers rewritten."""
-    buckets = store_buckets(spark, store)
+    version = _new_version()
+    held = _write_version(spark, store, version, derived_with_keys(survivors(build.complete)), buckets)
+    build.rejected.write.parquet(_table(store, "rejects", version))
+    _publish(spark, store, StoreState(buckets, {version: held} if held else {}, {"initial": version}))
+
+
+def is_merged(spark: SparkSession, store: str, merge: str) -> bool:
+    """Whether a merge of this name was published."""
+    return merge in read_state(spark, store).merges
+
+
+def merge_survivor_rows(spark: SparkSession, store: str, merge: str, candidate_rows: DataFrame, beside: dict[str, DataFrame]) -> None:
+    """Upsert candidate survivor rows (one or more per event, with the survivor order
+    columns) into the store, touching only their buckets, and publish them together
+    with the tables in `beside` (rejects, quarantine, pages). A merge whose name was
+    published before changes nothing. A store that has outgrown its buckets gets more."""
+    state = read_state(spark, store)
+    if merge in state.merges:
+        return
+    version = _new_version()
     cands = first_per_key(candidate_rows, "event_id", SELECTED_ORDER, keep=presets.EVENT_SOURCE_FIELDS + SELECTED_ORDER)
-    cands = derived_with_keys(cands).withColumn("bucket", bucket_of("event_id", buckets))
     staged_path = scratch_path(spark, "store-cands")
-    cands.write.mode("overwrite").parquet(staged_path)
+    derived_with_keys(cands).write.parquet(staged_path)
     cands = spark.read.parquet(staged_path)
     # The touched bucket numbers are at most `buckets` small integers; read on
-    # the driver, they prune the stored table to those partitions.
-    touched = [r.bucket for r in cands.select("bucket").distinct().collect()]
-    if not touched:
-        return []
-    both = cands.select(*STORE_COLUMNS)
-    if path_exists(spark, events_path(store)):
-        current = read_store_rows(spark, store).where(F.col("bucket").isin(touched))
-        both = current.select(*STORE_COLUMNS).unionByName(both)
-    merged = first_per_key(both, "event_id", SELECTED_ORDER, keep=STORE_COLUMNS)
-    _write_buckets(spark, merged.select(*STORE_COLUMNS), store, buckets)
-    return sorted(touched)
-
-
-def merged_units(spark: SparkSession, store: str) -> DataFrame | None:
-    if not path_exists(spark, ledger_path(store)):
-        return None
-    return read_table(spark, ledger_path(store))
-
-
-def replace_unit(rows: DataFrame, unit: str, path: str) -> None:
-    """Write the rows of one merge into its own partition of the table at `path`:
-    the same merge run again replaces, never doubles, them."""
-    (
-        rows.withColumn("unit", F.lit(unit))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("unit")
-        .parquet(path)
-    )
+    # the driver, they name the folders to read.
+    touched = {r[0] for r in cands.select(bucket_of("event_id", state.buckets)).distinct().collect()}
+    if touched:
+        wanted = buckets_for_bytes(input_bytes(spark, _read_buckets(spark, store, state.holders)))
+        if wanted > state.buckets:
+            state.buckets = wanted
+            touched = {b for held in state.holders.values() for b in held}
+        old = {v: [b for b in held if b in touched] for v, held in state.holders.items()}
+        both = _read_buckets(spark, store, old).select(*STORE_COLUMNS).unionByName(cands.select(*STORE_COLUMNS))
+        merged = first_per_key(both, "event_id", SELECTED_ORDER, keep=STORE_COLUMNS)
+        left = {v: [b for b in held if b not in touched] for v, held in state.holders.items()}
+        state.holders = {v: held for v, held in left.items() if held}
+        state.holders[version] = _write_version(spark, store, version, merged, state.buckets)
+    for name, rows in beside.items():
+        rows.write.parquet(_table(store, name, version))
+    state.merges[merge] = version
+    _publish(spark, store, state)
+
+
+def read_beside(spark: SparkSession, store: str, name: str, merges: str = "") -> DataFrame | None:
+    """The rows that published merges wrote to the table `name`; None if there are
+    none. Only merges whose names begin with `merges` are read."""
+    paths = [_table(store, name, v) for merge, v in read_state(spark, store).merges.items() if merge.startswith(merges)]
+    return spark.read.parquet(*paths) if paths else None
 
 
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(rejects_path(store)).drop("unit")
+    rejects = read_beside(spark, store, "rejects")
+    if rejects is None:
+        text = [f"{c} string" for c in [*presets.EVENT_SOURCE_FIELDS, "ds", "date1year"]]
+        return spark.createDataFrame([], ", ".join([*text, "date1 date", "date4 date"]))
+    return rejects

@@ -6,6 +6,8 @@ Parquet keeps in its footer, so a table read back still carries them.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +57,6 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def append_table(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
-
-
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a completed write left its `_SUCCESS` marker at `path`."""
     jvm = spark.sparkContext._jvm
@@ -67,11 +65,33 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def publish_text(spark: SparkSession, folder: str, prefix: str, text: str) -> None:
+    """Publish a small file as a new version `<prefix>.<sequence>`: written
+    beside it first, then renamed into place, so a reader sees it whole or
+    not at all. Earlier versions stay; the newest name wins."""
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    name = f"{prefix}.{time.time_ns():020d}"
+    tmp = new_path(f"{folder}/.{name}.{uuid.uuid4().hex}.tmp")
+    fs = tmp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(tmp, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    if not fs.rename(tmp, new_path(f"{folder}/{name}")):
+        raise RuntimeError(f"could not publish {folder}/{name}")
+
+
+def latest_text(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The content of the newest published version of `prefix`, or None."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    versions = jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}.*")
+    fs = versions.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted((s.getPath() for s in fs.globStatus(versions) or []), key=lambda p: str(p.getName()))
+    if not found:
+        return None
+    stream = fs.open(found[-1])
+    text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return str(text)
 
 
 def table_version(spark: SparkSession, path: str) -> list[int]:

@@ -3,25 +3,22 @@
 Records (or JSON page bodies) arrive as Parquet files anywhere under a
 folder (nested folders included); a Structured
 Streaming file source picks them up in micro-batches and `foreachBatch`
-upserts each batch into the stored event table (see `plans.store`). Every
-step of a batch is idempotent: survivors are "first by a total order",
-rejects and counts are written to partitions named by the batch or bucket,
-so a batch replayed after a failure changes nothing. The file source's
-checkpoint records which files were consumed, so a restart neither loses
-nor doubles input.
+merges each batch into the stored event table (see `plans.store`) under the
+batch's number, in one step: a batch replayed after a failure is either merged
+already or merged now. The file source's checkpoint records which files were
+consumed, so a restart neither loses nor doubles input.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recallkit import presets
-from recallkit.operators.clean import split_complete, with_date_parts
+from recallkit.operators.clean import split_complete
 from recallkit.operators.select import select_window_records
 from recallkit.plans import store as st
-from recallkit.plans.events import REJECT_COLUMNS, event_build
+from recallkit.plans.events import event_build, reject_table
 from recallkit.plans.incremental import merge_pages
 from recallkit.session import scratch_path
 from recallkit.sources import feed
@@ -44,12 +41,9 @@ BODY_STREAM_SCHEMA = T.StructType(
     ]
 )
 
-
 #: Bytes of files that one micro-batch takes at most, so that a long backlog comes in parts.
 BYTES_PER_TRIGGER = 64 * 1024**3
 
-YEAR_REASON_SCHEMA = "date1year string, general_reason string, n bigint, bucket int"
-
 
 def _bytes_under(spark: SparkSession, path: str) -> int:
     """Bytes of a file, or of all files in a folder, from the file system's summary."""
@@ -64,40 +58,16 @@ def _file_stream(spark: SparkSession, source: str, schema: T.StructType, max_fil
     return reader.option(*limit).parquet(source)
 
 
-def counts_path(store: str) -> str:
-    return f"{store.rstrip('/')}/year_reason_counts"
-
-
-def _refresh_counts(spark: SparkSession, store: str, touched: list[int]) -> None:
-    """Recount (bucket, year, reason) for the rewritten buckets only."""
-    if not touched:
-        return
-    rows = st.read_store_rows(spark, store).where(F.col("bucket").isin(touched))
-    counts = rows.groupBy("bucket", "date1year", "general_reason").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    (
-        counts.repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(counts_path(store))
-    )
-
-
-def record_batch_writer(store: str, windows: DataFrame, keep_counts: bool = False):
+def record_batch_writer(store: str, windows: DataFrame):
     """The foreachBatch function for a stream of product records."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            selected = select_window_records(batch, windows)
-            complete, rejected = split_complete(selected)
-            st.replace_unit(with_date_parts(rejected).select(*REJECT_COLUMNS), f"epoch-{epoch_id}", st.rejects_path(store))
-            touched = st.merge_survivor_rows(spark, store, complete)
-            if keep_counts:
-                _refresh_counts(spark, store, touched)
-        finally:
-            batch.unpersist()
+        merge = f"records-{epoch_id}"
+        if st.is_merged(spark, store, merge):
+            return
+        complete, rejected = split_complete(select_window_records(batch, windows))
+        st.merge_survivor_rows(spark, store, merge, complete, {"rejects": reject_table(rejected)})
 
     return write
 
@@ -108,7 +78,6 @@ def run_record_stream(
     windows: DataFrame,
     store: str,
     buckets: int | None = None,
-    keep_counts: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Consume every record file now at `source` into the store, then stop. Run again with the same
@@ -119,7 +88,7 @@ def run_record_stream(
     st.ensure_store(spark, store, buckets)
     stream = _file_stream(spark, source, RECORD_STREAM_SCHEMA, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(record_batch_writer(store, windows, keep_counts))
+        stream.writeStream.foreachBatch(record_batch_writer(store, windows))
         .option("checkpointLocation", f"{store.rstrip('/')}/_checkpoint_records")
         .trigger(availableNow=True)
         .start()
@@ -138,7 +107,7 @@ def run_body_stream(
     stream = _file_stream(spark, source, BODY_STREAM_SCHEMA, max_files_per_trigger)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        merge_pages(batch.sparkSession, store, batch, windows)
+        merge_pages(batch.sparkSession, store, batch, windows, merge=f"pages-{epoch_id}")
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -163,16 +132,9 @@ def stream_yearly_reason_counts(spark: SparkSession, root: str, store: str | Non
     """Events by start year and general reason, kept while records stream in."""
     store = store or scratch_path(spark, "stream-counts")
     run_record_stream(
-        spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store, keep_counts=True
+        spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store
     )
-    return read_year_reason_counts(spark, store)
-
-
-def read_year_reason_counts(spark: SparkSession, store: str) -> DataFrame:
-    if not st.path_exists(spark, counts_path(store)):
-        return spark.createDataFrame([], YEAR_REASON_SCHEMA).drop("bucket")
-    counts = spark.read.schema(YEAR_REASON_SCHEMA).parquet(counts_path(store))
-    return counts.groupBy("date1year", "general_reason").agg(F.sum("n").cast("bigint").alias("n"))
+    return st.read_year_reason_counts(spark, store)
 
 
 def stream_page_bodies_into_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:

@@ -9,13 +9,14 @@ from recallkit.functions.columns import (
     format_decimal,
     map_region,
     matches_any_like,
+    merged_spelling,
     parse_date,
     proper_case,
     recode_values,
     spelling_key,
     year_prefix,
 )
-from recallkit.functions.stats import binomial_two_sided_half, chi2_upper_tail, t_two_sided
+from recallkit.functions.stats import binomial_two_sided_half, chi2_upper_tail, normal_two_sided, t_two_sided
 
 __all__ = [
     "binomial_two_sided_half",
@@ -28,6 +29,8 @@ __all__ = [
     "format_decimal",
     "map_region",
     "matches_any_like",
+    "merged_spelling",
+    "normal_two_sided",
     "parse_date",
     "proper_case",
     "recode_values",

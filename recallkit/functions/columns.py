@@ -54,6 +54,12 @@ def spelling_key(c: ColumnOrName) -> Column:
     return F.lower(F.trim(F.regexp_replace(_col(c), " {2,}", " ")))
 
 
+def merged_spelling(c: ColumnOrName) -> Column:
+    """A name without differences of case and white space; null if nothing is left."""
+    name = F.trim(F.regexp_replace(F.lower(_col(c)), r"[ \t\r\n]+", " "))
+    return F.when(name != "", name)
+
+
 def proper_case(c: ColumnOrName, delimiters: str = presets.PROPER_CASE_DELIMITERS) -> Column:
     """Lower-case the text, then capitalise the first letter and every letter
     following one of `delimiters`. Unlike initcap, 'N/A' stays 'N/A'."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 _BETA = "org.apache.commons.math3.special.Beta"
+_ERF = "org.apache.commons.math3.special.Erf"
 
 
 def _call(cls: str, method: str, *args: Column) -> Column:
@@ -27,6 +28,11 @@ def chi2_upper_tail(stat: Column, df: Column) -> Column:
     return F.when(ok, _call(_GAMMA, "regularizedGammaQ", safe_df / 2.0, safe_stat / 2.0))
 
 
+def normal_two_sided(stat: Column) -> Column:
+    """Two-sided p-value of a standard normal statistic; null for null."""
+    return F.when(stat.isNotNull(), _call(_ERF, "erfc", F.abs(F.coalesce(stat, F.lit(0.0))) / F.sqrt(F.lit(2.0))))
+
+
 def t_two_sided(stat: Column, df: Column) -> Column:
     """Two-sided p-value of a Student t statistic with `df` degrees of freedom."""
     ok = stat.isNotNull() & df.isNotNull() & (df >= 1) & ~F.isnan(stat)

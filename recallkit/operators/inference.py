@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recallkit.functions import binomial_two_sided_half, chi2_upper_tail, t_two_sided
+from recallkit.functions import binomial_two_sided_half, chi2_upper_tail, normal_two_sided, t_two_sided
 from recallkit.operators.distribution import CNT, midranks_of_values, value_counts
 from recallkit.sources.tables import stored
 
@@ -34,22 +34,14 @@ def midranks(df: DataFrame, value: str, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def kruskal_wallis(stacked: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
-    """Kruskal-Wallis test of `value` across levels of `group`, separately for
-    each combination of `by` (rows with a null value or group dropped first).
-
-    Returns by..., n, groups, h, df, p_value with the tie correction
-    C = 1 - sum(t^3 - t) / (N^3 - N). A single group or C = 0 gives null h
-    and p_value."""
-    if not by:
-        stacked = stacked.withColumn("_all", F.lit(0))
-        return kruskal_wallis(stacked, value, group, ["_all"]).drop("_all")
-    by = list(by)
+def _rank_sums(stacked: DataFrame, value: str, group: str, by: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(by..., group, n_g, r_sum): rows and sum of midranks of each group, and
+    (by..., tie_sum): the sum of t^3 - t over the sizes t of ties. Rows with a null
+    value or group are dropped first."""
     kept = stacked.where(F.col(value).isNotNull() & F.col(group).isNotNull())
     vc = value_counts(kept, value, by + [group])
-    part = Window.partitionBy(*by)
     peers = Window.partitionBy(*by, value)
-    upto = part.orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy(*by).orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     t = F.sum(CNT).over(peers)
     ranked = vc.select(
         *by,
@@ -65,6 +57,62 @@ def kruskal_wallis(stacked: DataFrame, value: str, group: str, by: Sequence[str]
     ties = ranked.select(*by, value, "t").distinct().groupBy(*by).agg(
         F.sum(F.col("t").cast("double") ** 3 - F.col("t").cast("double")).alias("tie_sum")
     )
+    return per_group, ties
+
+
+def pairwise_rank_tests(stacked: DataFrame, value: str, level: str, factor: str, alpha: float = 0.05) -> DataFrame:
+    """For every factor and pair of its levels, whether their mean midranks among all
+    rows of the factor differ: z, its two-sided p-value, and that value times the
+    number of pairs. All three are null if all values are equal."""
+    groups, ties = _rank_sums(stacked, value, level, [factor])
+    whole = Window.partitionBy(factor)
+    groups = groups.select(
+        factor,
+        level,
+        "n_g",
+        (F.col("r_sum") / F.col("n_g")).alias("mean_rank"),
+        F.sum("n_g").over(whole).alias("N"),
+        F.count("*").over(whole).alias("levels"),
+    )
+    groups = stored(groups.join(ties, factor))
+    a = groups.select(factor, "N", "levels", "tie_sum", *[F.col(c).alias(f"{c}_a") for c in (level, "n_g", "mean_rank")])
+    b = groups.select(factor, *[F.col(c).alias(f"{c}_b") for c in (level, "n_g", "mean_rank")])
+    pairs = a.join(b, factor).where(F.col(f"{level}_a") < F.col(f"{level}_b"))
+    n = F.col("N")
+    variance = n * (n + 1) / 12 - F.try_divide("tie_sum", 12 * (n - 1))
+    spread = variance * (1 / F.col("n_g_a") + 1 / F.col("n_g_b"))
+    # With all values equal, the variance is 0 but for rounding.
+    z = F.when(F.col("tie_sum") < n * n * n - n, (F.col("mean_rank_a") - F.col("mean_rank_b")) / F.sqrt(spread))
+    tested = pairs.withColumn("z", z).withColumn("p_value", normal_two_sided(F.col("z")))
+    adjusted = F.col("p_value") * F.col("levels") * (F.col("levels") - 1) / 2
+    return tested.withColumn("p_adjusted", F.when(F.col("p_value").isNotNull(), F.least(adjusted, F.lit(1.0)))).select(
+        factor,
+        F.col(f"{level}_a").alias("level_a"),
+        F.col(f"{level}_b").alias("level_b"),
+        F.col("n_g_a").cast("bigint").alias("n_a"),
+        F.col("n_g_b").cast("bigint").alias("n_b"),
+        "mean_rank_a",
+        "mean_rank_b",
+        "z",
+        "p_value",
+        "p_adjusted",
+        (F.col("p_adjusted") < alpha).alias("differs"),
+    )
+
+
+def kruskal_wallis(stacked: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
+    """Kruskal-Wallis test of `value` across levels of `group`, separately for
+    each combination of `by` (rows with a null value or group dropped first).
+
+    Returns by..., n, groups, h, df, p_value with the tie correction
+    C = 1 - sum(t^3 - t) / (N^3 - N). A single group or C = 0 gives null h
+    and p_value."""
+    if not by:
+        stacked = stacked.withColumn("_all", F.lit(0))
+        return kruskal_wallis(stacked, value, group, ["_all"]).drop("_all")
+    by = list(by)
+    part = Window.partitionBy(*by)
+    per_group, ties = _rank_sums(stacked, value, group, by)
     n_total = F.sum("n_g").over(part)
     g = per_group.select(*by, "n_g", "r_sum", n_total.alias("N"))
     summary = g.groupBy(*by).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallkit import presets
-from recallkit.functions import classify_text, format_date
+from recallkit.functions import classify_text, format_date, merged_spelling
 from recallkit.operators import approx, codebook as cb, distribution as dist, frequency as freq, geo, inference, rows
 from recallkit.plans.events import event_table
 from recallkit.sources import feed
@@ -201,6 +201,13 @@ def days_kruskal_wallis_by_factor(spark: SparkSession, root: str) -> DataFrame:
     return inference.kruskal_wallis_many(event_table(spark, root), "days", FACTORS)
 
 
+def days_pairwise_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Which levels of each of six factors differ in duration: a rank test of every
+    pair of levels, adjusted for the number of pairs."""
+    events = event_table(spark, root)
+    return inference.pairwise_rank_tests(_factor_rows(events, FACTORS, ["days"]), "days", "level", "factor")
+
+
 # Approximate summaries for very large inputs.
 
 
@@ -410,8 +417,7 @@ def country_map_response(spark: SparkSession, root: str) -> DataFrame:
 def firm_recall_history_merged(spark: SparkSession, root: str) -> DataFrame:
     """The recalls of each firm by start year beside its totals, with firm names
     merged that differ only in case or white space."""
-    name = F.trim(F.regexp_replace(F.lower("recalling_firm"), r"[ \t\r\n]+", " "))
-    events = event_table(spark, root).withColumn("firm", F.when(name != "", name))
+    events = event_table(spark, root).withColumn("firm", merged_spelling("recalling_firm"))
     hazardous = F.count_if(F.col("classification") == presets.MOST_HAZARDOUS_CLASS)
     years = events.groupBy("firm", "date1year").agg(
         F.count("*").alias("events"),

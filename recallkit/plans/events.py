@@ -18,6 +18,7 @@ import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recallkit import presets
 from recallkit.operators.clean import derive_event_columns, first_per_key, split_complete, with_date_parts
@@ -26,12 +27,15 @@ from recallkit.session import scratch_path
 from recallkit.sources import feed
 from recallkit.sources.json_pages import (
     flatten_page_bodies,
+    flatten_page_files,
     flatten_parsed_pages,
+    parse_body,
     parse_pages,
+    read_json_pages,
     unparseable_bodies,
     unparseable_parsed_pages,
 )
-from recallkit.sources.tables import label_columns, read_table, table_version, write_table
+from recallkit.sources.tables import label_columns, read_table, stored, table_version, write_table
 
 # Survivor order over selected rows, where the batch is carried as `ds`.
 SELECTED_ORDER = ["ds"] + presets.SURVIVOR_ORDER[1:]
@@ -114,7 +118,7 @@ def _input_signature(spark: SparkSession, root: str, names: tuple[str, ...]) ->
     return tuple((name, *table_version(spark, feed.table_path(root, name))) for name in names)
 
 
-def _written_once(spark: SparkSession, root: str, kind: str, names: tuple[str, ...], build) -> DataFrame:
+def written_once(spark: SparkSession, root: str, kind: str, names: tuple[str, ...], build) -> DataFrame:
     """A table derived from the feed folder, written once per application to
     the shared folder and read back from Parquet."""
     key = (spark.sparkContext.applicationId, root.rstrip("/"), kind, _input_signature(spark, root, names))
@@ -130,14 +134,14 @@ def _written_once(spark: SparkSession, root: str, kind: str, names: tuple[str, .
 def event_table(spark: SparkSession, root: str) -> DataFrame:
     """The event table of the feed folder, written once per application to the
     shared folder and read back from Parquet."""
-    return _written_once(
+    return written_once(
         spark, root, "events", (feed.RECORDS, feed.WINDOWS), lambda: event_build(spark, root).events
     )
 
 
 def event_table_all_sources(spark: SparkSession, root: str) -> DataFrame:
     """As `event_table`, with JSON page records included."""
-    return _written_once(
+    return written_once(
         spark,
         root,
         "events-all",
@@ -203,3 +207,16 @@ def build_recall_events_all_sources(spark: SparkSession, root: str, out_dir: str
     events_path, _ = write_build(all_sources_build(spark, root, parsed), out_dir)
     write_table(unparseable_parsed_pages(parsed), f"{out_dir.rstrip('/')}/quarantine")
     return read_table(spark, events_path)
+
+
+def build_from_page_files(spark: SparkSession, folder: str, windows: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Build the analysis table from a folder of JSON page files, as the feed's
+    responses are saved; write it, its reject table and the quarantine of damaged
+    files. The order of the files doesn't matter, and a damaged one costs only its own records."""
+    out_dir = out_dir or scratch_path(spark, "build-files")
+    files = read_json_pages(spark, folder)
+    length = F.length("body").cast("int").alias("length")
+    parsed = stored(files.select("source", "page_id", "batch", "fetched_at", length, parse_body(F.col("body")).alias("p")))
+    events_path, _ = write_build(build_from_records(flatten_page_files(parsed), windows), out_dir)
+    write_table(unparseable_parsed_pages(parsed), f"{out_dir.rstrip('/')}/quarantine")
+    return read_table(spark, events_path)

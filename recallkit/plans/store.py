@@ -36,7 +36,7 @@ from recallkit import presets
 from recallkit.operators.clean import derive_event_columns, first_per_key
 from recallkit.plans.events import SELECTED_ORDER, EventBuild, survivors
 from recallkit.session import scratch_path
-from recallkit.sources.tables import label_columns, latest_text, publish_text
+from recallkit.sources.tables import label_columns, latest_text, names_in, publish_text
 
 # Target bytes per bucket; a merge rewrites only the buckets its events fall
 # in, so finer buckets mean smaller rewrites.
@@ -149,8 +149,7 @@ def _write_version(spark: SparkSession, store: str, version: str, rows: DataFram
     written = spark.read.schema(labelled.schema).parquet(path)
     counts = written.groupBy("bucket", "date1year", "general_reason").agg(F.count("*").alias("n"))
     counts.write.parquet(_table(store, "counts", version))
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(_table(store, "counts", version))
-    return sorted(r.bucket for r in counts.select("bucket").distinct().collect())
+    return sorted(int(name.removeprefix("bucket=")) for name in names_in(spark, path) if name.startswith("bucket="))
 
 
 def read_year_reason_counts(spark: SparkSession, store: str) -> DataFrame:

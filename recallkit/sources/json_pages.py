@@ -8,7 +8,7 @@ rows and no page passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,24 +128,30 @@ def page_field_drift(bodies: DataFrame, known: list[str] = presets.RECORD_FIELDS
     return out.where((F.size("absent") > 0) | (F.size("unknown") > 0))
 
 
-def read_json_pages(spark, path: str) -> DataFrame:
-    """Scan a folder of JSON page documents (one document per file, pretty
-    printed or not) with the declared page schema; one row per file with its
-    path as `source`, the parsed `results` and the corrupt-record text."""
-    pages = spark.read.schema(PAGE_SCHEMA).option("multiLine", True).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", CORRUPT
-    ).json(path)
-    return pages.select(F.col("_metadata.file_path").alias("source"), "results", CORRUPT)
+def read_json_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The page files under `folder`, saved as `batch=<b>/page_id=<p>/<any name>`: one
+    row per file with its path as `source`, batch, page_id, fetched_at (when it was
+    saved) and body, the whole text."""
+    files = spark.read.schema("value string, batch string, page_id bigint").text(folder, wholetext=True)
+    return files.select(
+        F.col("_metadata.file_path").alias("source"),
+        "batch",
+        "page_id",
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
 
 
-def flatten_results(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per element of `results`, with its 1-based position as
-    ordinal_results and the page columns in `keep`."""
-    keep = keep or []
-    exploded = pages.select(*keep, F.posexplode("results").alias("_pos", "_rec"))
-    return exploded.select(
-        *keep,
-        *[F.col("_rec")[f].alias(f) for f in presets.RECORD_FIELDS],
-        (F.col("_pos") + 1).cast("int").alias("ordinal_results"),
+def flatten_page_files(parsed: DataFrame) -> DataFrame:
+    """As `flatten_parsed_pages`, from parsed page files with their `source`. If a page
+    came in several files, positions go on from one to the next in order of their paths."""
+    earlier = Window.partitionBy("page_id").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parsed.select("page_id", "source", F.greatest(F.size("p.results"), F.lit(0)).alias("n"))
+    offsets = sizes.select("source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("int").alias("offset"))
+    records = parsed.join(offsets, "source").select("page_id", "batch", "offset", F.posexplode("p.results").alias("pos", "rec"))
+    return records.select(
+        *[F.col("rec")[f].alias(f) for f in presets.RECORD_FIELDS],
+        "page_id",
+        (F.col("offset") + F.col("pos") + 1).alias("ordinal_results"),
+        "batch",
     )
-

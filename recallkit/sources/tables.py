@@ -65,6 +65,13 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in `folder`, from one listing."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(s.getPath().getName()) for s in fs.listStatus(path)]
+
+
 def publish_text(spark: SparkSession, folder: str, prefix: str, text: str) -> None:
     """Publish a small file as a new version `<prefix>.<sequence>`: written
     beside it first, then renamed into place, so a reader sees it whole or

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from recallkit import presets
 from recallkit.sources.json_pages import (
-    CORRUPT,
     flatten_page_bodies,
-    flatten_results,
+    flatten_page_files,
     page_field_drift,
+    parse_body,
     read_json_pages,
     unparseable_bodies,
 )
@@ -32,19 +32,22 @@ PAGES = {
 
 
 def test_read_json_page_files(spark, tmp_path):
-    for name, text in PAGES.items():
-        (tmp_path / name).write_text(text)
-    pages = read_json_pages(spark, str(tmp_path))
-    rows = {r.source.rsplit("/", 1)[-1]: r for r in pages.collect()}
-    assert rows["cut.json"][CORRUPT] is not None
-    assert rows["error.json"].results is None and rows["error.json"][CORRUPT] is None
-    flat = flatten_results(pages.where(F.col(CORRUPT).isNull()), keep=["source"]).collect()
-    got = sorted((r.source.rsplit("/", 1)[-1], r.ordinal_results, r.recall_number) for r in flat)
+    for number, (name, text) in enumerate(PAGES.items()):
+        folder = tmp_path / "batch=b1" / f"page_id={number}"
+        folder.mkdir(parents=True)
+        (folder / name).write_text(text)
+    again = tmp_path / "batch=b1" / "page_id=0" / "second.json"
+    again.write_text(json.dumps({"results": [record(5)]}))
+    files = read_json_pages(spark, str(tmp_path))
+    parsed = files.select("source", "page_id", "batch", parse_body(F.col("body")).alias("p")).cache()
+    assert [r.page_id for r in parsed.where("not p.valid").collect()] == [3]
+    got = sorted((r.page_id, r.ordinal_results, r.recall_number) for r in flatten_page_files(parsed).collect())
     assert got == [
-        ("extra.json", 1, "recall_number-4"),
-        ("extra.json", 2, "recall_number-2"),
-        ("pretty.json", 1, "recall_number-1"),
-        ("pretty.json", 2, "recall_number-2"),
+        (0, 1, "recall_number-1"),
+        (0, 2, "recall_number-2"),
+        (0, 3, "recall_number-5"),
+        (4, 1, "recall_number-4"),
+        (4, 2, "recall_number-2"),
     ]
 
 

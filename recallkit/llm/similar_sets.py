@@ -34,6 +34,8 @@ COUNT_BITS = 18
 #: A profile counts a set's shingles by the last bits of their hash. Two sets share no
 #: more than the sum of the smaller counts.
 PROFILE = 256
+#: Entries of one list that are compared in one go; longer lists are dealt out in blocks.
+LIST_BLOCK = 8192
 #: Sets that one task compares with each other.
 BLOCK = 1024
 #: Relative cost of probing a long list against merging it, in the choice of the long lists.
@@ -144,6 +146,17 @@ def _may_be_similar(percent: int):
     return run
 
 
+def _in_blocks(entries: DataFrame) -> DataFrame:
+    """`entries` (shingle, node, ...) with each list longer than LIST_BLOCK replaced by
+    shorter ones, one for every two of its blocks, so that any two nodes still meet."""
+    blocks = entries.groupBy("shingle").agg(F.ceil(F.count("*") / LIST_BLOCK).alias("blocks")).where("blocks > 1")
+    entries = entries.join(broadcast_if_small(written(blocks, "long-lists")), "shingle", "left")
+    others = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1).cast("long")) - 1)
+    entries = entries.withColumn("own", F.pmod(F.xxhash64("node"), "blocks")).withColumn("other", F.explode(others))
+    two = F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other"))
+    return entries.withColumn("shingle", F.when(F.col("blocks").isNull(), F.col("shingle")).otherwise(two)).drop("blocks", "own", "other")
+
+
 def _deal(width: int):
     """The sets of candidate nodes, sent to every cell in which their block meets another."""
 
@@ -269,7 +282,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80, id_column
     shared = lists.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     entries = written(lists.join(shared.select("shingle"), "shingle").distinct(), "shared")
     profiles = measured.where("doc_id is not null and n_shingles > 0").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile"))
-    entries = entries.join(profiles, "node").repartition("shingle").sortWithinPartitions("shingle")
+    entries = _in_blocks(entries).join(profiles, "node").repartition("shingle").sortWithinPartitions("shingle")
     candidates = connected_components(entries.select("shingle", "node", "n_shingles", "profile").mapInArrow(_may_be_similar(percent), "a long, b long"))
 
     blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -294,7 +307,11 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """`docs` with one document, that with the smallest id, of each group of similar ones."""
-    groups = similar_groups(docs, width, percent)
-    dropped = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    """`docs` with one document, that with the smallest id, of each group of similar ones.
+
+    Rows that share an id stay or go together: they go if each of their texts is
+    similar to one with a smaller id. Rows without an id or without words stay.
+    """
+    groups = similar_groups(docs, width, percent).where("doc_id is not null")
+    dropped = groups.groupBy("doc_id").agg(F.bool_and(F.col("component_id") < F.col("doc_id")).alias("all")).where("all").select("doc_id")
     return docs.join(broadcast_if_small(written(dropped, "dropped")), "doc_id", "left_anti")

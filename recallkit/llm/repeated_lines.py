@@ -70,7 +70,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     `min_lines` lines that occurred before, and `removed`, the runs (first_line,
     last_line, kept_in) that were taken out, with line numbers from 0.
 
-    Lines are equal if they are so without outer white space; those without any
+    Lines are equal if they are so without outer blanks, tabs and returns; those without any
     other character match nothing. Before means a smaller doc_id, then a smaller line
     number. A null text stays null. Rows without id stay as they are, and nothing is
     removed because of them. Equal rows are one document and stay equal. Other
@@ -78,7 +78,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     lines = docs.where("doc_id is not null").select(*DOC, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.trim("line")).where("line <> ''").select(*DOC, "at", F.xxhash64("line").alias("line"))
+    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where("line <> ''").select(*DOC, "at", F.xxhash64("line").alias("line"))
     runs = repeated_runs(written(lines, "line-numbers"), min_lines)
 
     # Runs that overlap or touch become one.

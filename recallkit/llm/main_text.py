@@ -14,6 +14,7 @@ import math
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,13 +49,27 @@ _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
 
 
-class Block:
-    """Text between two block-level tags: its element, the score of what encloses it, and how much is links."""
+class Element(NamedTuple):
+    """An open element, with what is known of all around it."""
 
-    __slots__ = ("text", "path", "score", "linked")
+    tag: str
+    score: float
+    links: int
+    #: The innermost block-level element: its number, its parent's, and its depth among such elements.
+    number: int
+    parent: int
+    depth: int
 
-    def __init__(self, text: str, path: tuple[int, ...], score: float, linked: int):
-        self.text, self.path, self.score, self.linked = text, path, score, linked
+
+class Block(NamedTuple):
+    """Text between two block-level tags: the score of what encloses it, how much of it
+    is links, the element above its own, and the steps in the page's tree from the block before."""
+
+    text: str
+    score: float
+    linked: int
+    parent: int
+    distance: int
 
 
 def _element_score(tag: str, attributes: str) -> float:
@@ -71,23 +86,30 @@ def _element_score(tag: str, attributes: str) -> float:
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Unclosed, stray and cut-off tags are allowed."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]  # tag, number of the element, score with all around it
+    stack = [Element("", 0.0, 0, 0, -1, 0)]
     pieces: list[str] = []
-    number = links = linked = at = 0
+    number = linked = at = 0
+    last = top = 0  # depth of the last block, and the least depth since
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, last, top
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            outer = [x for x in stack if x[0] not in INLINE]
-            blocks.append(Block(text, tuple(x[1] for x in outer), stack[-1][2], min(linked, len(text))))
+            own = stack[-1]
+            blocks.append(Block(text, own.score, min(linked, len(text)), own.parent, last + own.depth - 2 * top))
+            last = top = own.depth
         pieces.clear()
         linked = 0
 
     def add(text: str) -> None:
         nonlocal linked
         pieces.append(text)
-        linked += len(text) if links else 0
+        linked += len(text) if stack[-1].links else 0
+
+    def leave(place: int) -> None:
+        nonlocal top
+        del stack[place:]
+        top = min(top, stack[-1].depth)
 
     for found in _MARKUP.finditer(page):
         add(page[at : found.start()])
@@ -98,18 +120,21 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in INLINE:
             close()
         if found["end"]:
-            place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if place and (tag not in INLINE or all(x[0] in INLINE for x in stack[place:])):
-                del stack[place:]
+            place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
+            if place and (tag not in INLINE or stack[place].number == stack[-1].number):
+                leave(place)
         elif tag not in VOID and not found["attributes"].endswith("/"):
             if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option"):  # these end an open one of their kind
-                place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] not in INLINE), 0)
-                if place and stack[place][0] == tag:
-                    del stack[place:]
-            number += 1
-            stack.append((tag, number, stack[-1][2] + _element_score(tag, found["attributes"])))
-        if tag == "a":
-            links = sum(x[0] == "a" for x in stack)
+                place = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag not in INLINE), 0)
+                if place and stack[place].tag == tag:
+                    leave(place)
+            around = stack[-1]
+            score, links = around.score + _element_score(tag, found["attributes"]), around.links + (tag == "a")
+            if tag in INLINE:
+                stack.append(around._replace(tag=tag, score=score, links=links))
+            else:
+                number += 1
+                stack.append(Element(tag, score, links, number, around.number, around.depth + 1))
     add(page[at:])
     close()
     return blocks
@@ -126,29 +151,33 @@ def content_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     for a, b, price in edges:
         room[a][b] = room[a].get(b, 0.0) + price
         room[b][a] = room[b].get(a, 0.0) + price
-    while True:
-        came = {k: k for k, x in enumerate(supply) if x > 1e-9}
-        queue, end = deque(came), None
-        while queue:
-            node = queue.popleft()
-            if demand[node] > 1e-9:
-                end = node
+    content = [False] * len(scores)
+    for start in range(len(scores)):
+        while supply[start] > 1e-9 and not content[start]:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue:
+                node = queue.popleft()
+                if demand[node] > 1e-9:
+                    end = node
+                    break
+                for other, free in room[node].items():
+                    if free > 1e-9 and other not in came and not content[other]:
+                        came[other] = node
+                        queue.append(other)
+            if end is None:  # nothing can flow out of these nodes any more, so later searches pass them by
+                for node in came:
+                    content[node] = True
                 break
-            for other, free in room[node].items():
-                if free > 1e-9 and other not in came:
-                    came[other] = node
-                    queue.append(other)
-        if end is None:
-            return [k in came for k in range(len(scores))]  # what the source still reaches
-        path = [end]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(supply[path[-1]], demand[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        supply[path[-1]] -= flow
-        demand[end] -= flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+            path = [end]
+            while path[-1] != start:
+                path.append(came[path[-1]])
+            flow = min(supply[start], demand[end], *(room[a][b] for b, a in zip(path, path[1:])))
+            supply[start] -= flow
+            demand[end] -= flow
+            for b, a in zip(path, path[1:]):
+                room[a][b] -= flow
+                room[b][a] += flow
+    return content
 
 
 def main_text(page: str | None) -> str:
@@ -159,14 +188,10 @@ def main_text(page: str | None) -> str:
         length = len(block.text)
         scores.append(1.0 + block.score + min(math.log2(1 + length / 40), 3.0) - 6.0 * block.linked / length)
         if k:
-            before = blocks[k - 1].path
-            shared = next((n for n, (a, b) in enumerate(zip(before, block.path)) if a != b), min(len(before), len(block.path)))
-            distance = len(before) + len(block.path) - 2 * shared
-            edges.append((k - 1, k, NEIGHBOUR_PRICE / (1 + distance)))
-        above = block.path[:-1]
-        if above in last_under and last_under[above] != k - 1:
-            edges.append((last_under[above], k, NEIGHBOUR_PRICE / 2))
-        last_under[above] = k
+            edges.append((k - 1, k, NEIGHBOUR_PRICE / (1 + block.distance)))
+        if last_under.get(block.parent, k - 1) != k - 1:
+            edges.append((last_under[block.parent], k, NEIGHBOUR_PRICE / 2))
+        last_under[block.parent] = k
     return " ".join(b.text for b, content in zip(blocks, content_cut(scores, edges)) if content)
 
 

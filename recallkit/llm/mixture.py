@@ -138,9 +138,10 @@ def mixed_corpus(spark: SparkSession, folder: str, budget_share: float = 1.0, ma
 
 def sample_to_weights(docs: DataFrame, budget_share: float, weights: dict[tuple, float] = CORPUS_WEIGHTS, seed: int = 7) -> DataFrame:
     """`docs` cut down to a share of its tokens so that sources come nearer to their
-    weights; no document is repeated. Documents without words are left out."""
-    placed = with_tree(docs)
+    weights; no document is repeated. Documents without words are left out. Columns
+    of any name pass through unchanged."""
+    placed = with_tree(docs.select("doc_id", "text", "lang", "source", F.struct("*").alias("row")))
     narrow = placed.select("doc_id", *TREE, word_count().alias("tokens")).where("tokens > 0")
     cutoffs = written(epoch_cutoffs(narrow, TREE, weights, budget_share, 1, seed), "cutoffs")
     kept = placed.where(F.col("text").rlike(r"\S")).join(broadcast_if_small(cutoffs), TREE).where(taken(seed) > 0)
-    return kept.select(*docs.columns)
+    return kept.select("row.*")

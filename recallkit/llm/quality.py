@@ -160,14 +160,14 @@ def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(rows, pa.int32()), pa.array(out, pa.binary())], ["label", "bag"])
 
 
-def _score(model: AttentionModel):
+def _score(model: AttentionModel, name: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [np.zeros(0)]
             for _, data, offsets in text_slices(batch.column("text")):
                 scores.append(model.score(*passage_features(data, offsets)))
             columns = [batch.column(k) for k in range(batch.num_columns)]
-            yield pa.record_batch([*columns, pa.array(np.concatenate(scores))], [*batch.schema.names, "score"])
+            yield pa.record_batch([*columns, pa.array(np.concatenate(scores))], [*batch.schema.names, name])
 
     return run
 
@@ -193,11 +193,11 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     return AttentionModel(N_FEATURES).fit(x, first, np.array([label for label, _ in order], float))
 
 
-def with_score(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """`docs` with a score from 0 to 1 for each text, which replaces a column of that
-    name. A null text counts as an empty one."""
-    docs = docs.drop("score")
-    return docs.mapInArrow(_score(model), docs.withColumn("score", F.lit(0.0)).schema)
+def with_score(docs: DataFrame, model: AttentionModel, name: str = "score") -> DataFrame:
+    """`docs` with a score from 0 to 1 for each text in the column `name`, which replaces
+    one of that name. A null text counts as an empty one."""
+    docs = docs.drop(name)
+    return docs.mapInArrow(_score(model, name), docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,5 +209,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """`docs` without those that score below the threshold."""
-    return with_score(docs, train(docs, labels)).where(F.col("score") >= threshold).select(*docs.columns)
+    """`docs` without those that score below the threshold. Columns of any name pass through unchanged."""
+    name = "score"
+    while name in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return with_score(docs, train(docs, labels), name).where(F.col(name) >= threshold).drop(name)

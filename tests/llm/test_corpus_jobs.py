@@ -18,7 +18,11 @@ def rows_of(df):
     return [r.asDict() for r in df.select("doc_id", "text").collect()]
 
 
-def test_similar_groups_equal_brute_force(odd_documents):
+@pytest.mark.parametrize("block", [1, None])
+def test_similar_groups_equal_brute_force(odd_documents, monkeypatch, block):
+    if block:  # every list and every group of candidates is dealt out in several blocks
+        monkeypatch.setattr(similar_sets, "LIST_BLOCK", block)
+        monkeypatch.setattr(similar_sets, "BLOCK", block)
     docs = {r["doc_id"]: shingles(r["text"], 4) for r in rows_of(odd_documents) if r["doc_id"] is not None}
     group = {i: i for i in docs}
     for _ in docs:
@@ -32,6 +36,12 @@ def test_similar_groups_equal_brute_force(odd_documents):
     assert [r.component_id for r in found if r.doc_id is None] == [None]
 
 
+def test_text_under_a_repeated_id_is_not_lost(spark):
+    first, own = (" ".join(f"{w}{k}" for k in range(30)) for w in "ab")
+    docs = spark.createDataFrame([(1, first), (2, first), (2, own), (3, first), (None, first), (4, None)], "doc_id long, text string")
+    assert sorted(r.doc_id or 0 for r in similar_sets.drop_similar(docs).collect()) == [0, 1, 2, 2, 4]
+
+
 def test_search_in_inverted_lists_equals_brute_force():
     rng = np.random.default_rng(3)
     pool = rng.integers(0, 2**63, 400, dtype=np.uint64)
@@ -60,11 +70,11 @@ def test_repeated_units_are_cut_where_they_repeat(odd_documents):
 
 def test_repeated_lines_equal_brute_force(spark):
     rng = np.random.default_rng(1)
-    texts = [(i, "\n".join(rng.choice(["a", "b", "c", " ", "d"], int(rng.integers(0, 9))))) for i in range(40)]
+    texts = [(i, "\n".join(rng.choice(["a", "b", "c", " ", "\ta", "b\r"], int(rng.integers(0, 9))))) for i in range(40)]
     docs = spark.createDataFrame([*texts, texts[3], (None, "a\nb"), (99, None)], "doc_id long, text string")
     seen, want = set(), {}
     for i, text in texts:
-        lines, gone = [x.strip(" ") for x in text.split("\n")], set()
+        lines, gone = [x.strip() for x in text.split("\n")], set()
         for k, pair in enumerate(zip(lines, lines[1:])):
             if all(pair):
                 gone |= {k, k + 1} if pair in seen else set()
@@ -116,6 +126,14 @@ def test_mixture_keeps_to_the_budget(odd_documents):
     assert mixture.sample_to_weights(odd_documents, 0.5).count() < kept.count()
 
 
+def test_filters_pass_columns_through_whatever_their_names(spark, odd_documents):
+    docs = odd_documents.selectExpr("*", "'a' epochs", "'b' cutoff", "'c' _lang", "'d' Score", "'e' row")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")  # labels of one kind: every text scores 1
+    for kept in (mixture.sample_to_weights(docs, 1.0), quality.drop_low_quality(docs, labels)):
+        assert kept.columns == docs.columns
+        assert {tuple(r) for r in kept.select("epochs", "cutoff", "_lang", "Score", "row").collect()} == {tuple("abcde")}
+
+
 def test_nearest_codes_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     codes = rng.integers(-(2**63), 2**63 - 1, 300)
@@ -138,6 +156,11 @@ def test_main_text_of_a_made_up_page():
     assert [main_text.main_text(x) for x in (None, "", "plain  text", "<p>a</p><")] == ["", "", "plain text", "a <"]
 
 
+def test_main_text_of_a_deeply_nested_page():
+    page = "<article>" + "".join(f"<div><p>Paragraph {k}." for k in range(5000))
+    assert main_text.main_text(page) == " ".join(f"Paragraph {k}." for k in range(5000))
+
+
 def test_cut_is_the_cheapest_labelling():
     rng = np.random.default_rng(4)
     for _ in range(30):

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from recallkit.llm.tables import broadcast_if_small, documents, written
 
 DOC = ["doc_id", "text_key"]
-#: Lines of the shortest run that is removed, a power of two.
-MIN_LINES = 2
+#: Lines of the shortest run that is removed, a power of two. With 1, a line that stands alone between new ones goes too.
+MIN_LINES = 1
 
 
 def _first_order(lines: DataFrame) -> DataFrame:
@@ -68,7 +68,8 @@ def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, the text without runs of at least
     `min_lines` lines that occurred before, and `removed`, the runs (first_line,
-    last_line, kept_in) that were taken out, with line numbers from 0.
+    last_line, kept_in) that were taken out, with line numbers from 0. Runs that touch
+    are reported as one; kept_in is the document where its first lines stood together first.
 
     Lines are equal if they are so without outer blanks, tabs and returns; those without any
     other character match nothing. Before means a smaller doc_id, then a smaller line

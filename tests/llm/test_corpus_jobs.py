@@ -68,23 +68,30 @@ def test_repeated_units_are_cut_where_they_repeat(odd_documents):
     assert sum((t or "").count("A shared sentence") for t in result.values()) == 2  # its first place, and one inside another unit
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("min_lines", [1, 2])
+def test_repeated_lines_equal_brute_force(spark, min_lines):
     rng = np.random.default_rng(1)
     texts = [(i, "\n".join(rng.choice(["a", "b", "c", " ", "\ta", "b\r"], int(rng.integers(0, 9))))) for i in range(40)]
     docs = spark.createDataFrame([*texts, texts[3], (None, "a\nb"), (99, None)], "doc_id long, text string")
     seen, want = set(), {}
     for i, text in texts:
         lines, gone = [x.strip() for x in text.split("\n")], set()
-        for k, pair in enumerate(zip(lines, lines[1:])):
-            if all(pair):
-                gone |= {k, k + 1} if pair in seen else set()
-                seen.add(pair)
+        for k, run in enumerate(zip(*(lines[n:] for n in range(min_lines)))):
+            if all(run):
+                gone |= set(range(k, k + min_lines)) if run in seen else set()
+                seen.add(run)
         want[i] = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
-    found = repeated_lines.remove_repeated_lines(docs).collect()
+    found = repeated_lines.remove_repeated_lines(docs, min_lines).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: r.text for r in found} == want | {None: "a\nb", 99: None}
 
 
+def test_a_single_repeated_line_is_removed(spark):
+    line = "A paragraph that two of the texts have in common."
+    docs = spark.createDataFrame([(1, line), (2, line), (3, f"new\n{line}\nalso new")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == {1: line, 2: "", 3: "new\nalso new"}
+
+
 def test_contained_items_equal_brute_force(spark, odd_documents):
     items = {1: " ".join(f"WORD{k}" for k in range(20, 40)), 2: " ".join(f"w{k}" for k in range(4990, 5000)), 3: "short text", 4: "", 5: None, 6: "not in any of these texts at all"}
     table = spark.createDataFrame([(i, t, 1) for i, t in items.items()] + [(None, "short text", 1), (3, "short text", 2)], "item_id long, text string, doc_id int")

@@ -13,7 +13,7 @@ Places whose run occurs once drop out at once, so each pass is smaller than the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recallkit.llm.tables import broadcast_if_small, documents, written
@@ -65,6 +65,12 @@ def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
     return runs.groupBy(*DOC, "at").agg(longest).select(*DOC, "at", "longest.*")
 
 
+def _filled_lines(text: str) -> Column:
+    """The lines of a text that aren't blank, without outer blanks, each with its number among all lines."""
+    lines = F.transform(F.split(text, "\n"), lambda line, i: F.struct(F.btrim(line, F.lit(" \t\r\f\v")).alias("line"), i.alias("number")))
+    return F.filter(lines, lambda x: x["line"] != "")
+
+
 def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, the text without runs of at least
     `min_lines` lines that occurred before, and `removed`, the runs (first_line,
@@ -72,14 +78,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     are reported as one; kept_in is the document where its first lines stood together first.
 
     Lines are equal if they are so without outer blanks, tabs and returns; those without any
-    other character match nothing. Before means a smaller doc_id, then a smaller line
+    other character are passed over, and go with a run that they stand in. Before means a smaller doc_id, then a smaller line
     number. A null text stays null. Rows without id stay as they are, and nothing is
     removed because of them. Equal rows are one document and stay equal. Other
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
-    lines = docs.where("doc_id is not null").select(*DOC, F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\r\f\v"))).where("line <> ''").select(*DOC, "at", F.xxhash64("line").alias("line"))
+    lines = docs.where("doc_id is not null").select(*DOC, F.posexplode(_filled_lines("text")).alias("at", "line"))
+    lines = lines.select(*DOC, "at", F.xxhash64("line.line").alias("line"))  # numbered without gaps, so that blank lines end no run
     runs = repeated_runs(written(lines, "line-numbers"), min_lines)
 
     # Runs that overlap or touch become one.
@@ -92,8 +98,22 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     removed = runs.groupBy(*DOC).agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line", "kept_in"))).alias("removed"))
 
     cut = docs.join(broadcast_if_small(written(removed, "removed")), DOC, "left")
-    inside = lambda i: F.exists("removed", lambda run: (i >= run["first_line"]) & (i <= run["last_line"]))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~inside(i)), "\n")
+    # Each array is bound once by an outer transform, not computed again for every run.
+    place = lambda numbers, run, edge: numbers[run[edge]].alias(edge)
+    original = lambda numbers: F.transform(
+        "removed", lambda run: F.struct(place(numbers, run, "first_line"), place(numbers, run, "last_line"), run["kept_in"].alias("kept_in"))
+    )
+    cut = cut.withColumn("removed", F.when(F.col("removed").isNotNull(), F.transform(F.array(_filled_lines("text")["number"]), original)[0]))
+    between = lambda lines, runs: F.transform(
+        F.sequence(F.lit(0), F.size(runs)),
+        lambda k: F.slice(
+            lines,
+            (start := F.when(k > 0, F.get(runs, k - 1)["last_line"] + 1).otherwise(0)) + 1,
+            F.coalesce(F.get(runs, k)["first_line"], F.size(lines)) - start,
+        ),
+    )
+    bound = F.array(F.struct(F.split("text", "\n").alias("lines"), F.col("removed").alias("runs")))
+    kept = F.array_join(F.flatten(F.transform(bound, lambda x: F.flatten(between(x["lines"], x["runs"])))), "\n")
     nothing = F.array().cast("array<struct<first_line:int,last_line:int,kept_in:long>>")
     return cut.select("doc_id", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept).alias("text"), F.coalesce("removed", nothing).alias("removed"))
 

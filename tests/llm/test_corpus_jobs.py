@@ -75,17 +75,25 @@ def test_repeated_lines_equal_brute_force(spark, min_lines):
     docs = spark.createDataFrame([*texts, texts[3], (None, "a\nb"), (99, None)], "doc_id long, text string")
     seen, want = set(), {}
     for i, text in texts:
-        lines, gone = [x.strip() for x in text.split("\n")], set()
-        for k, run in enumerate(zip(*(lines[n:] for n in range(min_lines)))):
-            if all(run):
-                gone |= set(range(k, k + min_lines)) if run in seen else set()
-                seen.add(run)
+        filled, gone = [(k, x.strip()) for k, x in enumerate(text.split("\n")) if x.strip()], set()
+        for run in zip(*(filled[n:] for n in range(min_lines))):
+            words = tuple(x for _, x in run)
+            gone |= {x for x, _ in run} if words in seen else set()
+            seen.add(words)
+        gone |= {k for (a, _), (b, _) in zip(filled, filled[1:]) if {a, b} <= gone for k in range(a, b)}  # blank lines between them
         want[i] = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
     found = repeated_lines.remove_repeated_lines(docs, min_lines).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: r.text for r in found} == want | {None: "a\nb", 99: None}
 
 
+def test_blank_lines_end_no_run(spark):
+    text = "One paragraph.\n\nAnother one.\n \n\nThe last."
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"\nnew\n{text}\n\nalso new")], "doc_id long, text string")
+    found = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in repeated_lines.remove_repeated_lines(docs, 2).collect()}
+    assert found == {1: (text, []), 2: ("", [(0, 5, 1)]), 3: ("\nnew\n\nalso new", [(2, 7, 1)])}
+
+
 def test_a_single_repeated_line_is_removed(spark):
     line = "A paragraph that two of the texts have in common."
     docs = spark.createDataFrame([(1, line), (2, line), (3, f"new\n{line}\nalso new")], "doc_id long, text string")

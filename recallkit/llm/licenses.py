@@ -3,7 +3,8 @@
 Near each word that a notice can't do without, the text is aligned with the
 template: words that occur once in both are anchors, the longest run of anchors
 in the same order holds, and the gaps between them are aligned in the same way.
-The share of the template's words that find their place is its coverage.
+The share of the template's words that find their place is its coverage. The words
+that tell a license from others, such as its name and version, must all find theirs.
 """
 
 from __future__ import annotations
@@ -33,18 +34,54 @@ TEMPLATES = {
     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "BSD redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
     "following conditions are met:",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "Creative Commons": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
     "All rights reserved": "All rights reserved.",
+    "BSD": "Released under the BSD License.",
+    "ISC": "Released under the ISC License.",
 }
+TEMPLATES |= {f"Apache-{v}": f"Licensed under the Apache License, Version {v}." for v in ("1.0", "1.1")}
+TEMPLATES |= {f"MPL-{v}": f"Licensed under the Mozilla Public License, Version {v}." for v in ("1.0", "1.1", "2.0")}
+for _name, _kind, _version in [
+    ("GPL-1.0", "", "1"), ("GPL-2.0", "", "2"), ("LGPL-2.0", "Library ", "2"), ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3"),
+]:
+    for _from, _to in (("GPL-3.0", _name), ("GPL notice", f"{_name} notice")):
+        TEMPLATES[_to] = TEMPLATES[_from].replace("GNU ", f"GNU {_kind}").replace("version 3", f"version {_version}")
+for _kind, _terms in {
+    "BY": "", "BY-SA": "-ShareAlike", "BY-ND": "-NoDerivatives", "BY-NC": "-NonCommercial", "BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _scope in {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        TEMPLATES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}."
+        if (_kind, _version) != ("BY", "4.0"):
+            TEMPLATES[f"Creative Commons {_kind} {_version}"] = f"This work is licensed under a Creative Commons Attribution{_terms} {_version} {_scope} License."
 #: Function words, which say nothing about where a notice stands.
 COMMON = set("a all an and any are as at be by for from in is it no of on or so that the this to under use version with you".split())
+#: Words that make another license of a notice when they are added to it; so do versions.
+NAMES = set(
+    "affero alike apache attribution bsd cc commercial creative derivatives derivs documentation gnu isc lesser library mit mozilla nc nd noncommercial "
+    "noderivatives noderivs sa share sharealike".split()
+)
+#: Words that notices of many licenses have. All others of a template of up to SHORT words tell its license.
+GENERAL = COMMON | set("general generic international license licensed public released unported work".split())
+SHORT = 20
 #: Gaps without anchors are aligned word by word up to this many pairs; the two ends of larger ones are compared.
 PAIRS = 20_000
 
 _WORD = re.compile(r"\w+(?:\.\d+)*")
+_VERSION = re.compile(r"v?(\d{1,2}(?:\.\d+)*?)(?:\.0)*")
+
+
+def _plain(word: str) -> str:
+    """A word with versions written in one way: 3 for v3 and 3.0."""
+    version = _VERSION.fullmatch(word)
+    return version[1] if version else word
+
+
+def telling_places(words: list[str]) -> set[int]:
+    """Places of a template's words that tell its license from others."""
+    return {
+        k for k, w in enumerate(words)
+        if w in NAMES or _VERSION.fullmatch(w) or (len(words) <= SHORT and w not in GENERAL) or (w == "by" and words[k - 1 : k] == ["cc"])
+    }
 
 
 def _increasing(places: list[int]) -> list[int]:
@@ -124,6 +161,8 @@ class Scanner:
         self.percent = percent
         self.templates = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
         self.keys = {name: key_words(words, percent) for name, words in self.templates.items() if words}
+        self.plain = {name: [_plain(w) for w in words] for name, words in self.templates.items()}
+        self.telling = {name: telling_places(words) for name, words in self.plain.items()}
         self.every = sorted(set().union(*self.keys.values()), key=len, reverse=True)
         self.any_key = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.every))})\b", re.IGNORECASE)
 
@@ -133,12 +172,14 @@ class Scanner:
         if not any(word in lower for word in self.every):
             return []
         found = []
+        words = [(m.start(), m.end(), _plain(m[0].lower())) for m in _WORD.finditer(text)]
+        starts = [x[0] for x in words]
         seen: dict[str, int] = {}
         for hit in self.any_key.finditer(text):
-            word = hit[0].lower()
+            word, at = hit[0].lower(), bisect_left(starts, hit.start())
             for name, keys in self.keys.items():
                 if word in keys and hit.start() >= seen.get(name, 0):
-                    if match := self._match(name, text, hit.start(), word):
+                    if match := self._match(name, words, at, word):
                         found.append(match)
                         seen[name] = match[2][1]
         out: list[tuple[str, int, int, float]] = []
@@ -147,20 +188,31 @@ class Scanner:
                 out.append((name, start, end, coverage))
         return sorted(out, key=lambda x: x[1:3])
 
-    def _match(self, name: str, text: str, at: int, word: str) -> tuple[int, float, tuple[int, int], str] | None:
-        template = self.templates[name]
-        slack = 2 + len(template) // 4
-        reach = 16 * (len(template) + slack)
-        before = [(m.start() + max(0, at - reach), m.end() + max(0, at - reach), m[0].lower()) for m in _WORD.finditer(text[max(0, at - reach) : at])]
-        after = [(m.start() + at, m.end() + at, m[0].lower()) for m in _WORD.finditer(text[at : at + reach])]
+    def _match(self, name: str, words: list[tuple[int, int, str]], at: int, word: str) -> tuple[int, float, tuple[int, int], str] | None:
+        template, telling = self.plain[name], self.telling[name]
+        own = {template[k] for k in telling}
         best = None
-        for k in [k for k, w in enumerate(template) if w == word]:
-            near = before[len(before) - min(len(before), k + slack) :] + after[: len(template) - k + slack]
-            pairs = patience_alignment([x[2] for x in near], template)
-            if 100 * len(pairs) >= self.percent * len(template) and (best is None or len(pairs) > best[0]):
-                best = (len(pairs), len(pairs) / len(template), (near[pairs[0][0]][0], near[pairs[-1][0]][1]), name)
+        for k in [k for k, w in enumerate(self.templates[name]) if w == word]:
+            for slack in (2 + len(template) // 4, 0):  # without slack, a second notice close by can't draw words to itself
+                near = words[max(0, at - k - slack) : at + len(template) - k + slack]
+                if not own <= {x[2] for x in near}:
+                    break
+                pairs = patience_alignment([x[2] for x in near], template)
+                if 100 * len(pairs) >= self.percent * len(template) and self._tells(near, pairs, telling, own):
+                    if best is None or len(pairs) > best[0]:
+                        best = (len(pairs), len(pairs) / len(template), (near[pairs[0][0]][0], near[pairs[-1][0]][1]), name)
+                    break
         return best
 
+    @staticmethod
+    def _tells(near: list[tuple[int, int, str]], pairs: list[tuple[int, int]], telling: set[int], own: set[str]) -> bool:
+        """Whether all telling words are aligned, and none of another license stands between them."""
+        places = [i for i, j in pairs if j in telling]
+        if len(places) < len(telling):
+            return False
+        between = {x[2] for x in near[places[0] : places[-1]]} - own if places else set()
+        return not any(w in NAMES or _VERSION.fullmatch(w) for w in between)
+
 
 def _scan(templates: dict[str, str], percent: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +230,8 @@ def _scan(templates: dict[str, str], percent: int):
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, percent: int = 80) -> DataFrame:
     """(doc_id, license, start, end, coverage) for each place in a text (doc_id, text)
-    that has at least `percent` % of a template's words in their order.
+    that has at least `percent` % of a template's words in their order, among them all
+    that tell its license from others.
 
     Offsets count code points. A text may hold several notices; a null or empty one
     holds none. Rows stand alone, so equal or null ids are no matter; other columns

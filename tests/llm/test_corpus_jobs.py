@@ -197,6 +197,30 @@ def test_licenses_are_found_with_small_changes():
     assert scanner.scan("") == []
 
 
+@pytest.mark.parametrize(
+    "text, found",
+    [
+        ("Released under the BSD License", ["BSD"]),
+        ("Released under the Sample License", []),
+        ("This work is licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.0", ["LGPL-3.0"]),
+        ("Licensed under the Apache License, Version 1.1", ["Apache-1.1"]),
+        ("Licensed under the Apache License v2", ["Apache-2.0"]),
+        ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+        ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ["Creative Commons BY-NC 4.0"]),
+        (licenses.TEMPLATES["GPL notice"].replace("version 3", "version 2"), ["GPL-2.0 notice"]),
+    ],
+)
+def test_licenses_are_told_by_name_and_version(text, found):
+    assert [x[0] for x in licenses.Scanner(licenses.TEMPLATES, 80).scan(f"Some words. {text}. More words follow.")] == found
+
+
+def test_every_template_finds_itself():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 80)
+    assert {name: [x[0] for x in scanner.scan(text)] for name, text in licenses.TEMPLATES.items()} == {name: [name] for name in licenses.TEMPLATES}
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     found = quality.document_quality(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()

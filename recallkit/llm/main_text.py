@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as text.
-UNSEEN = ["head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title"]
+UNSEEN = ["script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title"]
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that enclose no text. A head is one: what may stand in it is unseen by itself, and anything else ends it, with or without </head>.
+VOID = set("area base br col embed head hr img input link meta param source track wbr".split())
 #: What an element says for (above 0) or against its text being content.
 TAG_SCORE = {"article": 5.0, "main": 4.0, "nav": -9.0, "footer": -9.0, "header": -7.0, "aside": -9.0, "form": -9.0, "menu": -9.0, "dialog": -9.0}
 #: Words in class, id or role that mark boilerplate, and those that mark content.
@@ -40,6 +41,7 @@ NEIGHBOUR_PRICE = 1.5
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg(?![\w:-])(?>[^\"'>]+|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # closed in its own tag, so nothing is inside
     rf"|<(?P<unseen>{'|'.join(UNSEEN)})(?![\w:-])[^>]*+>?.*?(?:</(?P=unseen)\s*+>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*+)(?P<attributes>(?>[^\"'>]+|\"[^\"]*\"|'[^']*')*+)[^>]*+>?"
     r"|<[!?][^>]*+>?",

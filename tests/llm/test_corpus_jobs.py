@@ -171,6 +171,17 @@ def test_main_text_of_a_made_up_page():
     assert [main_text.main_text(x) for x in (None, "", "plain  text", "<p>a</p><")] == ["", "", "plain text", "a <"]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<head><title>T</title><body>", "<head><meta charset=utf-8><style>p {}</style><title>T</title>", "<head><title>T</title></head><body>",
+        '<body><svg class="icon" aria-label="a > b"/>', "<body><svg/><svg><text>Unseen</text></svg>",
+    ],
+)
+def test_unseen_elements_end_where_they_should(start):
+    assert main_text.main_text(f"<html>{start}<article><p>The text of the page.</p></article>") == "The text of the page."
+
+
 def test_main_text_of_a_deeply_nested_page():
     page = "<article>" + "".join(f"<div><p>Paragraph {k}." for k in range(5000))
     assert main_text.main_text(page) == " ".join(f"Paragraph {k}." for k in range(5000))

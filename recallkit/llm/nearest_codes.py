@@ -11,12 +11,13 @@ neighbour.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import combinations
 from math import log2
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,26 +29,28 @@ INDEXED_CODES = 1 << 20
 QUERIES = 1 << 20
 
 
-def _encode(dimensions: int, seed: int):
-    planes = np.random.default_rng(seed).normal(size=(dimensions, BITS))
-
+def _encode(seed: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes = lru_cache(16)(lambda dimensions: np.random.default_rng(seed).normal(size=(dimensions, BITS)))
         for batch in batches:
-            flat = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-            side = flat.reshape(-1, dimensions) @ planes > 0
-            yield pa.record_batch([batch.column(0), pa.array(np.packbits(side, axis=1).view(np.int64)[:, 0])], ["vec_id", "code"])
+            sizes = pc.list_value_length(batch.column(1)).to_numpy(zero_copy_only=False)
+            for dimensions in np.unique(sizes).tolist():
+                rows = batch.filter(pa.array(sizes == dimensions))
+                flat = rows.column(1).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+                side = flat.reshape(-1, dimensions) @ planes(dimensions) > 0
+                codes = pa.array(np.packbits(side, axis=1).view(np.int64)[:, 0])
+                yield pa.record_batch([rows.column(0), codes, pa.array(np.full(len(codes), dimensions, np.int32))], ["vec_id", "code", "dimensions"])
 
     return run
 
 
 def binary_codes(vectors: DataFrame, seed: int = 5) -> DataFrame:
-    """(vec_id, code): on which side of 64 random planes each vector (vec_id, embedding)
-    lies. Left out are rows without id, and vectors that are null, hold nulls or NaN,
-    or differ in length from the longest."""
-    usable = vectors.where("vec_id is not null and embedding is not null and not exists(embedding, x -> x is null or isnan(x))")
+    """(vec_id, code, dimensions): on which side of 64 random planes each vector (vec_id,
+    embedding) lies, and its length. Only codes of vectors of one length can be compared.
+    Left out are rows without id, and vectors that are null, empty, or hold nulls or NaN."""
+    usable = vectors.where("vec_id is not null and size(embedding) > 0 and not exists(embedding, x -> x is null or isnan(x))")
     usable = usable.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
-    dimensions = usable.agg(F.max(F.size("embedding"))).first()[0] or 1
-    return usable.where(F.size("embedding") == dimensions).mapInArrow(_encode(dimensions, seed), "vec_id long, code long")
+    return usable.mapInArrow(_encode(seed), "vec_id long, code long, dimensions int")
 
 
 class CodeIndex:
@@ -103,7 +106,7 @@ class CodeIndex:
         return np.repeat(query, sizes), self.ids[np.repeat(self.first[code], sizes) + inside], np.repeat(distance, sizes)
 
 
-def _search(queries: np.ndarray, wanted: int):
+def _search(queries: np.ndarray, lengths: np.ndarray, wanted: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in (*batches, None):
@@ -112,11 +115,17 @@ def _search(queries: np.ndarray, wanted: int):
                 n += batch.num_rows
             if held and (batch is None or n >= INDEXED_CODES):
                 rows = pa.Table.from_batches(held)
-                index = CodeIndex(rows["vec_id"].to_numpy(), rows["code"].to_numpy().view(np.uint64), wanted)
-                for at in range(0, len(queries), 32):
-                    some = queries[at : at + 32]
-                    query, ids, distance = index.nearest(some.view(np.uint64), wanted)
-                    yield pa.record_batch([pa.array(some[query]), pa.array(ids), pa.array(distance.astype(np.int32))], ["query", "vec_id", "distance"])
+                ids, codes, sizes = (rows[x].to_numpy() for x in ("vec_id", "code", "dimensions"))
+                for dimensions in np.intersect1d(sizes, lengths):
+                    own, searched = sizes == dimensions, queries[lengths == dimensions]
+                    index = CodeIndex(ids[own], codes[own].view(np.uint64), wanted)
+                    for at in range(0, len(searched), 32):
+                        some = searched[at : at + 32]
+                        query, near, distance = index.nearest(some.view(np.uint64), wanted)
+                        yield pa.record_batch(
+                            [pa.array(some[query]), pa.array(np.full(len(query), dimensions, np.int32)), pa.array(near), pa.array(distance.astype(np.int32))],
+                            ["query", "dimensions", "vec_id", "distance"],
+                        )
                 held, n = [], 0
 
     return run
@@ -124,7 +133,8 @@ def _search(queries: np.ndarray, wanted: int):
 
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, distance): the `k` rows of `codes` nearest to each row
-    of `queries` (both vec_id and code), the smaller id first at equal distance.
+    of `queries` (both vec_id and code), the smaller id first at equal distance. If the
+    tables have a column `dimensions`, only rows that agree in it are compared.
 
     Each task indexes its own codes and searches them for all queries, in blocks
     of a fixed number of queries; the best of all tasks are the result. A row isn't its
@@ -132,16 +142,18 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     repeat an id with the same code count once.
     """
     wanted = k + 1  # the query itself may be among them
-    codes = written(codes.select("vec_id", "code").distinct(), "codes")
-    searches = written(queries.select(F.col("code").alias("query")).distinct(), "searches")
+    codes, queries = (x if "dimensions" in x.columns else x.withColumn("dimensions", F.lit(0)) for x in (codes, queries))
+    codes = written(codes.select("vec_id", "code", "dimensions").distinct(), "codes")
+    searches = written(queries.select(F.col("code").alias("query"), "dimensions").distinct(), "searches")
     blocks = max(1, -(-searches.count() // QUERIES))
     found = []
     for block in range(blocks):
-        some = searches.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toPandas()["query"].to_numpy(np.int64)
-        found.append(codes.mapInArrow(_search(some, wanted), "query long, vec_id long, distance int"))
-    nearest = Window.partitionBy("query").orderBy("distance", "vec_id")
+        some = searches.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toPandas()
+        search = _search(some["query"].to_numpy(np.int64), some["dimensions"].to_numpy(np.int32), wanted)
+        found.append(codes.mapInArrow(search, "query long, dimensions int, vec_id long, distance int"))
+    nearest = Window.partitionBy("query", "dimensions").orderBy("distance", "vec_id")
     best = reduce(DataFrame.unionByName, found).withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= wanted).drop("n")
-    pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query")).distinct().join(best, "query")
+    pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query"), "dimensions").distinct().join(best, ["query", "dimensions"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     return pairs.where("query_id <> vec_id").withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 

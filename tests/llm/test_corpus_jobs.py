@@ -161,6 +161,15 @@ def test_nearest_codes_equal_brute_force(spark):
         assert [(r.distance, r.vec_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == order
 
 
+def test_vectors_are_searched_among_those_of_their_length(spark):
+    rng = np.random.default_rng(6)
+    sizes = {i: 5 if i in (7, 8) else 6 if i == 9 else 4 for i in range(12)}  # three made-up vectors are too long
+    vectors = spark.createDataFrame([(i, rng.normal(size=n).tolist()) for i, n in sizes.items()] + [(12, []), (13, None)], "vec_id long, embedding array<double>")
+    codes = nearest_codes.binary_codes(vectors)
+    found = {(r.query_id, r.vec_id) for r in nearest_codes.nearest_codes(codes, codes, k=20).collect()}
+    assert found == {(a, b) for a in sizes for b in sizes if a != b and sizes[a] == sizes[b]}
+
+
 def test_main_text_of_a_made_up_page():
     page = (
         '<body class="has-sidebar"><header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div><article><h1>Title</h1>'

@@ -63,7 +63,7 @@ NAMES = set(
 #: Words that notices of many licenses have. All others of a template of up to SHORT words tell its license.
 GENERAL = COMMON | set("general generic international license licensed public released unported work".split())
 SHORT = 20
-#: Gaps without anchors are aligned word by word up to this many pairs; the two ends of larger ones are compared.
+#: Gaps without anchors are aligned in one table up to this many pairs of words; larger ones are halved first.
 PAIRS = 20_000
 
 _WORD = re.compile(r"\w+(?:\.\d+)*")
@@ -101,8 +101,24 @@ def _increasing(places: list[int]) -> list[int]:
     return out[::-1]
 
 
+def _common_lengths(a: list[str], b: list[str]) -> list[int]:
+    """Length of the longest common subsequence of `a` and each beginning of `b`."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row
+
+
 def _pairwise(a: list[str], b: list[str]) -> list[tuple[int, int]]:
-    """The longest common subsequence of two short gaps."""
+    """The longest common subsequence of two gaps. Large ones are cut in two where the
+    halves have most in common (Hirschberg), so memory grows with their length only."""
+    if len(a) > 1 and len(a) * len(b) > PAIRS:
+        half = len(a) // 2
+        left, right = _common_lengths(a[:half], b), _common_lengths(a[half:][::-1], b[::-1])[::-1]
+        cut = max(range(len(b) + 1), key=lambda j: left[j] + right[j])
+        return _pairwise(a[:half], b[:cut]) + [(i + half, j + cut) for i, j in _pairwise(a[half:], b[cut:])]
     best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
@@ -141,7 +157,7 @@ def patience_alignment(a: list[str], b: list[str]) -> list[tuple[int, int]]:
             pairs += anchors
             edges = [(a0 - 1, b0 - 1), *anchors, (a1, b1)]
             gaps += [(i + 1, k, j + 1, m) for (i, j), (k, m) in zip(edges, edges[1:]) if k - i > 1 and m - j > 1]
-        elif (a1 - a0) * (b1 - b0) <= PAIRS:
+        else:
             pairs += [(a0 + i, b0 + j) for i, j in _pairwise(a[a0:a1], b[b0:b1])]
     return sorted(pairs)
 

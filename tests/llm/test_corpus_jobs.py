@@ -236,6 +236,15 @@ def test_licenses_are_told_by_name_and_version(text, found):
     assert [x[0] for x in licenses.Scanner(licenses.TEMPLATES, 80).scan(f"Some words. {text}. More words follow.")] == found
 
 
+def test_large_gaps_are_aligned_inside(monkeypatch):
+    rng = np.random.default_rng(7)
+    a, b = (["x", *rng.choice(list("abcd"), 200).tolist(), "y"][k:][: 201] for k in (0, 1))
+    found = licenses.patience_alignment(a, b)
+    monkeypatch.setattr(licenses, "PAIRS", 10**6)  # the same in one table
+    assert len(found) == len(licenses.patience_alignment(a, b)) > 100
+    assert all(a[i] == b[j] for i, j in found) and all(i < k and j < m for (i, j), (k, m) in zip(found, found[1:]))
+
+
 def test_every_template_finds_itself():
     scanner = licenses.Scanner(licenses.TEMPLATES, 80)
     assert {name: [x[0] for x in scanner.scan(text)] for name, text in licenses.TEMPLATES.items()} == {name: [name] for name in licenses.TEMPLATES}

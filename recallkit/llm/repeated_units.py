@@ -23,7 +23,15 @@ from recallkit.llm.tables import broadcast_if_small, documents, written
 #: Shorter lines, such as headings and list marks, may repeat by chance and stay.
 MIN_WORDS = 5
 
-_END = re.compile(r"[.!?]+[^\S\n]+|\n")
+#: Characters of scripts that put no blanks between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); so many count as a word.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+CHARACTERS = 2
+
+_END = re.compile(r"[.!?]+[^\S\n]+|[。！？｡။]+[」』）”’]*[^\S\n]*|\n")
+
+
+def _is_long(words: list[str], min_words: int) -> bool:
+    return len(words) >= min_words or sum(max(1, len(UNSPACED.findall(w)) // CHARACTERS) for w in words) >= min_words
 
 
 def text_units(text: str, min_words: int) -> Iterator[tuple[int, int, list[str]]]:
@@ -34,7 +42,7 @@ def text_units(text: str, min_words: int) -> Iterator[tuple[int, int, list[str]]
         sentence = text[at : found.end()].lower().split()
         words += sentence
         at = found.end()
-        if len(sentence) >= min_words or found[0] == "\n":
+        if _is_long(sentence, min_words) or found[0] == "\n":
             yield start, at, words
             start, words = at, []
     if start < len(text):
@@ -47,7 +55,7 @@ def _units(min_words: int):
             rows, units, starts, ends = [], [], [], []
             for k, text in enumerate(batch.column("text").to_pylist()):
                 for start, end, words in text_units(text, min_words):
-                    if len(words) >= min_words:
+                    if _is_long(words, min_words):
                         rows.append(k)
                         units.append(xxhash.xxh3_64_intdigest(" ".join(words)) - 2**63)
                         starts.append(start)

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,17 @@ def test_repeated_units_are_cut_where_they_repeat(odd_documents):
     assert sum((t or "").count("A shared sentence") for t in result.values()) == 2  # its first place, and one inside another unit
 
 
+@pytest.mark.parametrize("sentence", ["这句话在几篇文章里都出现过。", "この文はいくつかの文書に出てきます。", "ประโยคนี้มีอยู่ในหลายเอกสาร\n"])
+def test_units_of_scripts_without_blanks(sentence):
+    def units(text):
+        batch = pa.record_batch([pa.array([1]), pa.array([1]), pa.array([text])], ["doc_id", "text_key", "text"])
+        return {x for found in repeated_units._units(5)([batch]) for x in found["unit"].to_pylist()}
+
+    own = units(sentence)
+    assert len(own) == 1 and own < units(f"我们今天去公园散步了。{sentence}他们明天再来这里看看。")
+    assert not units("是。")
+
+
 @pytest.mark.parametrize("min_lines", [1, 2])
 def test_repeated_lines_equal_brute_force(spark, min_lines):
     rng = np.random.default_rng(1)

@@ -81,7 +81,10 @@ def gram_tables(column: pa.Array, widths: range, buckets: int) -> Iterator[tuple
         for width in widths:
             begin = np.arange(len(ends))
             begin = begin[begin + width <= np.repeat(rows[1:], np.diff(rows))]
-            grams = [raw[a:b] for a, b in zip(starts[begin].tolist(), ends[begin + width - 1].tolist())]
+            if width == 1:
+                grams = raw.split(b" ")[:-1]
+            else:
+                grams = [raw[a:b] for a, b in zip(starts[begin].tolist(), ends[begin + width - 1].tolist())]
             found.append((GramTable(grams, buckets), np.searchsorted(begin, rows)))
         yield first, np.diff(rows), found
 

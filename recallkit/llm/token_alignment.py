@@ -11,8 +11,10 @@ in a vector as long as the vocabulary. Only the links of other groups are counte
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import sha256
@@ -26,6 +28,10 @@ from recallkit.llm.tables import broadcast_if_small, documents, written
 
 #: Characters of text that are tokenized at a time.
 SLICE = 500_000
+#: How byte-level vocabularies of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Blanks in a row from which the faster encoder runs out of stack.
+_MANY_BLANKS = re.compile(r"\s{10000}")
 #: What follows a token in the text form of the groups: more of its side, the other side, the next group, nothing.
 _MARKS = (",", "|", ";", "")
 
@@ -42,12 +48,15 @@ def _byte_characters() -> dict[str, int]:
 class Vocabularies:
     """Two tokenizers, the bytes of their tokens, and for each id of the first the one with the same bytes, or -1."""
 
-    first: object
-    second: object
+    first: Callable[[str], np.ndarray]
+    second: Callable[[list[str]], list[list[int]]]
     first_bytes: np.ndarray
     second_bytes: np.ndarray
     same: np.ndarray
 
+    def __post_init__(self):
+        self.lengths = [np.array([len(text) for text in texts]) for texts in (self.first_bytes, self.second_bytes)]
+
 
 def _as_objects(items: list) -> np.ndarray:
     out = np.empty(len(items), object)
@@ -55,34 +64,51 @@ def _as_objects(items: list) -> np.ndarray:
     return out
 
 
+def _byte_level(file: str) -> tuple[Callable[[str], np.ndarray], list[bytes]]:
+    """The encoder of a byte-level vocabulary file, and the bytes of each token."""
+    import tiktoken
+    from tokenizers import Tokenizer
+
+    slow = Tokenizer.from_file(file)
+    slow.encode_special_tokens = True
+    encode = lambda text: np.array(slow.encode(text, add_special_tokens=False).ids, np.int64)
+    characters, vocabulary = _byte_characters(), slow.get_vocab()
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, number in vocabulary.items():
+        tokens[number] = bytes(characters[c] for c in token) if all(c in characters for c in token) else token.encode()
+    with open(file, encoding="utf-8") as source:
+        definition = json.load(source)
+    merges = [vocabulary["".join(m) if isinstance(m, list) else m.replace(" ", "", 1)] for m in definition["model"]["merges"]]
+    if merges != sorted(merges) or definition["normalizer"] or definition["pre_tokenizer"].get("type") != "ByteLevel" or definition["pre_tokenizer"]["add_prefix_space"]:
+        return encode, tokens
+    # If later merges have higher ids, the ids alone say what merges first. An encoder that works so is four times as fast.
+    added = {token["id"] for token in definition["added_tokens"]}
+    ranks = {text: k for k, text in enumerate(tokens) if k not in added}
+    fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: encode(text) if _MANY_BLANKS.search(text) else np.array(fast.encode_ordinary(text), np.int64), tokens
+
+
 @lru_cache(2)
 def vocabularies(byte_level_file: str, piece_file: str) -> Vocabularies:
     """Loads both tokenizers, once in each Python process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     from sentencepiece import SentencePieceProcessor
-    from tokenizers import Tokenizer
 
-    first, second = Tokenizer.from_file(byte_level_file), SentencePieceProcessor(model_file=piece_file)
-    first.encode_special_tokens = True
-    characters, vocabulary = _byte_characters(), first.get_vocab()
-    first_bytes = [b""] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        first_bytes[number] = bytes(characters[c] for c in token) if all(c in characters for c in token) else token.encode()
+    first, first_bytes = _byte_level(byte_level_file)
+    second = SentencePieceProcessor(model_file=piece_file)
     pieces = (second.id_to_piece(k) for k in range(second.get_piece_size()))
     second_bytes = [bytes([int(p[3:5], 16)]) if second.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
     numbers = {text: k for k, text in enumerate(second_bytes)}  # a piece comes after the byte that it equals
     same = np.array([numbers.get(text, -1) for text in first_bytes])
-    return Vocabularies(first, second, _as_objects(first_bytes), _as_objects(second_bytes), same)
+    return Vocabularies(first, lambda texts: second.encode(texts, num_threads=1), _as_objects(first_bytes), _as_objects(second_bytes), same)
 
 
 def _tokens(v: Vocabularies, texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(row, ids of the first, ids of the second) for texts that both tokenizers give back byte for byte."""
     rows = [k for k, text in enumerate(texts) if text]
-    firsts = v.first.encode_batch([f" {texts[k]}" for k in rows], add_special_tokens=False)
-    seconds = v.second.encode([texts[k] for k in rows], num_threads=1) if rows else []
-    for k, first, second in zip(rows, firsts, seconds):
-        first, second, whole = np.array(first.ids, np.int64), np.array(second, np.int64), f" {texts[k]}".encode()
-        if b"".join(v.first_bytes[first].tolist()) == whole == b"".join(v.second_bytes[second].tolist()):
+    for k, second in zip(rows, v.second([texts[k] for k in rows]) if rows else []):
+        whole = f" {texts[k]}"
+        first, second = v.first(whole), np.array(second, np.int64)
+        if b"".join(v.first_bytes[first].tolist()) == whole.encode() == b"".join(v.second_bytes[second].tolist()):
             yield k, first, second
 
 
@@ -106,14 +132,15 @@ def aligned(v: Vocabularies, texts: list[str | None]) -> list[pa.Array]:
     if tokens:
         rows, firsts, seconds = np.array([t[0] for t in tokens]), [t[1] for t in tokens], [t[2] for t in tokens]
         first, second = np.concatenate(firsts), np.concatenate(seconds)
-        ends = [np.cumsum([len(x) for x in b[ids]]) for b, ids in ((v.first_bytes, first), (v.second_bytes, second))]
+        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(v.lengths, (first, second))]
         n_first[rows], n_second[rows] = [len(x) for x in firsts], [len(x) for x in seconds]
         text_ends = ends[0][np.cumsum(n_first[rows]) - 1]
-        cuts = np.intersect1d(*ends, assume_unique=True)
+        pieces = np.sort(np.concatenate(ends), kind="stable")
+        shared = np.r_[pieces[1:] == pieces[:-1], False]
+        cuts, pieces = pieces[shared], pieces[~shared]
         n_groups[rows] = np.bincount(np.searchsorted(text_ends, cuts), minlength=len(rows))
 
         # Between two neighbouring ends of any token lies a piece of exactly one link.
-        pieces = np.union1d(*ends)
         a, b = first[np.searchsorted(ends[0], pieces)], second[np.searchsorted(ends[1], pieces)]
         owner, group = np.searchsorted(text_ends, pieces), np.searchsorted(cuts, pieces)
         n_links[rows] = np.bincount(owner, minlength=len(rows))

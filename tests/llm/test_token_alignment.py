@@ -5,6 +5,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 from recallkit.llm.token_alignment import align_tokens, vocabularies
 
@@ -16,6 +17,7 @@ TEXTS = {
     5: " ",
     6: "這是一個句子 🦊 <|endoftext|> <s> aaaa aaaaaaa",
     7: "a ▁ in the text comes back as a blank",  # no tokens
+    9: "many" + " " * 200_000 + "blanks\n" + "\t" * 9_999 + "x" * 5_000,
     8: "Wiederholung Wiederholung Donaudampfschifffahrt " * 30,
 }
 
@@ -35,10 +37,12 @@ def spans(ids, texts):
 
 def expected(files, docs):
     v, found, corpus = vocabularies(*files), {}, Counter()
+    first = Tokenizer.from_file(files[0])
+    first.encode_special_tokens = True
     for key, text in docs:
         if not text:
             continue
-        a, b = v.first.encode(f" {text}", add_special_tokens=False).ids, v.second.encode(text)
+        a, b = first.encode(f" {text}", add_special_tokens=False).ids, v.second([text])[0]
         whole = f" {text}".encode()
         if b"".join(v.first_bytes[i] for i in a) != whole or b"".join(v.second_bytes[i] for i in b) != whole:
             continue

@@ -17,7 +17,6 @@ TEXTS = {
     5: " ",
     6: "這是一個句子 🦊 <|endoftext|> <s> aaaa aaaaaaa",
     7: "a ▁ in the text comes back as a blank",  # no tokens
-    9: "many" + " " * 200_000 + "blanks\n" + "\t" * 9_999 + "x" * 5_000,
     8: "Wiederholung Wiederholung Donaudampfschifffahrt " * 30,
 }
 
@@ -75,6 +74,12 @@ def test_alignment_equals_a_plain_loop(spark, files):
     assert {tuple(r) for r in pairs.collect()} == links
 
 
+@pytest.mark.parametrize("text", ["many" + " " * 200_000 + "blanks", "\t" * 9_999 + "x" * 5_000, "\x85\u00a0\u2028\u3000 a1's \r\n \x0b1st"])
+def test_encoder_equals_the_tokenizer_of_the_file(files, text):
+    first = Tokenizer.from_file(files[0])
+    assert vocabularies(*files).first(text).tolist() == first.encode(text, add_special_tokens=False).ids
+
+
 def test_repeated_ids_are_texts_of_their_own(spark, files):
     docs = spark.createDataFrame([(1, "one text"), (1, "one text"), (1, "another text of this id")], "doc_id long, text string")
     assert sorted(r.n_a for r in align_tokens(docs, *files)[0].collect()) == [2, 2, 5]

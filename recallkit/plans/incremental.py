@@ -13,14 +13,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recallkit.operators.clean import split_complete
 from recallkit.operators.select import select_window_records
-from recallkit.plans import store as st
-from recallkit.plans.events import event_build, reject_table
+from recallkit.plans import received
+from recallkit.plans.events import event_build
 from recallkit.session import scratch_path
 from recallkit.sources import feed
 from recallkit.sources.json_pages import flatten_parsed_pages, is_parseable, parse_pages, unparseable_parsed_pages
-from recallkit.sources.tables import is_committed, latest_text, publish_text, read_table, table_version, write_table
+from recallkit.sources.tables import is_committed, latest_text, publish_text, read_table, stored, table_version, write_table
 
 
 def _one_delivery_per_page(pages: DataFrame) -> DataFrame:
@@ -30,44 +29,29 @@ def _one_delivery_per_page(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_n", first).where("_n = 1").drop("_n")
 
 
-def merge_pages(spark: SparkSession, store: str, bodies: DataFrame, windows: DataFrame, merge: str | None = None) -> None:
-    """Merge JSON page bodies into a stored event table.
-
-    Pages merged before are skipped, and of several deliveries of a page one is
-    taken, so a page that comes twice changes nothing. Page records are selected
-    and split exactly as in a full build; complete rows compete with each event's
-    stored survivor by the survivor order. The merge is named `merge`, or after its
-    pages: the same merge run again changes nothing. Only valid pages count as
-    merged: a damaged one is merged when it comes again whole."""
-    if merge and st.is_merged(spark, store, merge):
-        return
-    done = st.read_beside(spark, store, "pages", merges="pages-")
-    if done is not None:
-        bodies = bodies.join(done.select("page_id"), "page_id", "left_anti")
-    # Each body is parsed once and the parsed pages are staged; records,
-    # quarantine and the list of merged pages all read the staged pages.
-    staged_path = scratch_path(spark, "merge-pages")
-    _one_delivery_per_page(parse_pages(bodies)).write.parquet(staged_path)
-    new_pages = spark.read.parquet(staged_path)
-    count, mark = new_pages.agg(F.count("*"), F.bit_xor(F.xxhash64("page_id", "p.valid"))).first()
-    if not count:
-        return
-    complete, rejected = split_complete(select_window_records(flatten_parsed_pages(new_pages), windows))
-    beside = {
-        "rejects": reject_table(rejected),
-        "quarantine": unparseable_parsed_pages(new_pages),
-        "pages": new_pages.where(is_parseable(F.col("p"))).select("page_id"),
-    }
-    st.merge_survivor_rows(spark, store, merge or f"pages-{count}-{mark & (2**64 - 1):016x}", complete, beside)
-
-
-def merge_page_updates_into_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Write the event table of the flattened records as a store, merge the
-    feed folder's JSON pages into it in place, and return the stored table."""
-    store = store or scratch_path(spark, "store")
-    st.initialize(spark, event_build(spark, root), store)
-    merge_pages(spark, store, feed.read_page_bodies(spark, root), feed.read_windows(spark, root))
-    return st.read_events(spark, store)
+def merge_pages(spark: SparkSession, table: str, bodies: DataFrame, windows: DataFrame) -> None:
+    """Add JSON page bodies to the event table in the folder `table` (see `received`).
+
+    Page records are selected and split exactly as in a full build. Pages taken in before are
+    skipped, and of several deliveries of a page one counts, so a page that comes twice changes
+    nothing. Only valid pages count as taken in: a damaged one is when it comes again whole.
+    The list of pages is written last. A merge that was stopped before that runs again, and
+    what it adds twice is read once."""
+    bodies = bodies.join(received.read(spark, table, "pages"), "page_id", "left_anti")
+    # Each body is parsed once. Records, quarantine and the list of pages read the written result.
+    pages = stored(_one_delivery_per_page(parse_pages(bodies)))
+    received.add(table, "quarantine", unparseable_parsed_pages(pages))
+    received.add_records(table, select_window_records(flatten_parsed_pages(pages), windows), "pages")
+    received.add(table, "pages", pages.where(is_parseable(F.col("p"))).select("page_id"))
+
+
+def merge_page_updates_into_events(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the event table of the flattened records, merge the feed folder's JSON
+    pages into it, and return it."""
+    table = table or scratch_path(spark, "events")
+    received.add_records(table, event_build(spark, root).selected, "records")
+    merge_pages(spark, table, feed.read_page_bodies(spark, root), feed.read_windows(spark, root))
+    return received.read_events(spark, table)
 
 
 # Resumable build.

@@ -39,11 +39,13 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
 def is_json(body: Column) -> Column:
-    """Whether the text is one JSON document and nothing else: as the only element
-    of an array, it must parse into an array of one element."""
+    """Whether the text is one JSON document and nothing else. The parser ignores what follows
+    a document, so the text is put inside others: as the only element of an array it must give
+    one element, and as a value in an object it must leave the value after it in place."""
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    parsed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
-    return F.coalesce(F.size(parsed) == 1, F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", strict)
+    value = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"after":1}')), "body string, after int", strict)
+    return F.coalesce((F.size(element) == 1) & (value["after"] == 1), F.lit(False))
 
 
 def parse_body(body: Column, schema: T.StructType = PAGE_SCHEMA) -> Column:

@@ -1,24 +1,23 @@
 """Streaming maintenance of the event table.
 
-Records (or JSON page bodies) arrive as Parquet files anywhere under a
-folder (nested folders included); a Structured
-Streaming file source picks them up in micro-batches and `foreachBatch`
-merges each batch into the stored event table (see `plans.store`) under the
-batch's number, in one step: a batch replayed after a failure is either merged
-already or merged now. The file source's checkpoint records which files were
-consumed, so a restart neither loses nor doubles input.
+Records (or JSON page bodies) arrive as Parquet files anywhere under a folder. A file
+stream picks them up in batches, and each batch adds to the event table (see
+`plans.received`) under its number. The stream's checkpoint tells which files were
+consumed. A batch that is replayed after a failure adds what it did before, which is read once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recallkit import presets
-from recallkit.operators.clean import split_complete
 from recallkit.operators.select import select_window_records
-from recallkit.plans import store as st
-from recallkit.plans.events import event_build, reject_table
+from recallkit.plans import received
+from recallkit.plans.events import event_build
 from recallkit.plans.incremental import merge_pages
 from recallkit.session import scratch_path
 from recallkit.sources import feed
@@ -45,12 +44,6 @@ BODY_STREAM_SCHEMA = T.StructType(
 BYTES_PER_TRIGGER = 64 * 1024**3
 
 
-def _bytes_under(spark: SparkSession, path: str) -> int:
-    """Bytes of a file, or of all files in a folder, from the file system's summary."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return int(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(p).getLength())
-
-
 def _file_stream(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None) -> DataFrame:
     """The Parquet files of `source`, a file or a folder with any folders inside."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
@@ -58,91 +51,49 @@ def _file_stream(spark: SparkSession, source: str, schema: T.StructType, max_fil
     return reader.option(*limit).parquet(source)
 
 
-def record_batch_writer(store: str, windows: DataFrame):
-    """The foreachBatch function for a stream of product records."""
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        merge = f"records-{epoch_id}"
-        if st.is_merged(spark, store, merge):
-            return
-        complete, rejected = split_complete(select_window_records(batch, windows))
-        st.merge_survivor_rows(spark, store, merge, complete, {"rejects": reject_table(rejected)})
-
-    return write
-
-
-def run_record_stream(
-    spark: SparkSession,
-    source: str,
-    windows: DataFrame,
-    store: str,
-    buckets: int | None = None,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Consume every record file now at `source` into the store, then stop. Run again with the same
-    store to pick up new files, or to resume after a failure. A new store
-    gets `buckets` buckets, by default sized from the files now in `source`."""
-    if buckets is None:
-        buckets = st.buckets_for_bytes(_bytes_under(spark, source))
-    st.ensure_store(spark, store, buckets)
-    stream = _file_stream(spark, source, RECORD_STREAM_SCHEMA, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(record_batch_writer(store, windows))
-        .option("checkpointLocation", f"{store.rstrip('/')}/_checkpoint_records")
-        .trigger(availableNow=True)
-        .start()
-    )
+def _consume(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Pass everything that the stream has now to `write` in batches, then stop."""
+    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
-def run_body_stream(
-    spark: SparkSession,
-    source: str,
-    windows: DataFrame,
-    store: str,
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Consume every JSON page-body file now at `source` into an existing store."""
-    stream = _file_stream(spark, source, BODY_STREAM_SCHEMA, max_files_per_trigger)
+def run_record_stream(spark: SparkSession, source: str, windows: DataFrame, table: str, max_files_per_trigger: int | None = None) -> None:
+    """Add every record file now at `source` to the event table in the folder `table`, then
+    stop. Run again with the same folder to take in new files, or to resume after a failure."""
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        merge_pages(batch.sparkSession, store, batch, windows, merge=f"pages-{epoch_id}")
+    def write(batch: DataFrame, number: int) -> None:
+        received.add_records(table, select_window_records(batch, windows), f"records-{number}")
 
-    query = (
-        stream.writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{store.rstrip('/')}/_checkpoint_bodies")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    stream = _file_stream(spark, source, RECORD_STREAM_SCHEMA, max_files_per_trigger)
+    _consume(stream, write, f"{table.rstrip('/')}/_checkpoint_records")
+
+
+def run_body_stream(spark: SparkSession, source: str, windows: DataFrame, table: str, max_files_per_trigger: int | None = None) -> None:
+    """Merge every file of JSON page bodies now at `source` into the event table in the folder `table`."""
+    stream = _file_stream(spark, source, BODY_STREAM_SCHEMA, max_files_per_trigger)
+    write = lambda batch, _: merge_pages(batch.sparkSession, table, batch, windows)
+    _consume(stream, write, f"{table.rstrip('/')}/_checkpoint_bodies")
 
 
-def stream_recall_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def stream_recall_events(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Maintain the event table from the product records read as a stream;
-    returns the stored table once every record has arrived."""
-    store = store or scratch_path(spark, "stream-store")
-    run_record_stream(
-        spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store
-    )
-    return st.read_events(spark, store)
-
-
-def stream_yearly_reason_counts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Events by start year and general reason, kept while records stream in."""
-    store = store or scratch_path(spark, "stream-counts")
-    run_record_stream(
-        spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), store
-    )
-    return st.read_year_reason_counts(spark, store)
-
-
-def stream_page_bodies_into_events(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Start from the stored event table of the flattened records and keep it
-    current while JSON page bodies stream in."""
-    store = store or scratch_path(spark, "stream-pages")
-    st.initialize(spark, event_build(spark, root), store)
-    run_body_stream(
-        spark, feed.table_path(root, feed.PAGE_BODIES), feed.read_windows(spark, root), store
-    )
-    return st.read_events(spark, store)
+    returns the table once every record has arrived."""
+    table = table or scratch_path(spark, "streamed-events")
+    run_record_stream(spark, feed.table_path(root, feed.RECORDS), feed.read_windows(spark, root), table)
+    return received.read_events(spark, table)
+
+
+def stream_yearly_reason_counts(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Events by start year and general reason while records stream in. They are counted when
+    they are read, since a late record can still change an event's year and reason."""
+    events = stream_recall_events(spark, root, table)
+    return events.groupBy("date1year", "general_reason").agg(F.count("*").alias("n"))
+
+
+def stream_page_bodies_into_events(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Start from the event table of the flattened records and keep it current while
+    JSON page bodies stream in."""
+    table = table or scratch_path(spark, "streamed-pages")
+    received.add_records(table, event_build(spark, root).selected, "records")
+    run_body_stream(spark, feed.table_path(root, feed.PAGE_BODIES), feed.read_windows(spark, root), table)
+    return received.read_events(spark, table)

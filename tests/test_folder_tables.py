@@ -7,8 +7,7 @@ from recallkit.functions import classify_text
 from recallkit.operators.distribution import with_group_median
 from recallkit.operators.geo import with_group_count
 from recallkit.operators.inference import midranks
-from recallkit.plans import incremental
-from recallkit.plans import store as st
+from recallkit.plans import incremental, received
 from recallkit.plans.events import event_build
 from recallkit.session import scratch_path
 from recallkit.sources import feed
@@ -47,19 +46,19 @@ def test_damaged_page_is_merged_when_it_comes_again_whole(spark, data_dir):
     windows, bodies = feed.read_windows(spark, root), feed.read_page_bodies(spark, root)
     stores = [scratch_path(spark, "store") for _ in range(2)]
     for store in stores:
-        st.initialize(spark, event_build(spark, root), store)
+        received.add_records(store, event_build(spark, root).selected, "records")
     incremental.merge_pages(spark, stores[0], bodies, windows)
     cut = bodies.withColumn("body", F.expr("substring(body, 1, length(body) - 5)"))
     incremental.merge_pages(spark, stores[1], cut, windows)
     incremental.merge_pages(spark, stores[1], bodies.unionByName(bodies), windows)  # and twice in one batch
-    for read in (st.read_events, st.read_rejects):
+    for read in (received.read_events, received.read_rejects):
         a, b = read(spark, stores[0]), read(spark, stores[1])
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
 def test_only_whole_json_documents_are_valid(spark):
-    valid = ['{"results": []}', "[1,2]", '"text"', "null", "5", '{"results":"x"}', ' {"a": 1}\n']
-    invalid = ["", "  ", '{"a": 1', '{"a": 1} text', '{"a": 1} {"b"', "{'a': 1}", '{"a": NaN}', None]
+    valid = ['{"results": []}', "[1,2]", '"text"', "null", "5", '{"results":"x"}', ' {"a": 1}\n', '{"after": 2, "body": "]}"}']
+    invalid = ['{"results":[]}]', '{"results":[]}] tail', '{"a":1}],[{"b":2}', '{"a":1}}', '1,"after":1}', '{"a":1},', ",", "", "  ", '{"a": 1', '{"a": 1} text', '{"a": 1} {"b"', "{'a': 1}", '{"a": NaN}', None]
     rows = spark.createDataFrame([(x, True) for x in valid] + [(x, False) for x in invalid], "body string, want boolean")
     wrong = rows.where(is_json(F.col("body")) != F.col("want")).collect()
     assert not wrong

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recallkit import presets
-from recallkit.functions import format_date
+from recallkit.functions import format_date, format_decimal
 from recallkit.session import scratch_path
 from recallkit.sources.tables import read_table, write_table
 
@@ -84,23 +84,20 @@ def mean_text(total: Column, n: Column, integral: bool) -> Column:
         )
         signed = F.when((total < 0) & (hundredths > 0), F.concat(F.lit("-"), body)).otherwise(body)
         return F.when(n > 0, signed)
-    mean = total.cast("double") / n
-    return F.when(n > 0, F.round(mean.cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string"))
+    return F.when(n > 0, format_decimal(total.cast("double") / n, 2))
 
 
 def codebook(
     df: DataFrame,
     max_levels: int = presets.CODEBOOK_MAX_LEVELS,
     date_rule: str = "type",
-    raw_text: bool = False,
 ) -> DataFrame:
     """Profile every column of `df` in column name order.
 
     Output: position, variable, label, kind, n, value, percent, summary.
     Level rows carry the value as text (null for the null level) with its
     count and its percent of the non-null rows; the null level has a null
-    percent. With `raw_text`, empty strings are values (as stored); otherwise
-    text is taken as stored too, since cleaned tables hold null for missing."""
+    percent. Text is taken as it is, so that an empty string is a value."""
     fields = sorted(df.schema.fields, key=lambda f: f.name)
     if not fields:
         raise ValueError("codebook needs at least one column")

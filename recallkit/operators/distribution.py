@@ -5,7 +5,9 @@ partially aggregated shuffle turns any number of rows into one row per
 distinct value of each group. Running counts are then windows over those
 distinct values, so a group holding a third of all rows costs no more than
 its number of distinct values. For a duration in days that number is bounded
-by the span of the calendar, whatever the input size.
+by the span of the calendar, whatever the input size. Numbers with fractions can
+have as many distinct values as rows; their running counts are summed up over
+ranges of the values by many tasks (see `order`).
 
 Quantiles follow type 2 of Hyndman and Fan (1996): with n sorted values and
 n * p = j + g, take x[j+1] if g > 0, else the mean of x[j] and x[j+1]; p = 0
@@ -18,7 +20,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from recallkit.operators.order import beside_groups, with_running_total
 from recallkit.sources.tables import stored
 
 CNT = "_cnt"
@@ -30,6 +34,11 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     return df.groupBy(*by, value).agg(F.count(F.lit(1)).alias(CNT))
 
 
+def is_continuous(df: DataFrame, value: str) -> bool:
+    """Whether a column holds numbers with fractions, which may have any number of distinct values."""
+    return isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType, T.DecimalType))
+
+
 def _quantile_ranks(n: Column, percent: int) -> tuple[Column, Column]:
     """1-based ranks (k1, k2) whose values average to the type-2 quantile."""
     if percent <= 0:
@@ -61,18 +70,17 @@ def summarize_values(
     by = list(by)
     v = F.col(value)
     c = F.col(cnt)
-    part = Window.partitionBy(*by) if by else Window.partitionBy()
-    running = part.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     nn = F.when(v.isNotNull(), c).otherwise(F.lit(0))
-    enriched = vc.select(
-        *by,
-        v,
-        c,
-        F.sum(nn).over(part).alias("_n"),
-        (F.sum(nn * v.cast("double")).over(part) / F.sum(nn).over(part)).alias("_mean"),
-        F.sum(nn).over(running).alias("_cum"),
-        F.max(F.when(v.isNotNull(), c)).over(part).alias("_maxcnt"),
-    )
+    totals = {"_n": F.sum(nn), "_sum": F.sum(nn * v.cast("double")), "_maxcnt": F.max(F.when(v.isNotNull(), c))}
+    if is_continuous(vc, value):
+        counted = with_running_total(vc.select(*by, v, c, nn.alias("_nn")), "_nn", value, by, "_cum")
+        groups = vc.groupBy(*by).agg(*[total.alias(name) for name, total in totals.items()])
+        enriched = beside_groups(counted, groups.withColumn("_mean", F.try_divide("_sum", "_n")), by)
+    else:
+        part = Window.partitionBy(*by) if by else Window.partitionBy()
+        running = part.orderBy(v.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        mean = F.try_divide(totals["_sum"].over(part), totals["_n"].over(part)).alias("_mean")
+        enriched = vc.select(*by, v, c, F.sum(nn).over(running).alias("_cum"), totals["_n"].over(part).alias("_n"), totals["_maxcnt"].over(part).alias("_maxcnt"), mean)
     n = F.col("_n")
     cum = F.col("_cum")
     aggs = [
@@ -204,9 +212,13 @@ def midranks_of_values(vc: DataFrame, value: str, by: Sequence[str] = (), cnt: s
     by = list(by)
     v = F.col(value)
     vc = vc.where(v.isNotNull()).groupBy(*by, value).agg(F.sum(cnt).alias("t"))
-    part = Window.partitionBy(*by) if by else Window.partitionBy()
-    below = part.orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
-    smaller = F.coalesce(F.sum("t").over(below), F.lit(0))
+    if is_continuous(vc, value):
+        vc = with_running_total(vc, "t", value, by, "_upto")
+        smaller = F.col("_upto") - F.col("t")
+    else:
+        part = Window.partitionBy(*by) if by else Window.partitionBy()
+        below = part.orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
+        smaller = F.coalesce(F.sum("t").over(below), F.lit(0))
     return vc.select(*by, value, F.col("t").cast("bigint").alias("t"), (smaller + 1 + (F.col("t") - 1) / 2.0).alias("midrank"))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recallkit.functions import binomial_two_sided_half, chi2_upper_tail, normal_two_sided, t_two_sided
-from recallkit.operators.distribution import CNT, midranks_of_values, value_counts
+from recallkit.operators.distribution import CNT, is_continuous, midranks_of_values, value_counts
+from recallkit.operators.order import beside_groups
 from recallkit.sources.tables import stored
 
 # Largest sample for which the signed-rank p-value is exact; above it a t
@@ -40,17 +41,20 @@ def _rank_sums(stacked: DataFrame, value: str, group: str, by: list[str]) -> tup
     value or group are dropped first."""
     kept = stacked.where(F.col(value).isNotNull() & F.col(group).isNotNull())
     vc = value_counts(kept, value, by + [group])
-    peers = Window.partitionBy(*by, value)
-    upto = Window.partitionBy(*by).orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    t = F.sum(CNT).over(peers)
-    ranked = vc.select(
-        *by,
-        group,
-        value,
-        CNT,
-        t.alias("t"),
-        (F.sum(CNT).over(upto) - t + (t + 1) / 2.0).alias("midrank"),
-    )
+    if is_continuous(vc, value):
+        ranked = beside_groups(vc, midranks_of_values(vc, value, by), [*by, value])
+    else:
+        peers = Window.partitionBy(*by, value)
+        upto = Window.partitionBy(*by).orderBy(value).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        t = F.sum(CNT).over(peers)
+        ranked = vc.select(
+            *by,
+            group,
+            value,
+            CNT,
+            t.alias("t"),
+            (F.sum(CNT).over(upto) - t + (t + 1) / 2.0).alias("midrank"),
+        )
     per_group = ranked.groupBy(*by, group).agg(
         F.sum(CNT).cast("double").alias("n_g"), F.sum(F.col(CNT) * F.col("midrank")).alias("r_sum")
     )
@@ -175,15 +179,21 @@ def location_tests(df: DataFrame, value: str, mu0: float = 0.0) -> DataFrame:
     by_abs = Window.partitionBy(F.abs(dd))
     upto = Window.orderBy(F.abs(dd)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     nz_cnt = F.when(nonzero, c).otherwise(F.lit(0))
-    t = F.sum(nz_cnt).over(by_abs)
-    enriched = vc.select(
-        dd,
-        c,
-        (F.sum(c * dd).over(whole) / F.sum(c).over(whole)).alias("_mean"),
-        F.sum(nz_cnt).over(whole).alias("_nz"),
-        t.alias("t"),
-        (F.sum(nz_cnt).over(upto) - t + (t + 1) / 2.0).alias("midrank"),
-    )
+    if is_continuous(df, value):
+        ranks = midranks_of_values(vc.where(nonzero).select(F.abs(dd).alias("_size"), c), "_size")
+        totals = vc.agg(F.try_divide(F.sum(c * dd), F.sum(c)).alias("_mean"), F.sum(nz_cnt).alias("_nz"))
+        # A difference of 0 has no rank.
+        enriched = beside_groups(vc.join(ranks, F.abs(dd) == F.col("_size"), "left"), totals, [])
+    else:
+        t = F.sum(nz_cnt).over(by_abs)
+        enriched = vc.select(
+            dd,
+            c,
+            (F.sum(c * dd).over(whole) / F.sum(c).over(whole)).alias("_mean"),
+            F.sum(nz_cnt).over(whole).alias("_nz"),
+            t.alias("t"),
+            (F.sum(nz_cnt).over(upto) - t + (t + 1) / 2.0).alias("midrank"),
+        )
     exact_list = F.when(
         nonzero & (F.col("_nz") <= EXACT_SIGNED_RANK_MAX),
         F.array_repeat((F.col("midrank") * 2).cast("bigint"), c.cast("int")),

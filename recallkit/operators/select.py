@@ -58,6 +58,21 @@ def filter_date_windows(
     )
 
 
+def tag_windows_of_date(df: DataFrame, windows: DataFrame, date_col: str, window_col: str = "ds") -> DataFrame:
+    """Each row once for every active window whose inclusive bounds hold its date, tagged
+    with that window. Rows whose date isn't valid or lies in no window are left out.
+
+    An interval join on months: a window has a row for each month that it touches, and meets
+    only the dates of that month. Spark broadcasts the windows if they are few."""
+    bounds = windows.where(F.col("active") & (F.col("window_start") <= F.col("window_end"))).select(
+        F.col("batch").alias("_window"), F.col("window_start").cast("date").alias("_lo"), F.col("window_end").cast("date").alias("_hi")
+    )
+    months = F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("interval 1 month"))
+    dated = df.withColumn("_date", parse_date(date_col)).withColumn("_month", F.trunc("_date", "month"))
+    held = dated.join(bounds.withColumn("_month", F.explode(months)), "_month").where(F.col("_date").between(F.col("_lo"), F.col("_hi")))
+    return held.withColumn(window_col, F.col("_window")).drop("_month", "_date", "_lo", "_hi", "_window")
+
+
 def select_window_records(
     records: DataFrame,
     windows: DataFrame,

@@ -287,7 +287,7 @@ def codebook_label_date_rule(spark: SparkSession, root: str) -> DataFrame:
 
 def codebook_raw_records(spark: SparkSession, root: str) -> DataFrame:
     """Codebook of the raw product records (empty strings are values)."""
-    return cb.codebook(feed.read_records(spark, root), raw_text=True)
+    return cb.codebook(feed.read_records(spark, root))
 
 
 def table_preview(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from recallkit import presets
+from recallkit.operators import codebook
 from recallkit.operators.clean import first_per_key
 from recallkit.plans import analysis, events, feed_audit
 from recallkit.plans.events import SELECTED_ORDER, build_from_records, event_build
 from recallkit.sources import feed
+from recallkit.sources.tables import write_table
 
 from compare import normalize
 
@@ -189,15 +191,19 @@ def test_record_versions_keep_whole_rows_of_repeated_keys_only(spark, data_dir):
     assert "partial_count" in text
 
 
-def test_codebook_branches_read_the_written_value_counts(spark, data_dir):
+def test_codebook_shuffles_no_long_text_and_scans_once_for_each_kind_of_row(spark, data_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(codebook, "write_table", lambda df, path: (written.append(df), write_table(df, path)))
     df = analysis.recall_codebook(spark, f"{data_dir}/sf0.001")
-    text = df._jdf.queryExecution().optimizedPlan().toString()
-    scans = re.findall(r"Relation \[([^\]]*)\]", text)
-    counts = [s for s in scans if re.fullmatch(r"variable#\d+,value#\d+,n#\d+L", s)]
-    # Level rows, ID rows and the range filter all scan the written counts;
-    # only the typed aggregate reads the profiled table itself.
-    assert len(counts) >= 3
-    assert len(scans) - len(counts) == 1
+    relations = lambda x: re.findall(r"Relation \[([^\]]*)\]", x._jdf.queryExecution().optimizedPlan().toString())
+    profiled = lambda x: [r for r in relations(x) if "event_id#" in r or "classification#" in r]
+    # Distinct values are counted from digests, in one scan.
+    (counts,) = written
+    assert len(profiled(counts)) == 1 and "sha2(" in counts._jdf.queryExecution().optimizedPlan().toString()
+    # One more scan gives the ranges, and one the levels of columns that have few.
+    assert len(profiled(df)) == 2
+    listed = {r.variable for r in df.where("summary is null").collect()}
+    assert listed and "product_description" not in listed
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])

@@ -26,26 +26,43 @@ from recallkit.sources.tables import stored
 REQUEST_LIMIT = 1000
 
 
-def latest_product_records(spark: SparkSession, root: str) -> DataFrame:
-    """Each product record as received last, over flat and JSON pages, with the time
-    and the number of its copies. All values come from that one copy, nulls too."""
+#: What puts the copies of a record in the order in which they were received.
+RECEIVED_ORDER = ["fetched_at", "page_id", "ordinal_results", "from_body"]
+
+
+def received_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every row received for a product record, trimmed, over flat and JSON pages, with the columns of `RECEIVED_ORDER`."""
     bodies, pages = feed.read_page_bodies(spark, root), feed.read_pages(spark, root)
     flat = record_columns(feed.read_records(spark, root)).join(pages.select("page_id", "fetched_at"), "page_id", "left")
     parsed = record_columns(flatten_page_bodies(bodies)).join(bodies.select("page_id", "fetched_at"), "page_id", "left")
     both = flat.withColumn("from_body", F.lit(0)).unionByName(parsed.withColumn("from_body", F.lit(1)))
-    both = conform_strings(both, presets.RECORD_FIELDS).where("recall_number is not null")
-    values = [c for c in [*presets.RECORD_FIELDS, "page_id", "ordinal_results", "batch", "fetched_at"] if c != "recall_number"]
-    latest = F.max_by(F.struct(*values), F.struct("fetched_at", "page_id", "ordinal_results", "from_body"))
-    found = both.groupBy("recall_number").agg(latest.alias("r"), F.count("*").alias("copies"))
-    return found.select("recall_number", "r.*", "copies")
+    return conform_strings(both, presets.RECORD_FIELDS).where("recall_number is not null")
+
+
+def by_copies(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose recall_number occurs once, and the others. Keys alone are counted, so the
+    long text of records that came once isn't shuffled."""
+    repeated = stored(rows.groupBy("recall_number").count().where("count > 1").select("recall_number"))
+    return rows.join(repeated, "recall_number", "left_anti"), rows.join(repeated, "recall_number", "left_semi")
+
+
+def latest_product_records(spark: SparkSession, root: str) -> DataFrame:
+    """Each product record as received last, over flat and JSON pages, with the time
+    and the number of its copies. All values come from that one copy, nulls too."""
+    columns = [*presets.RECORD_FIELDS, "page_id", "ordinal_results", "batch", "fetched_at"]
+    single, repeated = by_copies(received_records(spark, root))
+    latest = F.max_by(F.struct(*[c for c in columns if c != "recall_number"]), F.struct(*RECEIVED_ORDER))
+    found = repeated.groupBy("recall_number").agg(latest.alias("r"), F.count("*").alias("copies"))
+    single = single.select(*columns, F.lit(1).cast("bigint").alias("copies"))
+    return single.unionByName(found.select("recall_number", "r.*", "copies"))
 
 
-def _latest_table(spark: SparkSession, root: str) -> DataFrame:
+def latest_table(spark: SparkSession, root: str) -> DataFrame:
     tables = (feed.RECORDS, feed.PAGE_BODIES, feed.PAGES)
     return written_once(spark, root, "latest-records", tables, lambda: latest_product_records(spark, root))
 
 
-def _fetch_period(spark: SparkSession, root: str) -> DataFrame:
+def fetch_period(spark: SparkSession, root: str) -> DataFrame:
     """One row with the first and last day of the active fetch windows; none without any."""
     active = feed.read_windows(spark, root).where("active")
     period = active.agg(F.min("window_start").cast("date").alias("first_day"), F.max("window_end").cast("date").alias("last_day"))
@@ -97,8 +114,8 @@ def cut_into_windows(days: DataFrame, period: DataFrame, limit: int = REQUEST_LI
 
 def plan_fetch_windows(spark: SparkSession, root: str) -> DataFrame:
     """Date windows for the next fetch, none of which exceeds the feed's limit unless a single day does."""
-    period = _fetch_period(spark, root)
-    ended = _latest_table(spark, root).where(F.col("status") == presets.TARGET_STATUS)
+    period = fetch_period(spark, root)
+    ended = latest_table(spark, root).where(F.col("status") == presets.TARGET_STATUS)
     days = _in_period(ended, period).groupBy(F.col("start").alias("day")).agg(F.count("*").alias("n"))
     return cut_into_windows(days, period)
 
@@ -114,11 +131,11 @@ def open_share(durations: DataFrame, group: str) -> DataFrame:
     return left.withColumn("open_share", share).where("ended > 0").select(group, "days", "at_risk", "ended", "open_share")
 
 
-def termination_survival_by_class(spark: SparkSession, root: str) -> DataFrame:
-    """Per hazard class, the share of recalls still open after so many days, with open
-    recalls counted up to the day of the latest fetch."""
-    latest = _latest_table(spark, root)
-    rows = _in_period(latest.where("event_id is not null and status is not null"), _fetch_period(spark, root))
+def tracked_recalls(spark: SparkSession, root: str) -> DataFrame:
+    """(classification, ended, start, until, days): each event as its newest record tells, open
+    ones until the day of the latest fetch. Events without a valid duration are left out."""
+    latest = latest_table(spark, root)
+    rows = _in_period(latest.where("event_id is not null and status is not null"), fetch_period(spark, root))
     newest = F.max_by(
         F.struct("classification", "status", "termination_date", "start"),
         F.struct("fetched_at", "page_id", "ordinal_results", "recall_number"),
@@ -128,8 +145,14 @@ def termination_survival_by_class(spark: SparkSession, root: str) -> DataFrame:
     ended = F.col("status") == presets.TARGET_STATUS
     until = F.when(ended, parse_date("termination_date")).otherwise(F.col("seen"))
     days = F.datediff(until, F.col("start")).cast("bigint")
-    durations = events.join(F.broadcast(seen)).select("classification", ended.alias("ended"), days.alias("days"))
-    return open_share(durations.where("days >= 0"), "classification")
+    tracked = events.join(F.broadcast(seen)).select("classification", ended.alias("ended"), "start", until.alias("until"), days.alias("days"))
+    return tracked.where("days >= 0")
+
+
+def termination_survival_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per hazard class, the share of recalls still open after so many days, with open
+    recalls counted up to the day of the latest fetch."""
+    return open_share(tracked_recalls(spark, root), "classification")
 
 
 def link_firm_names_by_address(spark: SparkSession, root: str) -> DataFrame:

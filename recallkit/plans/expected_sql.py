@@ -10,6 +10,7 @@ with an underscore and are spliced in as subqueries through placeholders:
     {complete}       selected records with every required field
     {event_table}    the one-row-per-event table
     {parsed_pages}   records of the parseable JSON page bodies
+    {latest}         each product record as received last
 
 A placeholder ending in `_all` uses the flattened records together with the
 parsed pages as its records.
@@ -26,8 +27,9 @@ SHARED = {
     "complete": "_complete",
     "event_table": "event_table",
     "parsed_pages": "_parsed_pages",
+    "latest": "latest_product_records",
 }
-_PLACEHOLDER = re.compile(r"\{(records|selected|complete|event_table|parsed_pages)(_all)?\}")
+_PLACEHOLDER = re.compile(r"\{(records|selected|complete|event_table|parsed_pages|latest)(_all)?\}")
 
 
 def _read(name: str) -> str:

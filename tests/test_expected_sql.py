@@ -3,7 +3,7 @@ running that SQL over the same feed tables, on the clean and the odd test folder
 
 import pytest
 
-from recallkit.plans import analysis, current_records, events, feed_audit, incremental
+from recallkit.plans import analysis, current_records, episodes, events, feed_audit, incremental, record_history
 from recallkit.plans.expected_sql import expected_sql
 from recallkit.streaming import jobs as streaming_jobs
 
@@ -11,7 +11,7 @@ from compare import duck_connection, duck_rows, first_difference, normalize, spa
 
 # Query functions whose name differs from the query they implement.
 RENAMED = {"select_window_records": events.select_records}
-MODULES = [analysis, current_records, feed_audit, events, incremental, streaming_jobs]
+MODULES = [analysis, current_records, episodes, feed_audit, events, incremental, record_history, streaming_jobs]
 
 # Doubles are compared after rounding to this many decimals.
 PLACES = 6

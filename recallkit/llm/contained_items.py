@@ -24,6 +24,8 @@ from recallkit.llm.words import shingle_sets
 #: shingle is missing from a signature with a chance of at most 1 in 32: an item of
 #: which a document has four shingles is overlooked once in a million times.
 BINS_PER_SHINGLE = 16
+#: Items of at most so many shingles are looked for among all hashes of a document, whether or not they are in its signature.
+FEW_SHINGLES = 8
 #: Bits of the table that tells which hashes occur in any item; its size is fixed.
 FILTER_BITS = 23
 
@@ -59,27 +61,39 @@ def _item_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             sorted_hashes = np.sort(np.array(shingles, np.int64).view(np.uint64))
             ids += [item] * len(sorted_hashes)
             hashes.append(sorted_hashes)
-            bits.append(_agreeing_bits(sorted_hashes) + 1)
+            bits.append((_agreeing_bits(sorted_hashes) + 1) * (len(sorted_hashes) > FEW_SHINGLES))
         yield pa.record_batch(
             [pa.array(ids, pa.int64()), pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(bits).astype(np.int32))],
             ["item_id", "shingle", "from_bits"],
         )
 
 
-def _document_hashes(width: int, known: np.ndarray, whole: bool):
-    """Of each document, the hashes that some item may have: those in its signature, or of the whole set."""
+def _hash_filter(shingles: DataFrame) -> np.ndarray:
+    """A bit for each value of the last FILTER_BITS bits of a hash: whether any of `shingles` ends so."""
+    low = F.col("shingle").bitwiseAND((1 << FILTER_BITS) - 1)
+    words = shingles.select(F.shiftright(low, 6).alias("word"), F.expr("shiftleft(1L, cast(shingle & 63 as int))").alias("bit"))
+    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
+    known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    known[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    return known
+
+
+def _document_hashes(width: int, known: np.ndarray, always: np.ndarray | None):
+    """Of each document, the hashes that some item may have: those in its signature and those in
+    the filter `always`, or all without one."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hashes, bits = [], [np.zeros(0, np.uint64)], []
             for k, shingles in shingle_sets(batch.column(1), width):
                 low = (shingles & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                keep = (known[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
+                passes = lambda bits: (bits[low >> 6] >> (low & 63).astype(np.uint64)) & np.uint64(1) == 1
+                keep = passes(known)
                 if not keep.any():
                     continue
                 own_bits = _class_bits(len(shingles))
-                if not whole:
-                    keep &= _agreeing_bits(shingles) < own_bits
+                if always is not None:
+                    keep &= (_agreeing_bits(shingles) < own_bits) | passes(always)
                 found = shingles[keep]
                 ids += [batch.column(0)[k].as_py()] * len(found)
                 bits += [own_bits] * len(found)
@@ -106,21 +120,16 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, percent:
     shingles = written(items.mapInArrow(_item_shingles(width), "item_id long, shingle long").distinct(), "items")
     sizes = shingles.groupBy("item_id").agg(F.count("*").alias("n_item"))
 
-    low = F.col("shingle").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = shingles.select(F.shiftright(low, 6).alias("word"), F.expr("shiftleft(1L, cast(shingle & 63 as int))").alias("bit"))
-    words = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas()
-    known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    known[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-
+    known, few = _hash_filter(shingles), _hash_filter(shingles.join(sizes.where(F.col("n_item") <= FEW_SHINGLES), "item_id", "left_semi"))
     signatures = shingles.groupBy("item_id").agg(F.collect_list("shingle").alias("shingles"))
     signatures = written(signatures.mapInArrow(_item_signatures, "item_id long, shingle long, from_bits int"), "signatures")
     kinds = "doc_id long, shingle long, bits int"
-    met = docs.mapInArrow(_document_hashes(width, known, whole=False), kinds)
+    met = docs.mapInArrow(_document_hashes(width, known, few), kinds)
     met = met.join(broadcast_if_small(signatures), "shingle").where("bits >= from_bits")
     candidates = written(met.select("doc_id", "item_id").distinct(), "candidates")
 
     texts = docs.join(broadcast_if_small(written(candidates.select("doc_id").distinct(), "texts")), "doc_id", "left_semi")
-    whole = texts.mapInArrow(_document_hashes(width, known, whole=True), kinds).select("doc_id", "shingle")
+    whole = texts.mapInArrow(_document_hashes(width, known, None), kinds).select("doc_id", "shingle")
     shared = whole.join(broadcast_if_small(shingles), "shingle").distinct().groupBy("doc_id", "item_id").agg(F.count("*").alias("n_shared"))
     exact = shared.join(candidates, ["doc_id", "item_id"], "left_semi").join(sizes, "item_id")
     exact = exact.where(F.col("n_shared") * 100 >= F.col("n_item") * percent)

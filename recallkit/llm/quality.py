@@ -22,8 +22,6 @@ from recallkit.llm.words import text_slices, word_hashes
 PASSAGE_WORDS = 64
 #: Labelled documents to learn from: a fixed number, however large the corpus is.
 TRAINING_DOCUMENTS = 4000
-#: Passages of a training document that are kept, evenly spaced; scoring uses all.
-TRAINING_PASSAGES = 64
 THRESHOLD = 0.7
 
 #: Bytes are counted by these kinds.
@@ -152,11 +150,8 @@ def _bags(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, data, offsets in text_slices(batch.column(0)):
             x, first = passage_features(data, offsets)
             for k in range(len(offsets) - 1):
-                bag = x[first[k] : first[k + 1]]
-                if len(bag) > TRAINING_PASSAGES:
-                    bag = bag[np.linspace(0, len(bag) - 1, TRAINING_PASSAGES).astype(int)]
                 rows.append(labels[at + k])
-                out.append(bag.tobytes())
+                out.append(x[first[k] : first[k + 1]].tobytes())
         yield pa.record_batch([pa.array(rows, pa.int32()), pa.array(out, pa.binary())], ["label", "bag"])
 
 

@@ -5,8 +5,9 @@ stands for the lines from there to the end of its document. Prefix doubling sort
 these suffixes by their first line, then by two, four and more: the order by 2n
 lines follows from the order by n lines at a place and n lines further on. Suffixes
 that still agree are one interval of the suffix array, whose longest common prefix
-has at least that many lines. The first member of an interval stays, and the lines
-that the others share with it are removed.
+has at least that many lines. The first member of an interval stays. What the others
+share with it is removed if it is long enough: a single paragraph is, a short line isn't,
+and goes only inside a longer run.
 
 Places whose run occurs once drop out at once, so each pass is smaller than the last.
 """
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from recallkit.llm.tables import broadcast_if_small, documents, written
 
 DOC = ["doc_id", "text_key"]
-#: Lines of the shortest run that is removed, a power of two. With 1, a line that stands alone between new ones goes too.
-MIN_LINES = 1
+#: Bytes of the shortest run that is removed, about 35 English words or 65 Chinese characters.
+RUN_BYTES = 200
 
 
 def _first_order(lines: DataFrame) -> DataFrame:
@@ -36,19 +37,16 @@ def _first_order(lines: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(ranges), "range").select("line", rank.alias("rank"), "first")
 
 
-def repeated_runs(lines: DataFrame, min_lines: int) -> DataFrame:
+def repeated_runs(lines: DataFrame) -> DataFrame:
     """(doc_id, text_key, at, n_lines, kept_in) for each place of `lines` (doc_id, text_key,
-    at, line) whose next lines occurred before. n_lines is the largest power of two,
-    from `min_lines` on, for which they did; kept_in is the document where they first do."""
-    if min_lines < 1 or min_lines & (min_lines - 1):
-        raise ValueError("min_lines must be a power of two")
+    at, line) whose next lines occurred before. n_lines is the largest power of two
+    for which they did; kept_in is the document where they first do."""
     order = _first_order(lines)
     suffixes = written(lines.join(order, "line").select(*DOC, "at", "rank", "first").distinct(), "suffixes")
     size, later = 1, []
     while not suffixes.isEmpty():
-        if size >= min_lines:
-            copies = suffixes.where(F.struct(*DOC, "at") != F.col("first"))
-            later.append(copies.select(*DOC, "at", F.lit(size).alias("n_lines"), F.col("first.doc_id").alias("kept_in")))
+        copies = suffixes.where(F.struct(*DOC, "at") != F.col("first"))
+        later.append(copies.select(*DOC, "at", F.lit(size).alias("n_lines"), F.col("first.doc_id").alias("kept_in")))
         ahead = Window.partitionBy(*DOC).orderBy("at").rangeBetween(size, size)
         pairs = written(suffixes.withColumn("next", F.first("rank").over(ahead)).where("next is not null").drop("first"), "pairs")
         groups = pairs.groupBy("rank", "next").agg(F.count("*").alias("n"), F.min(F.struct(*DOC, "at")).alias("first"))
@@ -71,11 +69,11 @@ def _filled_lines(text: str) -> Column:
     return F.filter(lines, lambda x: x["line"] != "")
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Per row of `docs` (doc_id, text): doc_id, the text without runs of at least
-    `min_lines` lines that occurred before, and `removed`, the runs (first_line,
-    last_line, kept_in) that were taken out, with line numbers from 0. Runs that touch
-    are reported as one; kept_in is the document where its first lines stood together first.
+def remove_repeated_lines(docs: DataFrame, min_bytes: int = RUN_BYTES) -> DataFrame:
+    """Per row of `docs` (doc_id, text): doc_id, the text without runs of lines of together at
+    least `min_bytes` bytes that occurred before, and `removed`, the runs (first_line,
+    last_line, kept_in) that were taken out, with line numbers from 0. Runs that share
+    lines are one; kept_in is the document where its first lines stood together first.
 
     Lines are equal if they are so without outer blanks, tabs and returns; those without any
     other character are passed over, and go with a run that they stand in. Before means a smaller doc_id, then a smaller line
@@ -86,11 +84,11 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     lines = docs.where("doc_id is not null").select(*DOC, F.posexplode(_filled_lines("text")).alias("at", "line"))
     lines = lines.select(*DOC, "at", F.xxhash64("line.line").alias("line"))  # numbered without gaps, so that blank lines end no run
-    runs = repeated_runs(written(lines, "line-numbers"), min_lines)
+    runs = repeated_runs(written(lines, "line-numbers"))
 
-    # Runs that overlap or touch become one.
+    # A longer run is covered by runs that overlap. Common lines that only stand side by side don't become one.
     until = F.max(F.col("at") + F.col("n_lines")).over(Window.partitionBy(*DOC).orderBy("at").rowsBetween(Window.unboundedPreceding, -1))
-    runs = runs.withColumn("opens", (until.isNull() | (F.col("at") > until)).cast("int"))
+    runs = runs.withColumn("opens", (until.isNull() | (F.col("at") >= until)).cast("int"))
     runs = runs.withColumn("run", F.sum("opens").over(Window.partitionBy(*DOC).orderBy("at")))
     runs = runs.groupBy(*DOC, "run").agg(
         F.min("at").alias("first_line"), (F.max(F.col("at") + F.col("n_lines")) - 1).alias("last_line"), F.min_by("kept_in", "at").alias("kept_in")
@@ -100,10 +98,14 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
     cut = docs.join(broadcast_if_small(written(removed, "removed")), DOC, "left")
     # Each array is bound once by an outer transform, not computed again for every run.
     place = lambda numbers, run, edge: numbers[run[edge]].alias(edge)
-    original = lambda numbers: F.transform(
-        "removed", lambda run: F.struct(place(numbers, run, "first_line"), place(numbers, run, "last_line"), run["kept_in"].alias("kept_in"))
+    size = lambda lines, run: F.aggregate(
+        F.slice(lines, run["first_line"] + 1, run["last_line"] - run["first_line"] + 1), F.lit(0), lambda n, line: n + F.octet_length(line["line"])
     )
-    cut = cut.withColumn("removed", F.when(F.col("removed").isNotNull(), F.transform(F.array(_filled_lines("text")["number"]), original)[0]))
+    original = lambda lines: F.transform(
+        F.filter("removed", lambda run: size(lines, run) >= min_bytes),
+        lambda run: F.struct(place(lines["number"], run, "first_line"), place(lines["number"], run, "last_line"), run["kept_in"].alias("kept_in")),
+    )
+    cut = cut.withColumn("removed", F.when(F.col("removed").isNotNull(), F.transform(F.array(_filled_lines("text")), original)[0]))
     between = lambda lines, runs: F.transform(
         F.sequence(F.lit(0), F.size(runs)),
         lambda k: F.slice(

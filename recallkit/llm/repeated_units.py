@@ -22,6 +22,8 @@ from recallkit.llm.tables import broadcast_if_small, documents, written
 #: Words of the shortest unit that is removed, and of the shortest sentence that ends one.
 #: Shorter lines, such as headings and list marks, may repeat by chance and stay.
 MIN_WORDS = 5
+#: Words of the shortest stretch of repeated units that is cut out. Common sentences repeat by chance, but hardly several in a row.
+STRETCH_WORDS = 20
 
 #: Characters of scripts that put no blanks between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); so many count as a word.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -69,23 +71,44 @@ def _units(min_words: int):
     return run
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Takes the spans of `removed` out of each text."""
-    for batch in batches:
-        out = []
-        for text, removed in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist()):
-            if removed:
-                edges = [0, *(x for span in removed for x in (span["start"], span["end"])), len(text)]
-                text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append(text)
-        yield pa.record_batch([batch.column("doc_id"), pa.array(out, pa.string()), batch.column("removed")], ["doc_id", "text", "removed"])
+def long_stretches(text: str, spans: list[dict], min_words: int, stretch_words: int) -> list[dict]:
+    """Those spans of repeated units that stand together with at least `stretch_words` words.
+    Between them may be less than a unit, such as a short heading, which stays."""
+    kept: list[dict] = []
+    stretch: list[dict] = []
+    for span in [*spans, None]:
+        if stretch and (span is None or _is_long(text[stretch[-1]["end"] : span["start"]].split(), min_words)):
+            if _is_long([word for s in stretch for word in text[s["start"] : s["end"]].split()], stretch_words):
+                kept += stretch
+            stretch = []
+        stretch.append(span)
+    return kept
 
 
-def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _cut(min_words: int, stretch_words: int):
+    """Takes the long stretches of `removed` out of each text, and leaves these in `removed`."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, cut = [], []
+            for text, removed in zip(batch.column("text").to_pylist(), batch.column("removed").to_pylist()):
+                if removed and (removed := long_stretches(text, removed, min_words, stretch_words)):
+                    edges = [0, *(x for span in removed for x in (span["start"], span["end"])), len(text)]
+                    text = "".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                texts.append(text)
+                cut.append(removed)
+            kind = batch.schema.field("removed").type
+            yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(cut, kind)], ["doc_id", "text", "removed"])
+
+    return run
+
+
+def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS, stretch_words: int = STRETCH_WORDS) -> DataFrame:
     """Per row of `docs` (doc_id, text): doc_id, the text without units that occur
     earlier, and `removed`, the spans (start, end, kept_in) that were cut out, in order.
-    Offsets count code points of the original text; kept_in is the document that
-    keeps the unit.
+    Offsets count code points of the original text; kept_in is the document that has
+    the unit first. Repeated units are only cut out where they make up a stretch of at
+    least `stretch_words` words.
 
     Earlier means a smaller doc_id, then a smaller offset. A null text stays null.
     Rows without id stay as they are, and nothing is removed because of them. Equal
@@ -102,7 +125,7 @@ def remove_repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     cut = docs.join(broadcast_if_small(spans), ["doc_id", "text_key"], "left")
     nothing = F.array().cast("array<struct<start:int,end:int,kept_in:long>>")
     cut = cut.select("doc_id", "text", F.coalesce("removed", nothing).alias("removed"))
-    return cut.mapInArrow(_cut, cut.schema)
+    return cut.mapInArrow(_cut(min_words, stretch_words), cut.schema)
 
 
 def documents_without_repeated_units(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_search_in_inverted_lists_equals_brute_force():
 
 def test_repeated_units_are_cut_where_they_repeat(odd_documents):
     texts = {r["doc_id"]: r["text"] for r in rows_of(odd_documents)}
-    for r in repeated_units.remove_repeated_units(odd_documents).collect():
+    for r in repeated_units.remove_repeated_units(odd_documents, stretch_words=5).collect():
         if r.doc_id is None:
             assert r.text == texts[None]
             continue
@@ -64,7 +64,7 @@ def test_repeated_units_are_cut_where_they_repeat(odd_documents):
             kept, at = kept + whole[at : span.start], span.end
             assert " ".join(whole[span.start : span.end].lower().split()) in " ".join(texts[span.kept_in].lower().split())
         assert r.text == (None if whole is None else kept + whole[at:])
-    result = {r.doc_id: r.text for r in repeated_units.remove_repeated_units(odd_documents).collect()}
+    result = {r.doc_id: r.text for r in repeated_units.remove_repeated_units(odd_documents, stretch_words=5).collect()}
     assert result[1] == texts[1] and result[2] == "" and result[12] == "" and result[8] is None
     assert sum((t or "").count("A shared sentence") for t in result.values()) == 2  # its first place, and one inside another unit
 
@@ -80,21 +80,25 @@ def test_units_of_scripts_without_blanks(sentence):
     assert not units("是。")
 
 
-@pytest.mark.parametrize("min_lines", [1, 2])
-def test_repeated_lines_equal_brute_force(spark, min_lines):
+@pytest.mark.parametrize("min_bytes", [1, 2, 4])
+def test_repeated_lines_equal_brute_force(spark, min_bytes):
     rng = np.random.default_rng(1)
-    texts = [(i, "\n".join(rng.choice(["a", "b", "c", " ", "\ta", "b\r"], int(rng.integers(0, 9))))) for i in range(40)]
+    texts = [(i, "\n".join(rng.choice(["a", "b", "c", "dd", " ", "\ta", "b\r"], int(rng.integers(0, 9))))) for i in range(40)]
     docs = spark.createDataFrame([*texts, texts[3], (None, "a\nb"), (99, None)], "doc_id long, text string")
     seen, want = set(), {}
     for i, text in texts:
-        filled, gone = [(k, x.strip()) for k, x in enumerate(text.split("\n")) if x.strip()], set()
-        for run in zip(*(filled[n:] for n in range(min_lines))):
-            words = tuple(x for _, x in run)
-            gone |= {x for x, _ in run} if words in seen else set()
-            seen.add(words)
-        gone |= {k for (a, _), (b, _) in zip(filled, filled[1:]) if {a, b} <= gone for k in range(a, b)}  # blank lines between them
+        filled, runs = [(k, x.strip()) for k, x in enumerate(text.split("\n")) if x.strip()], []
+        for at in range(len(filled)):
+            words = [tuple(x for _, x in filled[at:end]) for end in range(at + 1, len(filled) + 1)]
+            n = sum(run in seen for run in words)  # what begins a run that occurred before did so too
+            seen.update(words)
+            if n and runs and at < runs[-1][1]:
+                runs[-1][1] = max(runs[-1][1], at + n)
+            elif n:
+                runs.append([at, at + n])
+        gone = {k for a, b in runs if sum(len(x) for _, x in filled[a:b]) >= min_bytes for k in range(filled[a][0], filled[b - 1][0] + 1)}
         want[i] = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
-    found = repeated_lines.remove_repeated_lines(docs, min_lines).collect()
+    found = repeated_lines.remove_repeated_lines(docs, min_bytes).collect()
     assert len(found) == docs.count()
     assert {r.doc_id: r.text for r in found} == want | {None: "a\nb", 99: None}
 
@@ -102,14 +106,34 @@ def test_repeated_lines_equal_brute_force(spark, min_lines):
 def test_blank_lines_end_no_run(spark):
     text = "One paragraph.\n\nAnother one.\n \n\nThe last."
     docs = spark.createDataFrame([(1, text), (2, text), (3, f"\nnew\n{text}\n\nalso new")], "doc_id long, text string")
-    found = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in repeated_lines.remove_repeated_lines(docs, 2).collect()}
+    found = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in repeated_lines.remove_repeated_lines(docs, 30).collect()}
     assert found == {1: (text, []), 2: ("", [(0, 5, 1)]), 3: ("\nnew\n\nalso new", [(2, 7, 1)])}
 
 
-def test_a_single_repeated_line_is_removed(spark):
-    line = "A paragraph that two of the texts have in common."
-    docs = spark.createDataFrame([(1, line), (2, line), (3, f"new\n{line}\nalso new")], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == {1: line, 2: "", 3: "new\nalso new"}
+def test_a_repeated_paragraph_is_removed_and_a_short_line_stays(spark):
+    line = "A paragraph that two of the texts have in common. " * 5
+    docs = spark.createDataFrame([(1, f"{line}\nTo."), (2, line), (3, f"new\n{line}\nalso new\nTo.")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(docs).collect()} == {1: f"{line}\nTo.", 2: "", 3: "new\nalso new\nTo."}
+
+
+def test_common_sentences_stay_unless_several_stand_together(spark):
+    common = [f"This common sentence number {k} stands in several of the texts." for k in range(3)]
+    own = [f"Only text {k} has this sentence of its own, which is a long one." for k in range(6)]
+    texts = [" ".join(common), f"{own[1]} {common[0]} {own[2]} {common[1]}", f"{own[3]} {common[1]}\nShort.\n{common[2]} {own[4]}"]
+    texts[2] = texts[2].replace(" This common sentence number 1", "\nThis common sentence number 1")
+    docs = spark.createDataFrame([(1, texts[0].replace(". T", ".\nT")), (2, texts[1].replace(". ", ".\n")), (3, texts[2].replace(". O", ".\nO"))], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in repeated_units.remove_repeated_units(docs).collect()}
+    assert found[2] == texts[1].replace(". ", ".\n")
+    assert found[3] == f"{own[3]}\nShort.\n{own[4]}"
+
+
+def test_every_short_item_in_a_long_document_is_found(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 10**6, 4000)) for _ in range(15)]
+    items = [(100 * d + k, " ".join(text.split()[37 * k : 37 * k + 5])) for d, text in enumerate(texts) for k in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contained_items.contained_items(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i // 100, i) for i, _ in items}
 
 
 def test_contained_items_equal_brute_force(spark, odd_documents):

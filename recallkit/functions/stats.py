@@ -42,6 +42,14 @@ def t_two_sided(stat: Column, df: Column) -> Column:
     return F.when(ok, _call(_BETA, "regularizedBeta", x, safe_df / 2.0, F.lit(0.5)))
 
 
+def f_upper_tail(stat: Column, df: Column, residual_df: Column) -> Column:
+    """P(X >= stat) for an F variable with `df` and `residual_df` degrees of freedom; null for a null statistic."""
+    safe_stat, safe_df = F.coalesce(stat, F.lit(0.0)), F.greatest(df, F.lit(1)).cast("double")
+    safe_residual = F.greatest(residual_df, F.lit(1)).cast("double")
+    x = safe_residual / (safe_residual + safe_df * safe_stat)
+    return F.when(stat.isNotNull(), _call(_BETA, "regularizedBeta", x, safe_residual / 2.0, safe_df / 2.0))
+
+
 def binomial_two_sided_half(k: Column, n: Column) -> Column:
     """Two-sided p-value of a sign test: 2 * P(X <= min(k, n - k)) for
     X ~ Binomial(n, 1/2), capped at 1; null when n is 0 or null."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recallkit import presets
 from recallkit.functions import classify_text, format_date, merged_spelling
-from recallkit.operators import approx, codebook as cb, distribution as dist, frequency as freq, geo, inference, rows
+from recallkit.operators import approx, codebook as cb, distribution as dist, effects, frequency as freq, geo, inference, rows
 from recallkit.plans.events import event_table
 from recallkit.sources import feed
 
@@ -208,6 +208,11 @@ def days_pairwise_tests(spark: SparkSession, root: str) -> DataFrame:
     return inference.pairwise_rank_tests(_factor_rows(events, FACTORS, ["days"]), "days", "level", "factor")
 
 
+def days_factor_effects(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the six factors still matter for the duration when the others are held constant."""
+    return effects.factor_effects(event_table(spark, root), "days", FACTORS)
+
+
 # Approximate summaries for very large inputs.
 
 

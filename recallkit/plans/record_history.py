@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from recallkit import presets
 from recallkit.functions import matches_any_like, merged_spelling
+from recallkit.operators.dependencies import column_dependencies
 from recallkit.operators.distribution import CNT, midranks_of_values, qcol, summarize_values, value_counts
 from recallkit.operators.order import beside_groups
 from recallkit.operators.select import tag_windows_of_date
 from recallkit.plans.current_records import RECEIVED_ORDER, by_copies, fetch_period, latest_table, received_records, tracked_recalls
 from recallkit.session import scratch_path
 from recallkit.sources import feed
-from recallkit.sources.tables import read_table, stored, write_table
+from recallkit.sources.tables import read_table, stored
 
 _VALUES = [c for c in presets.RECORD_FIELDS if c != "recall_number"]
 #: Columns of the history before the fields of the record.
@@ -65,9 +66,9 @@ def records_as_of(history: DataFrame, moment: Column) -> DataFrame:
 
 
 def record_version_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the history of all product records as a table, and return it."""
+    """Write the history of all product records as a new table, and return it."""
     path = f"{(out_dir or scratch_path(spark, 'record-history')).rstrip('/')}/versions"
-    write_table(version_history(spark, root), path)
+    version_history(spark, root).write.parquet(path)
     return read_table(spark, path)
 
 
@@ -116,6 +117,11 @@ def recalled_quantities_by_class(spark: SparkSession, root: str) -> DataFrame:
     return both.select(*group, (F.col("n") + F.col("nmiss")).alias("records"), "total", "mean", "min", *quartiles, "max", "mean_rank")
 
 
+def field_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of record fields, for how many records the first fixes the second."""
+    return column_dependencies(latest_table(spark, root), presets.RECORD_FIELDS)
+
+
 def product_code_index(spark: SparkSession, root: str) -> DataFrame:
     """Each bar code in the product texts with the recalls that name it, and whether one is open."""
     texts = ["product_description", "code_info", "more_code_info"]

@@ -21,7 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as text.
-UNSEEN = ["script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "title"]
+UNSEEN = ["script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "title"]
+#: Controls hold no blocks of text, so one that isn't closed ends where such a block begins.
+CONTROLS = ["select", "button"]
+CONTROL_ENDS = ["p", "h[1-6]", "article", "main", "section", "ul", "ol", "table"]
 #: Elements inside a line of text; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that enclose no text. A head is one: what may stand in it is unseen by itself, and anything else ends it, with or without </head>.
@@ -34,6 +37,11 @@ BOILERPLATE_NAMES = set(
     "consent disqus footer form header masthead menu modal nav navbar navigation newsletter notice popup promo promoted promotion related "
     "replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those of them that tell what a text is. The others may also tell how an article is laid out, as in
+#: "post-share" or "modal-open-wrapper", and then say nothing against an <article> or <main> with or inside such a name.
+TEXT_NAMES = set(
+    "ad ads advert adverts advertisement advertising comment comments disqus promo promoted promotion related replies reply respond sponsor sponsored".split()
+)
 CONTENT_NAMES = set("article body content entry main post story text".split())
 NAME_SCORE = {True: -9.0, False: 2.0}
 #: Price of different labels for neighbours under the same element; it falls with their distance in the page's tree.
@@ -43,6 +51,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg(?![\w:-])(?>[^\"'>]+|\"[^\"]*\"|'[^']*')*+(?<=/)>"  # closed in its own tag, so nothing is inside
     rf"|<(?P<unseen>{'|'.join(UNSEEN)})(?![\w:-])[^>]*+>?.*?(?:</(?P=unseen)\s*+>|\Z)"
+    rf"|<(?P<control>{'|'.join(CONTROLS)})(?![\w:-])[^>]*+>?.*?(?:</(?P=control)\s*+>|(?=<(?:{'|'.join(CONTROL_ENDS)})(?![\w:-]))|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*+)(?P<attributes>(?>[^\"'>]+|\"[^\"]*\"|'[^']*')*+)[^>]*+>?"
     r"|<[!?][^>]*+>?",
     re.IGNORECASE | re.DOTALL,
@@ -56,6 +65,8 @@ class Element(NamedTuple):
 
     tag: str
     score: float
+    #: The part of the score that comes from names of layout.
+    layout: float
     links: int
     #: The innermost block-level element: its number, its parent's, and its depth among such elements.
     number: int
@@ -74,21 +85,28 @@ class Block(NamedTuple):
     distance: int
 
 
-def _element_score(tag: str, attributes: str) -> float:
-    score = TAG_SCORE.get(tag, 0.0)
+def _element_score(tag: str, attributes: str) -> tuple[float, float]:
+    """(score of an element, the part of it that comes from names of layout)."""
+    score, layout = TAG_SCORE.get(tag, 0.0), 0.0
     if attributes and tag not in ("html", "body"):
         for found in _NAMES.findall(attributes):
-            words = set(re.split(r"[^a-z]+", "".join(found).lower()))
-            score += NAME_SCORE[True] if words & BOILERPLATE_NAMES else NAME_SCORE[False] if words & CONTENT_NAMES else 0.0
+            names = "".join(found).lower()
+            words = set(re.split(r"[^a-z]+", names))
+            if words & BOILERPLATE_NAMES:
+                score += NAME_SCORE[True]
+                if not words & TEXT_NAMES and not set(names.split()) & BOILERPLATE_NAMES:
+                    layout += NAME_SCORE[True]
+            elif words & CONTENT_NAMES:
+                score += NAME_SCORE[False]
         if _HIDDEN.search(attributes):
             score -= 9.0
-    return score
+    return score, layout
 
 
 def page_blocks(page: str) -> list[Block]:
     """The blocks of a page in order. Unclosed, stray and cut-off tags are allowed."""
     blocks: list[Block] = []
-    stack = [Element("", 0.0, 0, 0, -1, 0)]
+    stack = [Element("", 0.0, 0.0, 0, 0, -1, 0)]
     pieces: list[str] = []
     number = linked = at = 0
     last = top = 0  # depth of the last block, and the least depth since
@@ -131,12 +149,15 @@ def page_blocks(page: str) -> list[Block]:
                 if place and stack[place].tag == tag:
                     leave(place)
             around = stack[-1]
-            score, links = around.score + _element_score(tag, found["attributes"]), around.links + (tag == "a")
+            score, layout = (a + b for a, b in zip((around.score, around.layout), _element_score(tag, found["attributes"])))
+            if tag in ("article", "main"):
+                score, layout = score - layout, 0.0
+            links = around.links + (tag == "a")
             if tag in INLINE:
-                stack.append(around._replace(tag=tag, score=score, links=links))
+                stack.append(around._replace(tag=tag, score=score, layout=layout, links=links))
             else:
                 number += 1
-                stack.append(Element(tag, score, links, number, around.number, around.depth + 1))
+                stack.append(Element(tag, score, layout, links, number, around.number, around.depth + 1))
     add(page[at:])
     close()
     return blocks

@@ -227,6 +227,25 @@ def test_unseen_elements_end_where_they_should(start):
     assert main_text.main_text(f"<html>{start}<article><p>The text of the page.</p></article>") == "The text of the page."
 
 
+@pytest.mark.parametrize("name", ["post-share", "site-search-page", "modal-open-wrapper", "has-sidebar layout"])
+def test_names_of_layout_do_not_hide_the_article(name):
+    article = "<p>The text of the article, which is long enough to be read.</p><div class='comment-list'><article class='comment'><p>A reader's view.</p></article></div>"
+    for page in (f'<article class="{name}">{article}</article>', f'<div class="{name}"><main>{article}</main></div>'):
+        assert main_text.main_text(f"{page}<div class='{name}'>Menu</div>") == "The text of the article, which is long enough to be read."
+
+
+@pytest.mark.parametrize("control", ["<button>Buy", "<select><option>One<option>Two", "<button>Buy <span>now</span></button>"])
+def test_open_controls_end_at_the_next_block(control):
+    assert main_text.main_text(f"<article><p>First part.</p>{control}<p>Second part.</p></article>") == "First part. Second part."
+
+
+def test_extraction_takes_odd_pages(spark):
+    pages = spark.createDataFrame([(1, "u", None, 1), (1, None, "", 2), (None, "u", "<p>Some text.", 3)], "page_id long, url string, html string, text int")
+    found = sorted(map(str, map(tuple, main_text.extract_main_text(pages).collect())))
+    assert found == ["(1, 'u', '', 0)", "(1, None, '', 0)", "(None, 'u', 'Some text.', 10)"]
+    assert main_text.extract_main_text(pages.limit(0)).isEmpty()
+
+
 def test_main_text_of_a_deeply_nested_page():
     page = "<article>" + "".join(f"<div><p>Paragraph {k}." for k in range(5000))
     assert main_text.main_text(page) == " ".join(f"Paragraph {k}." for k in range(5000))

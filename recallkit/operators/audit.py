@@ -89,10 +89,12 @@ def event_product_counts(complete: DataFrame) -> DataFrame:
 
 def conflicting_reasons(complete: DataFrame, events: DataFrame) -> DataFrame:
     """Events whose complete rows hold two or more distinct reason texts, with
-    the surviving row's reason and general reason."""
-    per_event = complete.groupBy("event_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("products"),
-        F.count_distinct("reason_for_recall").cast("bigint").alias("reasons"),
+    the surviving row's reason and general reason. A text is classified once for
+    each event that has it."""
+    texts = complete.groupBy("event_id", "reason_for_recall").agg(F.count(F.lit(1)).alias("products"))
+    per_event = texts.groupBy("event_id").agg(
+        F.sum("products").alias("products"),
+        F.count("reason_for_recall").alias("reasons"),
         F.count_distinct(classify_text("reason_for_recall")).cast("bigint").alias("general_reasons"),
     )
     conflicts = per_event.where(F.col("reasons") >= 2)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recallkit import presets
 from recallkit.functions import classify_text, format_date, merged_spelling
 from recallkit.operators import approx, codebook as cb, distribution as dist, effects, frequency as freq, geo, inference, rows
+from recallkit.operators.word_sets import closed_word_sets, text_words
 from recallkit.plans.events import event_table
 from recallkit.sources import feed
 
@@ -441,3 +442,18 @@ def reason_rule_overlaps(spark: SparkSession, root: str) -> DataFrame:
     rules = F.filter(F.array(*met), lambda label: label.isNotNull())
     counts = event_table(spark, root).groupBy(rules.alias("rules")).agg(F.count("*").alias("events"))
     return counts.select("rules", F.coalesce(F.get("rules", F.lit(0)), F.lit(presets.REASON_DEFAULT)).alias("general_reason"), "events")
+
+
+def reason_word_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Words that typically occur together in the texts of each general reason, with the share
+    of its events that hold them and the share of such events that have this general reason.
+    Sets with a high precision are candidates for new keyword rules."""
+    events = event_table(spark, root).select("general_reason", "reason_for_recall")
+    found = closed_word_sets(events, "general_reason", text_words("reason_for_recall"))
+    return found.select(
+        "general_reason",
+        "words",
+        F.col("rows").alias("events"),
+        (F.col("rows") / F.col("group_rows")).alias("reason_share"),
+        (F.col("rows") / F.col("all_rows")).alias("precision"),
+    )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from recallkit.functions import blank_to_null, classify_text, map_region, proper_case, spelling_key
 from recallkit.operators import audit
-from recallkit.plans.events import complete_rows, event_table, event_table_all_sources, selected_table, survivors
+from recallkit.operators.clean import first_per_key
+from recallkit.plans.events import complete_rows, event_table, event_table_all_sources, selected_table
 from recallkit.sources import feed
 from recallkit.sources.json_pages import flatten_page_bodies, page_field_drift as field_drift
 
@@ -30,9 +31,9 @@ def missing_field_counts(spark: SparkSession, root: str) -> DataFrame:
 def window_completeness_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per active window: selected, complete, rejected rows and surviving events."""
     selected = selected_table(spark, root)
-    return audit.window_completeness(
-        feed.read_windows(spark, root), selected, survivors(complete_rows(selected)).select("ds")
-    )
+    # The survivor order starts with the window, so an event's first window is that of its survivor.
+    windows = first_per_key(complete_rows(selected), "event_id", ["ds"], keep=["ds"])
+    return audit.window_completeness(feed.read_windows(spark, root), selected, windows.select("ds"))
 
 
 def earliest_records_per_window(spark: SparkSession, root: str) -> DataFrame:

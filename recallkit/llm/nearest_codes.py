@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
-from itertools import combinations
+from itertools import chain, combinations
 from math import log2
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +28,9 @@ BITS = 64
 #: Codes that a task indexes at a time, and distinct queries that are searched at a time.
 INDEXED_CODES = 1 << 20
 QUERIES = 1 << 20
+#: Tasks that search the first part of a large table.
+FIRST_TASKS = 8
+FOUND = "query long, dimensions int, vec_id long, distance int"
 
 
 def _encode(seed: int):
@@ -75,9 +79,9 @@ class CodeIndex:
         width = self.bounds[s + 1] - self.bounds[s]
         return ((codes >> np.uint64(self.bounds[s])) & np.uint64((1 << width) - 1)).astype(np.int64)
 
-    def nearest(self, queries: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def nearest(self, queries: np.ndarray, limits: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(number of the query, id, distance) of the rows nearest to each query: the
-        first `wanted` by (distance, id), and maybe more."""
+        first `wanted` by (distance, id), and maybe more, but none beyond the query's limit."""
         n = len(self.codes)
         pairs, active = np.zeros(0, np.int64), np.arange(len(queries))
         for radius in range(max(np.diff(self.bounds)) + 1):
@@ -94,9 +98,11 @@ class CodeIndex:
             # A code not yet found differs by more than `radius` bits in every segment.
             known = distance < self.segments * (radius + 1)
             rows = np.bincount(query[known], weights=self.counts[code[known]], minlength=len(queries))
-            active = np.flatnonzero(rows < wanted)
+            active = np.flatnonzero((rows < wanted) & (limits >= self.segments * (radius + 1)))
             if not len(active):
                 break
+        near = distance <= limits[query]
+        query, code, distance = query[near], code[near], distance[near]
         order = np.lexsort((self.ids[self.first[code]], distance, query))
         query, code, distance = query[order], code[order], distance[order]
         place = np.arange(len(query)) - np.searchsorted(query, query)
@@ -106,10 +112,13 @@ class CodeIndex:
         return np.repeat(query, sizes), self.ids[np.repeat(self.first[code], sizes) + inside], np.repeat(distance, sizes)
 
 
-def _search(queries: np.ndarray, lengths: np.ndarray, wanted: int):
+def _search(searches: pd.DataFrame, wanted: int):
+    """The nearest rows of a task's codes for `searches` (query, dimensions, limit)."""
+    queries, lengths, limits = (searches[c].to_numpy(t) for c, t in (("query", np.int64), ("dimensions", np.int32), ("limit", np.int64)))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             if batch is not None and batch.num_rows:
                 held.append(batch)
                 n += batch.num_rows
@@ -117,11 +126,11 @@ def _search(queries: np.ndarray, lengths: np.ndarray, wanted: int):
                 rows = pa.Table.from_batches(held)
                 ids, codes, sizes = (rows[x].to_numpy() for x in ("vec_id", "code", "dimensions"))
                 for dimensions in np.intersect1d(sizes, lengths):
-                    own, searched = sizes == dimensions, queries[lengths == dimensions]
+                    own, searched, within = sizes == dimensions, queries[lengths == dimensions], limits[lengths == dimensions]
                     index = CodeIndex(ids[own], codes[own].view(np.uint64), wanted)
                     for at in range(0, len(searched), 32):
                         some = searched[at : at + 32]
-                        query, near, distance = index.nearest(some.view(np.uint64), wanted)
+                        query, near, distance = index.nearest(some.view(np.uint64), within[at : at + 32], wanted)
                         yield pa.record_batch(
                             [pa.array(some[query]), pa.array(np.full(len(query), dimensions, np.int32)), pa.array(near), pa.array(distance.astype(np.int32))],
                             ["query", "dimensions", "vec_id", "distance"],
@@ -136,22 +145,31 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     of `queries` (both vec_id and code), the smaller id first at equal distance. If the
     tables have a column `dimensions`, only rows that agree in it are compared.
 
-    Each task indexes its own codes and searches them for all queries, in blocks
-    of a fixed number of queries; the best of all tasks are the result. A row isn't its
-    own neighbour. If there are fewer than `k` others, all are returned. Rows that
-    repeat an id with the same code count once.
+    Each task indexes its own codes and searches them for all queries, in blocks of a
+    fixed number of queries; the best of all tasks are the result. In a large table, one part
+    of a fixed size is searched first. Its k-th distances limit the search in the others,
+    which then return few rows. A row isn't its own neighbour. If there are fewer than `k`
+    others, all are returned. Rows that repeat an id with the same code count once.
     """
     wanted = k + 1  # the query itself may be among them
     codes, queries = (x if "dimensions" in x.columns else x.withColumn("dimensions", F.lit(0)) for x in (codes, queries))
     codes = written(codes.select("vec_id", "code", "dimensions").distinct(), "codes")
     searches = written(queries.select(F.col("code").alias("query"), "dimensions").distinct(), "searches")
     blocks = max(1, -(-searches.count() // QUERIES))
+    parts = max(1, -(-codes.count() // INDEXED_CODES))
+    part = F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+    first = codes if parts == 1 else written(codes.where(part == 0).repartition(FIRST_TASKS), "first-codes")
+    nearest = Window.partitionBy("query", "dimensions").orderBy("distance", "vec_id")
     found = []
     for block in range(blocks):
-        some = searches.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toPandas()
-        search = _search(some["query"].to_numpy(np.int64), some["dimensions"].to_numpy(np.int32), wanted)
-        found.append(codes.mapInArrow(search, "query long, dimensions int, vec_id long, distance int"))
-    nearest = Window.partitionBy("query", "dimensions").orderBy("distance", "vec_id")
+        some = searches.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toPandas().assign(limit=BITS)
+        found.append(first.mapInArrow(_search(some, wanted), FOUND))
+        if parts > 1:
+            found[-1] = written(found[-1], "first-found")
+            last = found[-1].withColumn("n", F.row_number().over(nearest)).where(F.col("n") == wanted)
+            limits = last.select("query", "dimensions", F.col("distance").alias("limit")).toPandas()
+            some = some.drop(columns="limit").merge(limits, "left", ["query", "dimensions"]).fillna({"limit": BITS})
+            found.append(codes.where(part > 0).mapInArrow(_search(some, wanted), FOUND))
     best = reduce(DataFrame.unionByName, found).withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= wanted).drop("n")
     pairs = queries.select(F.col("vec_id").alias("query_id"), F.col("code").alias("query"), "dimensions").distinct().join(best, ["query", "dimensions"])
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))

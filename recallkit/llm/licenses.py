@@ -53,16 +53,28 @@ for _kind, _terms in {
         TEMPLATES[f"CC-{_kind}-{_version}"] = f"Licensed under CC {_kind} {_version}."
         if (_kind, _version) != ("BY", "4.0"):
             TEMPLATES[f"Creative Commons {_kind} {_version}"] = f"This work is licensed under a Creative Commons Attribution{_terms} {_version} {_scope} License."
+#: The shortest ways to name a license, as in a list of several.
+TEMPLATES |= {
+    "MIT named": "MIT License",
+    "MIT-0": "Released under the MIT-0 License.",
+    "MIT-0 named": "MIT-0",
+    "MIT No Attribution": "MIT No Attribution",
+    "Apache-2.0 named": "Apache License, Version 2.0",
+    "CC0-1.0": "CC0 1.0",
+    "CC0": "Released under CC0.",
+    "BSL-1.0": "Boost Software License, Version 1.0",
+    "Unlicense": "Released under the Unlicense.",
+    "Zlib": "Released under the zlib License.",
+}
+TEMPLATES |= {f"EPL-{v}": f"Eclipse Public License, Version {v}" for v in ("1.0", "2.0")}
+TEMPLATES |= {f"{k}-{v}.0 named": f"GNU {k} v{v}" for k in ("GPL", "LGPL", "AGPL") for v in ("2", "3") if (k, v) != ("AGPL", "2")}
 #: Function words, which say nothing about where a notice stands.
 COMMON = set("a all an and any are as at be by for from in is it no of on or so that the this to under use version with you".split())
 #: Words that make another license of a notice when they are added to it; so do versions.
 NAMES = set(
-    "affero alike apache attribution bsd cc commercial creative derivatives derivs documentation gnu isc lesser library mit mozilla nc nd noncommercial "
-    "noderivatives noderivs sa share sharealike".split()
+    "affero agpl alike apache attribution boost bsd cc cc0 commercial creative derivatives derivs documentation eclipse gnu gpl isc lesser lgpl library mit mozilla nc nd noncommercial "
+    "noderivatives noderivs sa share sharealike unlicense zlib".split()
 )
-#: Words that notices of many licenses have. All others of a template of up to SHORT words tell its license.
-GENERAL = COMMON | set("general generic international license licensed public released unported work".split())
-SHORT = 20
 #: Gaps without anchors are aligned in one table up to this many pairs of words; larger ones are halved first.
 PAIRS = 20_000
 
@@ -76,12 +88,17 @@ def _plain(word: str) -> str:
     return version[1] if version else word
 
 
-def telling_places(words: list[str]) -> set[int]:
-    """Places of a template's words that tell its license from others."""
-    return {
-        k for k, w in enumerate(words)
-        if w in NAMES or _VERSION.fullmatch(w) or (len(words) <= SHORT and w not in GENERAL) or (w == "by" and words[k - 1 : k] == ["cc"])
-    }
+def telling_places(words: list[str], others: list[list[str]], percent: int) -> set[int]:
+    """Places of a template's words that tell its license from others: names, versions, and
+    all words that are missing in another template which has `percent` % of the rest."""
+    telling = {k for k, w in enumerate(words) if w in NAMES or _VERSION.fullmatch(w) or (w == "by" and words[k - 1 : k] == ["cc"])}
+    for other in others:
+        known = set(other)
+        if 100 * sum(w in known for w in words) >= percent * len(words):
+            pairs = patience_alignment(words, other)
+            if 100 * len(pairs) >= percent * len(words):
+                telling |= set(range(len(words))) - {i for i, _ in pairs}
+    return telling
 
 
 def _increasing(places: list[int]) -> list[int]:
@@ -178,7 +195,7 @@ class Scanner:
         self.templates = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
         self.keys = {name: key_words(words, percent) for name, words in self.templates.items() if words}
         self.plain = {name: [_plain(w) for w in words] for name, words in self.templates.items()}
-        self.telling = {name: telling_places(words) for name, words in self.plain.items()}
+        self.telling = {name: telling_places(words, list(self.plain.values()), percent) for name, words in self.plain.items()}
         self.every = sorted(set().union(*self.keys.values()), key=len, reverse=True)
         self.any_key = re.compile(rf"\b(?:{'|'.join(map(re.escape, self.every))})\b", re.IGNORECASE)
 
@@ -209,7 +226,8 @@ class Scanner:
         own = {template[k] for k in telling}
         best = None
         for k in [k for k, w in enumerate(self.templates[name]) if w == word]:
-            for slack in (2 + len(template) // 4, 0):  # without slack, a second notice close by can't draw words to itself
+            # Without slack, a second notice close by can't draw words to itself; a mere name has no words inside.
+            for slack in (2 + len(template) // 4, 0) if len(template) > 3 else (0,):
                 near = words[max(0, at - k - slack) : at + len(template) - k + slack]
                 if not own <= {x[2] for x in near}:
                     break
@@ -230,9 +248,8 @@ class Scanner:
         return not any(w in NAMES or _VERSION.fullmatch(w) for w in between)
 
 
-def _scan(templates: dict[str, str], percent: int):
+def _scan(scanner: Scanner):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner = Scanner(templates, percent)
         for batch in batches:
             rows = [(i, *x) for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if text for x in scanner.scan(text)]
             ids, names, starts, ends, coverage = zip(*rows) if rows else ((),) * 5
@@ -254,7 +271,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, percen
     are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(_scan(templates, percent), "doc_id long, license string, start int, end int, coverage double")
+    return docs.mapInArrow(_scan(Scanner(templates, percent)), "doc_id long, license string, start int, end int, coverage double")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

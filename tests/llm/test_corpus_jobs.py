@@ -185,7 +185,10 @@ def test_filters_pass_columns_through_whatever_their_names(spark, odd_documents)
         assert {tuple(r) for r in kept.select("epochs", "cutoff", "_lang", "Score", "row").collect()} == {tuple("abcde")}
 
 
-def test_nearest_codes_equal_brute_force(spark):
+@pytest.mark.parametrize("indexed, queries", [(1 << 20, 1 << 20), (70, 4)])
+def test_nearest_codes_equal_brute_force(spark, monkeypatch, indexed, queries):
+    monkeypatch.setattr(nearest_codes, "INDEXED_CODES", indexed)
+    monkeypatch.setattr(nearest_codes, "QUERIES", queries)
     rng = np.random.default_rng(2)
     codes = rng.integers(-(2**63), 2**63 - 1, 300)
     codes[50:90] = codes[0]  # many copies of one code
@@ -285,12 +288,26 @@ def test_licenses_are_found_with_small_changes():
         ("Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0", ["CC-BY-4.0", "CC-BY-SA-4.0"]),
         ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", ["Creative Commons BY-NC 4.0"]),
         (licenses.TEMPLATES["GPL notice"].replace("version 3", "version 2"), ["GPL-2.0 notice"]),
+        ("Released under the MIT-0 License", ["MIT-0"]),
+        ("Licensed under the Apache License, Version 2.0 or the MIT License", ["Apache-2.0", "MIT named"]),
+        ("Free under the GNU GPL v3", ["GPL-3.0 named"]),
+        ("Dedicated to all under CC0 1.0", ["CC0-1.0"]),
+        ("Made available under the Eclipse Public License v2.0", ["EPL-2.0"]),
+        ("Distributed under the Boost Software License, Version 1.0", ["BSL-1.0"]),
+        ("The license that came mit the box", []),
     ],
 )
 def test_licenses_are_told_by_name_and_version(text, found):
     assert [x[0] for x in licenses.Scanner(licenses.TEMPLATES, 80).scan(f"Some words. {text}. More words follow.")] == found
 
 
+def test_long_templates_are_told_by_the_words_they_differ_in():
+    terms = [f"term{k}" for k in range(40)]
+    made_up = {name: " ".join([*terms[:20], name, *terms[20:]]) for name in ("alpha", "beta")}
+    scanner = licenses.Scanner(made_up, 80)
+    assert [[x[0] for x in scanner.scan(made_up["alpha"].replace("alpha", name))] for name in ("alpha", "beta", "gamma")] == [["alpha"], ["beta"], []]
+
+
 def test_large_gaps_are_aligned_inside(monkeypatch):
     rng = np.random.default_rng(7)
     a, b = (["x", *rng.choice(list("abcd"), 200).tolist(), "y"][k:][: 201] for k in (0, 1))

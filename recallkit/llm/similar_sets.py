@@ -18,6 +18,7 @@ at least T of the inverted lists of a document's shingles.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +131,7 @@ def _may_be_similar(percent: int):
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             table = [x for x in (held, batch) if x is not None and x.num_rows]
             if not table:
                 continue

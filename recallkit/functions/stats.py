@@ -62,3 +62,16 @@ def binomial_two_sided_half(k: Column, n: Column) -> Column:
         _call(_BETA, "regularizedBeta", F.lit(0.5), safe_n - safe_low, safe_low + 1.0)
     )
     return F.when(ok, F.least(F.lit(1.0), 2.0 * cdf))
+
+
+def binomial_at_most(k: Column, n: Column, chance: float) -> Column:
+    """P(X <= k) for X ~ Binomial(n, chance), with 0 < chance < 1. Null when k or n is null.
+
+    More than ten standard deviations from the mean it is taken as 0 or 1, so
+    that a long list of values costs one comparison each."""
+    k, n = k.cast("double"), n.cast("double")
+    away = k - n * chance
+    far = 10 * F.sqrt(n * (chance * (1 - chance))) + 10
+    tail = _call(_BETA, "regularizedBeta", F.lit(1 - chance), n - k, k + 1.0)
+    one, none = (k >= n) | (away > far), (k < 0) | (away < -far)
+    return F.when(k.isNull() | n.isNull(), F.lit(None)).when(one, F.lit(1.0)).when(none, F.lit(0.0)).otherwise(tail)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from recallkit import presets
 from recallkit.functions import classify_text, format_date, merged_spelling
-from recallkit.operators import approx, codebook as cb, distribution as dist, effects, frequency as freq, geo, inference, rows
+from recallkit.operators import approx, codebook as cb, distribution as dist, effects, frequency as freq, geo, inference, intervals, rows
 from recallkit.operators.word_sets import closed_word_sets, text_words
 from recallkit.plans.events import event_table
 from recallkit.sources import feed
@@ -161,6 +161,15 @@ def days_box_by_factor(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def days_median_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How far the median duration of each level of six factors can be trusted: the
+    interval that holds the true median with 95 % confidence. Levels whose intervals
+    don't overlap differ by more than chance."""
+    rows = _factor_rows(event_table(spark, root), FACTORS, ["days"]).where("level is not null")
+    found = intervals.quantile_intervals(rows, "days", ["factor", "level"])
+    return found.select("factor", "level", "n", F.col("estimate").alias("median"), F.col("lower").cast("bigint").alias("lower"), F.col("upper").cast("bigint").alias("upper"))
+
+
 def days_box_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Events beyond their group's box-plot fences, for six factors."""
     e = event_table(spark, root)

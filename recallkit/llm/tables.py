@@ -9,6 +9,10 @@ from recallkit.session import scratch_path
 
 #: A side of a join is broadcast only when its table is known to be smaller than this.
 BROADCAST_BYTES = 32 * 1024 * 1024
+#: Rows go to Python workers in batches of about this size, whatever the length of texts. Each
+#: task holds a few of them at once, in the executor and in the worker.
+BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +25,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     knows its true size when it plans joins with it."""
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -2,7 +2,7 @@
 
 Words are the longest runs of bytes other than space and the control characters
 9 to 13; A-Z count as a-z. Everything works on the UTF-8 bytes with numpy, in
-slices of a few MB, so that memory depends on the longest single text only.
+small slices, so that memory depends on the longest single text only.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1024 * 1024
+SLICE_BYTES = 256 * 1024
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))

@@ -117,7 +117,8 @@ def codebook(
             aggs += [
                 F.min(c).cast("string").alias(f"min__{f.name}"),
                 F.max(c).cast("string").alias(f"max__{f.name}"),
-                (F.sum(c) if isinstance(f.dataType, _INTEGRAL) else F.sum(c.cast("double"))).alias(f"sum__{f.name}"),
+                # As decimals, since the sum of many large identifiers exceeds a bigint.
+                F.sum(c.cast("decimal(20,0)" if isinstance(f.dataType, _INTEGRAL) else "double")).alias(f"sum__{f.name}"),
             ]
     typed = df.agg(*aggs)
 

@@ -231,3 +231,11 @@ def test_window_date_coverage_laws(spark, data_dir, folder):
             assert r.active and r.window_start <= r.first_selected <= r.last_selected <= r.window_end
         else:
             assert r.first_selected is None and r.days_before_first is None
+
+
+def test_codebook_of_large_identifiers(spark):
+    first = 9_000_000_000_000_000_000
+    rows = spark.range(first, first + 20, numPartitions=2).select("id", (-F.col("id")).alias("negative"))
+    got = {r.variable: r.summary for r in codebook.codebook(rows).collect()}
+    assert got["id"] == f"{first} - {first + 19} (Mean = {first + 9}.50, Missing = 0)"
+    assert got["negative"] == f"-{first + 19} - -{first} (Mean = -{first + 9}.50, Missing = 0)"

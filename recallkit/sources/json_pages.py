@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recallkit import presets
+from recallkit.sources.tables import stored
 
 CORRUPT = "_corrupt_record"
 
@@ -146,11 +147,15 @@ def read_json_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_page_files(parsed: DataFrame) -> DataFrame:
     """As `flatten_parsed_pages`, from parsed page files with their `source`. If a page
-    came in several files, positions go on from one to the next in order of their paths."""
+    came in several files, positions go on from one to the next in order of their paths.
+
+    Only the later files of a page have an offset. These few are stored, so that Spark knows
+    how small they are and doesn't shuffle the records to join them."""
     earlier = Window.partitionBy("page_id").orderBy("source").rowsBetween(Window.unboundedPreceding, -1)
     sizes = parsed.select("page_id", "source", F.greatest(F.size("p.results"), F.lit(0)).alias("n"))
-    offsets = sizes.select("source", F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("int").alias("offset"))
-    records = parsed.join(offsets, "source").select("page_id", "batch", "offset", F.posexplode("p.results").alias("pos", "rec"))
+    offsets = stored(sizes.select("source", F.sum("n").over(earlier).cast("int").alias("offset")).where("offset > 0"))
+    placed = parsed.join(offsets, "source", "left").withColumn("offset", F.coalesce("offset", F.lit(0)))
+    records = placed.select("page_id", "batch", "offset", F.posexplode("p.results").alias("pos", "rec"))
     return records.select(
         *[F.col("rec")[f].alias(f) for f in presets.RECORD_FIELDS],
         "page_id",

@@ -13,6 +13,7 @@ from recallkit.sources.json_pages import (
     read_json_pages,
     unparseable_bodies,
 )
+from recallkit.sources.tables import stored
 
 
 def record(i, **extra):
@@ -81,3 +82,16 @@ def test_fetch_times_are_session_timestamps(spark, data_dir):
     audit_types = dict(feed_audit.page_fetch_audit(spark, root).dtypes)
     assert (audit_types["first_fetch"], audit_types["last_fetch"]) == ("timestamp", "timestamp")
     assert dict(events.unparseable_pages(spark, root).dtypes)["fetched_at"] == "timestamp"
+
+
+def test_page_files_join_their_offsets_without_a_shuffle(spark):
+    page = "struct(true as valid, array(named_struct({})) as results) as p".format(", ".join(f"'{c}', concat('{c}', id)" for c in presets.RECORD_FIELDS))
+    files = stored(spark.range(4).selectExpr("concat('file', id) as source", "id div 2 * (id - 2) as page_id", "'food1' as batch", page))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        rows = flatten_page_files(files)
+        assert sorted((r.page_id, r.ordinal_results, r.status) for r in rows.collect()) == [(0, 1, "status0"), (0, 2, "status1"), (0, 3, "status2"), (1, 1, "status3")]
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from recallkit import presets
+from recallkit.operators import dependencies
 from recallkit.operators.dependencies import column_dependencies
 from recallkit.operators.effects import factor_effects
 from recallkit.plans import analysis, record_history
 from recallkit.plans.current_records import latest_table
 from recallkit.plans.events import event_table
+from recallkit.sources.tables import stored
 
 
 def direct(frame, value, factors):
@@ -68,6 +70,30 @@ def test_dependencies_of_a_small_table(spark):
     assert {tuple(r)[2:] for r in column_dependencies(df.limit(0), ["p", "q"]).collect()} == {(0, 0, None, True)}
 
 
+def test_dependencies_of_columns_with_rare_and_common_values(spark):
+    rows = [(k, k // 3, k // 4 % 50, k * k % 97, "x" if k % 5 else None, k % 7, min(k, 30)) for k in range(300)]
+    names = list("abcdefg")
+    df = spark.createDataFrame(rows, "a int, b int, c int, d int, e string, f int, g int")
+    got = {(r.determinant, r.dependent): tuple(r)[2:] for r in column_dependencies(df, names).collect()}
+    assert set(got) == set(itertools.permutations(names, 2))
+    for (a, p), (b, q) in itertools.permutations(zip(names, zip(*rows)), 2):
+        seen = defaultdict(Counter)
+        for v, w in zip(p, q):
+            seen[v][w] += 1
+        fitting = sum(max(c.values()) for c in seen.values())
+        assert got[a, b] == (len(seen), fitting, pytest.approx(fitting / 300), fitting == 300)
+
+
+def test_dependencies_shuffle_rows_for_columns_not_pairs(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(dependencies, "stored", lambda df: written.append(stored(df)) or written[-1])
+    names = [f"c{k}" for k in range(8)]
+    df = spark.range(2000).select(*[F.pmod(F.xxhash64("id", F.lit(k)), F.lit(500)).alias(c) for k, c in enumerate(names)])
+    assert column_dependencies(df, names).count() == 56
+    hashed, counts = written
+    assert hashed.count() == 2000 and counts.count() < 2000 * 56 / 4  # not a row for each pair of values
+
+
 def test_record_fields_that_fix_others(spark, data_dir):
     root = f"{data_dir}/odd"
     rows = latest_table(spark, root).select(*presets.RECORD_FIELDS).collect()
